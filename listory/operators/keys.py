@@ -26,12 +26,27 @@ from listory.session import checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+# New rows known to be at most this many are numbered with one global window;
+# above it the distributed path is used.
+SMALL_KEY_BATCH = 250_000
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest id in ``df`` (0 when empty); one scalar reaches the driver."""
     value = df.agg(F.max(id_col)).collect()[0][0]
     return int(value) if value is not None else 0
 
 
+def max_ids(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Largest id of several tables in one job: ``{name: (df, id column)}`` -> ``{name: max}``."""
+    parts = [df.agg(F.max(F.col(col).cast("long")).alias("m")).select(F.lit(name).alias("t"), "m")
+             for name, (df, col) in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["t"]: int(r["m"]) if r["m"] is not None else 0 for r in out.collect()}
+
+
 def append_small_keys(new_rows: DataFrame, id_col: str, order_cols: list[str], start: int,
                       id_type=T.LongType()) -> DataFrame:
     """Number a small set of new rows ``start + 1, start + 2, ...`` by natural key."""
@@ -40,8 +55,15 @@ def append_small_keys(new_rows: DataFrame, id_col: str, order_cols: list[str], s
 
 
 def assign_keys(new_rows: DataFrame, id_col: str, order_cols: list[str], start: int,
-                id_type=T.LongType(), num_partitions: int | None = None) -> DataFrame:
-    """Number new rows ``start + 1 ...`` in natural-key order, fully distributed."""
+                id_type=T.LongType(), num_partitions: int | None = None,
+                at_most: int | None = None) -> DataFrame:
+    """Number new rows ``start + 1 ...`` in natural-key order.
+
+    ``at_most`` is a proven upper bound on the number of new rows (for
+    example the validated batch size); when it is small the single-window
+    path is used, otherwise the work is fully distributed."""
+    if at_most is not None and at_most <= SMALL_KEY_BATCH:
+        return append_small_keys(new_rows, id_col, order_cols, start, id_type)
     spark = new_rows.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

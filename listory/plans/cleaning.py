@@ -2,18 +2,20 @@
 
 Order of the steps::
 
-    column names -> exact duplicates -> latest change per key
+    column names -> exact duplicates + latest change per key
       -> dates, zip codes, flags, enums, decimals, integers, surfaces (one projection)
       -> negatives, year range
       -> sparse columns -> integer medians, medians, flag modes, text modes
       -> final types
 
-The two de-duplications are the only shuffles.  The typed frame is
-checkpointed once: the single statistics aggregate (null rates, medians,
-modes, values nulled) and the output both read it, and the lineage is cut so a
-lost executor recomputes from the checkpoint rather than from the raw feed.
-The audit trail of every step (the changelog) comes from that same aggregate
-plus two row counters observed while the checkpoint is written.
+Keeping the latest change per key is the only shuffle (it also removes exact
+duplicates).  The typed frame is checkpointed once: the single statistics
+aggregate (null rates, medians, modes, values nulled) and the output both
+read it, and the lineage is cut so a lost executor recomputes from the
+checkpoint rather than from the raw feed.  The audit trail of every step (the
+changelog) comes from that same aggregate, a row counter observed while the
+checkpoint is written, and -- only when the trail is requested -- one count of
+distinct rows.
 """
 
 from __future__ import annotations
@@ -42,10 +44,24 @@ class CleaningResult:
     cleaned: DataFrame
     stats: C.CleaningStats
     log: list = field(default_factory=list)
+    scanned: DataFrame | None = None
 
     def changelog(self, spark: SparkSession) -> DataFrame:
-        """The audit trail as a small DataFrame ``(seq, step, column, metric, value)``."""
-        rows = [(i, s, c, m, None if v is None else str(v)) for i, (s, c, m, v) in enumerate(self.log)]
+        """The audit trail as a small DataFrame ``(seq, step, column, metric, value)``.
+
+        The exact-duplicate figures need one more aggregate over the scanned
+        feed; it runs here, only when the audit trail is asked for."""
+        log = list(self.log)
+        if self.scanned is not None:
+            n_in = next(v for s, c, m, v in log if s == "load" and m == "rows")
+            n_distinct = self.scanned.dropDuplicates().count()
+            at = next(i for i, (s, c, m, v) in enumerate(log) if s == "clean_latest_per_key")
+            log[at:at] = [("clean_exact_duplicates", None, "rows_after", n_distinct),
+                          ("clean_exact_duplicates", None, "rows_removed", n_in - n_distinct)]
+            at = next(i for i, (s, c, m, v) in enumerate(log)
+                      if s == "clean_latest_per_key" and m == "rows_after") + 1
+            log[at:at] = [("clean_latest_per_key", None, "rows_removed", n_distinct - self.stats.rows)]
+        rows = [(i, s, c, m, None if v is None else str(v)) for i, (s, c, m, v) in enumerate(log)]
         return spark.createDataFrame(rows, CHANGELOG_SCHEMA)
 
 
@@ -53,25 +69,30 @@ def typed_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
                observe: bool = False):
     """Steps C1 to C10: names, duplicates, latest per key and value parsing.
 
-    Returns the typed frame and, with ``observe``, the two row counters."""
-    df = C.clean_column_names(C.null_missing_tokens(raw))
-    obs_in = obs_dedup = None
+    Keeping the latest row per key already removes exact duplicates (they
+    share their key and are equal in every column), so the separate
+    de-duplication shuffle only runs when the feed has no key column.
+    Returns the typed frame, the scanned feed and, with ``observe``, the
+    input row counter."""
+    scanned = C.clean_column_names(C.null_missing_tokens(raw))
+    df = scanned
+    obs_in = None
     if observe:
-        obs_in, obs_dedup = Observation("rows_in"), Observation("rows_distinct")
+        obs_in = Observation("rows_in")
         df = df.observe(obs_in, F.count(F.lit(1)).alias("rows"))
-    df = C.clean_exact_duplicates(df)
-    if observe:
-        df = df.observe(obs_dedup, F.count(F.lit(1)).alias("rows"))
-    df = C.clean_latest_per_key(df, policy.key, extra_formats=policy.date_formats)
+    if policy.key in df.columns:
+        df = C.clean_latest_per_key(df, policy.key, extra_formats=policy.date_formats)
+    else:
+        df = C.clean_exact_duplicates(df)
     df = C.parse_values(df, policy)
-    return df, obs_in, obs_dedup
+    return df, scanned, obs_in
 
 
 def clean_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
                checkpoint: bool = True) -> CleaningResult:
     """Run the whole pipeline; returns the cleaned frame, the statistics and the log."""
     n_cols_in = len(raw.columns)
-    typed, obs_in, obs_dedup = typed_feed(raw, policy, observe=checkpoint)
+    typed, scanned, obs_in = typed_feed(raw, policy, observe=checkpoint)
     if checkpoint:
         checkpoint_dir(typed.sparkSession)
         typed = typed.checkpoint(eager=True)
@@ -88,19 +109,14 @@ def clean_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
 
     log = []
     n_in = obs_in.get["rows"] if obs_in is not None else None
-    n_distinct = obs_dedup.get["rows"] if obs_dedup is not None else None
     n_out = stats.rows
     log.append(("load", None, "rows", n_in))
     log.append(("load", None, "columns", n_cols_in))
-    shape = [("clean_column_names", n_in), ("clean_exact_duplicates", n_distinct),
-             ("clean_latest_per_key", n_out), ("parse_values", n_out),
-             ("clean_negatives", n_out), ("clean_year_range", n_out)]
-    for step, rows in shape:
-        log.append((step, None, "rows_after", rows))
+    log.append(("clean_column_names", None, "rows_after", n_in))
+    log.append(("clean_column_names", None, "columns_after", n_cols_in))
+    for step in ("clean_latest_per_key", "parse_values", "clean_negatives", "clean_year_range"):
+        log.append((step, None, "rows_after", n_out))
         log.append((step, None, "columns_after", n_cols_in))
-    if n_in is not None and n_distinct is not None:
-        log.append(("clean_exact_duplicates", None, "rows_removed", n_in - n_distinct))
-        log.append(("clean_latest_per_key", None, "rows_removed", n_distinct - n_out))
     for c, n in stats.negatives.items():
         if n:
             log.append(("clean_negatives", c, "values_nulled", n))
@@ -120,4 +136,6 @@ def clean_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
                 log.append((step, c, "filled", n))
     log.append(("clean_final_types", None, "rows_after", n_out))
     log.append(("clean_final_types", None, "columns_after", len(cleaned.columns)))
-    return CleaningResult(cleaned=cleaned, stats=stats, log=log)
+    has_key = policy.key in scanned.columns and n_in is not None
+    return CleaningResult(cleaned=cleaned, stats=stats, log=log,
+                          scanned=scanned if has_key else None)

@@ -3,10 +3,11 @@
 ``load_batch`` takes the current warehouse (a :class:`Warehouse` of lazy
 DataFrames) and a staged batch, and returns the new warehouse.  Nothing is
 written in place: with ``out_root`` every new table is written under that
-fresh folder and read back, otherwise the reused intermediates are
-checkpointed into the shared checkpoint folder.  Either way each stage reads a
-materialised input, so plans stay small and a lost executor only recomputes
-the current stage.
+fresh folder and read back.  Otherwise the typed batch, the new master and
+the classified history rows are checkpointed into the shared checkpoint
+folder and the small dimension tables are cached.  Either way later stages
+read materialised inputs, so plans stay small and a lost executor only
+recomputes the current stage.
 
 The batch is validated in one aggregate before any table is produced:
 blank or repeated keys, unreadable timestamps and numbers too large for
@@ -17,11 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listory.operators import dimensions as D
 from listory.operators import history as H
+from listory.operators.keys import max_ids
 from listory.operators import listings as M
 from listory.operators import snapshot as S
 from listory.operators.staging import stage_cleaned, type_batch, validate_batch
@@ -47,13 +50,22 @@ def _ts(load_ts) -> Column:
     return load_ts if isinstance(load_ts, Column) else F.lit(str(load_ts)).cast("timestamp")
 
 
-def _materialize(df: DataFrame, name: str, out_root: str | None) -> DataFrame:
+def _materialize(df: DataFrame, name: str, out_root: str | None, reuse: str = "checkpoint") -> DataFrame:
+    """Make a new table readable by the next stages.
+
+    With ``out_root`` the table is written there and read back.  Otherwise
+    ``reuse`` decides: ``checkpoint`` (reliable, cuts lineage), ``cache`` (for
+    small dimension tables) or ``lazy`` (used once more at most)."""
     if out_root:
         path = table_path(out_root, name)
         df.write.mode("errorifexists").parquet(path)
         return df.sparkSession.read.parquet(path)
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if reuse == "checkpoint":
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+    if reuse == "cache":
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df
 
 
 def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None = None) -> LoadResult:
@@ -62,28 +74,43 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
     checkpoint_dir(staged.sparkSession)
     batch = type_batch(staged, ts).checkpoint(eager=True)
     checks = validate_batch(batch)
-
-    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch)
-    tx = _materialize(tx, "transaction_type", out_root)
-    kind = _materialize(kind, "item_type", out_root)
-    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, batch), "item_subtype", out_root)
-    city = _materialize(D.upsert_cities(wh.city, batch), "city", out_root)
-    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, batch), "zipcode", out_root)
-    location = _materialize(D.upsert_locations(wh.location, city, zipcode, batch), "location",
-                            out_root)
+    rows = int(checks["rows"])
+    starts = max_ids({
+        "transaction_type": (wh.transaction_type, "transaction_type_id"),
+        "item_type": (wh.item_type, "item_type_id"),
+        "item_subtype": (wh.item_subtype, "item_subtype_id"),
+        "city": (wh.city, "city_id"),
+        "zipcode": (wh.zipcode, "zipcode_id"),
+        "location": (wh.location, "location_id"),
+        "listing": (wh.listing, "id"),
+        "listing_version": (wh.listing_version, "listing_version_id"),
+    })
+
+    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch, starts)
+    tx = _materialize(tx, "transaction_type", out_root, "cache")
+    kind = _materialize(kind, "item_type", out_root, "cache")
+    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, batch, starts["item_subtype"]),
+                           "item_subtype", out_root, "cache")
+    city = _materialize(D.upsert_cities(wh.city, batch, starts["city"]), "city", out_root, "cache")
+    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, batch, starts["zipcode"]), "zipcode",
+                           out_root, "cache")
+    location = _materialize(D.upsert_locations(wh.location, city, zipcode, batch, starts["location"]),
+                            "location", out_root, "cache")
 
     resolved = M.resolve_keys(batch, tx, kind, subtype, city, zipcode, location)
-    listing = _materialize(M.upsert_listings(wh.listing, resolved, ts), "listing", out_root)
+    listing = _materialize(M.upsert_listings(wh.listing, resolved, ts, starts["listing"], rows),
+                           "listing", out_root)
     descriptions = _materialize(
         M.upsert_descriptions(wh.listing_description, listing, M.longest_descriptions(batch)),
-        "listing_description", out_root)
+        "listing_description", out_root, "lazy")
 
     incoming = H.incoming_facts(batch, listing)
     classified = H.classify_incoming(incoming, wh.listing_version).checkpoint(eager=True)
     deltas = H.delta(classified)
     closed = H.close_versions(wh.listing_version, deltas)
-    versions = _materialize(H.insert_versions(closed, deltas, wh.listing_version),
-                            "listing_version", out_root)
+    versions = _materialize(H.insert_versions(closed, deltas, wh.listing_version,
+                                              starts["listing_version"], rows),
+                            "listing_version", out_root, "lazy")
     metrics = wh.dq_daily_metrics
     if out_root:
         metrics = _materialize(metrics, "dq_daily_metrics", out_root)
