@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each statement lives in a ``.sql`` file beside the code of the job it
-describes and reads the tables as views named after them.  Tests run the
-statement in DuckDB over the same Parquet tables and compare results."""
+Each statement lives in a ``.sql`` file beside the code it describes and reads
+the tables as views named after them (``listing``, ``listing_feed``, ...).
+The tests run each statement in DuckDB over the same Parquet tables and
+compare the rows with the Spark job of the same name."""
 
 from __future__ import annotations
 
@@ -10,8 +11,39 @@ from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
 
-# query name -> SQL file (relative to the package)
-STATEMENTS: dict[str, str] = {}
+# job name -> SQL file, relative to the package
+STATEMENTS: dict[str, str] = {
+    "schema_contract": "sources/loader_columns.sql",
+    "type_zipcode": "functions/loaded_zipcodes.sql",
+    "type_boolean": "functions/loaded_flags.sql",
+    "type_year": "functions/loaded_build_years.sql",
+    "profile_city_zip_cardinality": "operators/zipcodes_per_city.sql",
+    "current_snapshot": "operators/current_listings.sql",
+    "listing_with_type": "operators/listings_with_type.sql",
+    "cascade_delete": "operators/withdrawn_cascade.sql",
+    "search_base": "operators/search_all.sql",
+    "search_ranges": "operators/search_price_area_year.sql",
+    "search_flags": "operators/search_lift_unfurnished.sql",
+    "search_categories": "operators/search_houses_for_sale.sql",
+    "search_total": "operators/search_example_total.sql",
+    "search_page": "operators/search_cheapest_page3.sql",
+    "search_listings": "operators/search_example_page.sql",
+    "listing_detail": "operators/listing_by_external_id.sql",
+    "dq_daily_metrics": "operators/daily_metrics.sql",
+    "dq_metrics_upsert": "operators/metrics_with_latest_day.sql",
+    "dq_not_empty": "operators/check_snapshot_not_empty.sql",
+    "dq_zip_coverage": "operators/check_zip_coverage.sql",
+    "dq_column_present": "operators/check_terrace_area_present.sql",
+    "dq_description_present": "operators/check_description_present.sql",
+    "dq_volume_drift": "operators/volume_drift.sql",
+    "dq_check_constraints": "operators/row_rule_violations.sql",
+    "dq_foreign_keys": "operators/orphan_references.sql",
+    "dq_single_current": "operators/multiple_open_versions.sql",
+}
+
+# Tables the statements read.
+TABLES = ["listing_feed", "listing", "listing_version", "listing_description", "transaction_type",
+          "item_type", "item_subtype", "city", "zipcode", "location", "dq_daily_metrics"]
 
 
 def oracle_statements() -> dict[str, str]:
