@@ -71,16 +71,22 @@ def _infer_types(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
+# Stands for a quoted empty field while reading, so it stays apart from NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV as all-text columns in header order (no type inference).
 
     An unquoted empty field is NULL and a quoted empty field is the empty
     string, as in a bulk ``COPY``."""
-    return (spark.read.options(**_READ_OPTIONS)
-            .option("inferSchema", "false")
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .csv(path))
+    df = (spark.read.options(**_READ_OPTIONS)
+          .option("inferSchema", "false")
+          .option("nullValue", "")
+          .option("emptyValue", _EMPTY_MARK)
+          .csv(path))
+    return df.select([F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+                      for c in df.columns])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
