@@ -68,11 +68,18 @@ def _materialize(df: DataFrame, name: str, out_root: str | None, reuse: str = "c
     return df
 
 
-def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None = None) -> LoadResult:
-    """Load one staged batch (one row per advert) into the warehouse."""
+def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None = None,
+               checkpoint_batch: bool = True) -> LoadResult:
+    """Load one staged batch (one row per advert) into the warehouse.
+
+    ``checkpoint_batch=False`` keeps the typed batch in the cache instead of
+    writing it, for callers whose staged input is a projection of a
+    checkpoint (a lost cache block is recomputed from that checkpoint)."""
     ts = _ts(load_ts)
     checkpoint_dir(staged.sparkSession)
-    batch = type_batch(staged, ts).checkpoint(eager=True)
+    batch = type_batch(staged, ts)
+    batch = (batch.checkpoint(eager=True) if checkpoint_batch
+             else batch.persist(StorageLevel.MEMORY_AND_DISK))
     checks = validate_batch(batch)
     rows = int(checks["rows"])
     starts = max_ids({

@@ -98,13 +98,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
-def write_reports(reports: dict[str, DataFrame], root: str, mode: str = "errorifexists") -> dict[str, str]:
+def write_reports(reports: dict[str, DataFrame], root: str, row_level: set | frozenset = frozenset(),
+                  mode: str = "errorifexists") -> dict[str, str]:
     """Write each report under its own name below ``root``; returns name -> path.
 
-    Reports are small summaries, so each is written as one file."""
+    Summary reports are small and written as one file each; reports named in
+    ``row_level`` list feed rows and grow with the feed, so they are written
+    by all tasks in parallel."""
     paths = {}
     for name, df in reports.items():
         path = f"{root.rstrip('/')}/{name}"
-        write_csv(df, path, single_file=True, mode=mode)
+        write_csv(df, path, single_file=name not in row_level, mode=mode)
         paths[name] = path
     return paths

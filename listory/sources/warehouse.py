@@ -8,8 +8,6 @@ the all-or-nothing effect of a database transaction on plain files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,46 +48,62 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    transaction_type: DataFrame
-    item_type: DataFrame
-    item_subtype: DataFrame
-    city: DataFrame
-    zipcode: DataFrame
-    location: DataFrame
-    listing: DataFrame
-    listing_version: DataFrame
-    listing_description: DataFrame
-    dq_daily_metrics: DataFrame
+    """The warehouse tables by name.
+
+    Tables are given as DataFrames, or read on first use through ``loader``
+    (so a job that needs two tables never opens the other eight)."""
+
+    NAMES = tuple(WAREHOUSE_SCHEMAS)
+
+    def __init__(self, loader=None, **tables: DataFrame):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        if loader is None and set(tables) != set(self.NAMES):
+            raise TypeError(f"missing tables: {sorted(set(self.NAMES) - set(tables))}")
+        self.__dict__["_tables"] = dict(tables)
+        self.__dict__["_loader"] = loader
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in Warehouse.NAMES:
+            raise AttributeError(name)
+        tables = self.__dict__["_tables"]
+        if name not in tables:
+            tables[name] = self.__dict__["_loader"](name)
+        return tables[name]
+
+    def __setattr__(self, name, value):
+        raise AttributeError("Warehouse is immutable; use with_tables")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in self.NAMES}
 
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
-        return replace(self, **tables)
+        return Warehouse(self.__dict__["_loader"], **{**self.__dict__["_tables"], **tables})
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Scan every warehouse table under ``root``."""
-    return Warehouse(**{name: read_table(spark, root, name) for name in WAREHOUSE_SCHEMAS})
+    """The warehouse tables under ``root``, each scanned when first used."""
+    return Warehouse(lambda name: read_table(spark, root, name))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(**{name: empty_table(spark, name) for name in WAREHOUSE_SCHEMAS})
 
 
+def _read_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
+    try:
+        return read_table(spark, root, name)
+    except Exception as exc:  # missing directory: start from an empty table
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return empty_table(spark, name)
+
+
 def read_or_create(spark: SparkSession, root: str) -> Warehouse:
-    """Scan the tables that exist under ``root``; missing ones start empty."""
-    tables = {}
-    for name in WAREHOUSE_SCHEMAS:
-        try:
-            tables[name] = read_table(spark, root, name)
-        except Exception as exc:  # missing directory: start from an empty table
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            tables[name] = empty_table(spark, name)
-    return Warehouse(**tables)
+    """The tables that exist under ``root``; missing ones start empty."""
+    return Warehouse(lambda name: _read_or_empty(spark, root, name))
 
 
 def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists") -> None:
