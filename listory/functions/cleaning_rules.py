@@ -76,8 +76,8 @@ def clean_enum(c: Column, null_sentinel: str = "nan") -> Column:
 def _decimal_text(s: Column) -> Column:
     """Normalise separators: with both ``,`` and ``.`` commas group thousands,
     otherwise a comma is the decimal point."""
-    return (F.when(s.contains(",") & s.contains("."), F.regexp_replace(s, ",", ""))
-            .otherwise(F.regexp_replace(s, ",", ".")))
+    return (F.when(s.contains(",") & s.contains("."), F.replace(s, F.lit(","), F.lit("")))
+            .otherwise(F.replace(s, F.lit(","), F.lit("."))))
 
 
 def _finite_double(text: Column) -> Column:

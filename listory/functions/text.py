@@ -18,9 +18,14 @@ def null_na_tokens(c: Column) -> Column:
     return F.when(c.isin(NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+# Every Unicode whitespace character (tabs, newlines, no-break and other spaces),
+# derived from the character database rather than listed by hand.
+UNICODE_WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
+
+
 def strip_all_ws(c: Column) -> Column:
-    """Trim every kind of Unicode whitespace (tabs, newlines, no-break spaces)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+    """Trim every kind of Unicode whitespace from both ends (no regex involved)."""
+    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
 
 
 def trim_spaces(c: Column) -> Column:

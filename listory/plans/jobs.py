@@ -512,13 +512,14 @@ def cascade_delete(spark, root):
     parts = []
     for name, old, kept in (("listing", wh.listing, new[0]), ("listing_version", wh.listing_version, new[1]),
                             ("listing_description", wh.listing_description, new[2])):
-        n_old = old.agg(F.count(F.lit(1)).alias("n"))
-        n_new = kept.agg(F.count(F.lit(1)).alias("k"))
-        parts.append(n_old.select(F.lit(name).alias("table_name"), F.col("n").alias("before"))
-                     .join(n_new.select(F.lit(name).alias("table_name"), F.col("k").alias("kept")),
-                           "table_name")
-                     .select("table_name", (F.col("before") - F.col("kept")).alias("rows_removed"),
-                             F.col("kept").alias("rows_kept")))
+        # one aggregate over both row sets: +1 per row before, +1 per row kept
+        tagged = (old.select(F.lit(1).alias("before"), F.lit(0).alias("kept"))
+                  .unionByName(kept.select(F.lit(0).alias("before"), F.lit(1).alias("kept"))))
+        parts.append(tagged.agg(F.sum("before").alias("before"), F.sum("kept").alias("kept"))
+                     .select(F.lit(name).alias("table_name"),
+                             F.coalesce(F.col("before") - F.col("kept"), F.lit(0)).cast("long")
+                             .alias("rows_removed"),
+                             F.coalesce(F.col("kept"), F.lit(0)).cast("long").alias("rows_kept")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
