@@ -159,6 +159,15 @@ def search(base: DataFrame, q: SearchQuery) -> tuple[DataFrame, DataFrame]:
     return page_of(matches, q), total_count(matches)
 
 
+def search_with_total(base: DataFrame, q: SearchQuery) -> DataFrame:
+    """One page of matches, each row carrying the total match count.
+
+    The total is a scalar subquery of the same plan, so page and count run as
+    one query."""
+    page, total = search(base, q)
+    return page.withColumn("total", total.scalar().cast("long"))
+
+
 def listing_detail(base: DataFrame, listing_description: DataFrame, external_listing_id: str) -> DataFrame:
     """One current advert by external id, with its description (empty if unknown)."""
     one = base.where(F.col("external_listing_id") == F.lit(external_listing_id))
@@ -168,5 +177,5 @@ def listing_detail(base: DataFrame, listing_description: DataFrame, external_lis
 
 
 __all__ = ["SearchQuery", "search_base", "apply_ranges", "apply_flags", "apply_categories",
-           "apply_filters", "sorted_results", "page_of", "total_count", "search",
+           "apply_filters", "sorted_results", "page_of", "total_count", "search", "search_with_total",
            "listing_detail", "FLAGS", "TRACKED"]

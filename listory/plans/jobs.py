@@ -577,9 +577,7 @@ def listing_detail(spark, root):
 
 def search_listings(spark, root):
     """The example request: one page of rows, each carrying the total match count."""
-    page, total = S.search(_base(read_warehouse(spark, root)), EXAMPLE_SEARCH)
-    n = total.collect()[0]["total"]
-    return page.withColumn("total", F.lit(n).cast("long"))
+    return S.search_with_total(_base(read_warehouse(spark, root)), EXAMPLE_SEARCH)
 
 
 # ---------------------------------------------------------------------------------------
