@@ -167,3 +167,10 @@ def test_one_open_version_per_advert_after_loads(spark):
     assert opened == 0
     ids = [r.listing_version_id for r in res.warehouse.listing_version.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_feed_with_blank_keys_is_rejected_before_anything_is_produced(spark, odd):
+    from listory.plans.loading import clean_and_load
+    from listory.sources.warehouse import read_feed, read_warehouse
+    with pytest.raises(LoadError, match="without a listing id"):
+        clean_and_load(read_warehouse(spark, odd), read_feed(spark, odd), LOAD_TS)
