@@ -20,6 +20,7 @@ distinct rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,6 +66,54 @@ class CleaningResult:
         return spark.createDataFrame(rows, CHANGELOG_SCHEMA)
 
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+class StepError(RuntimeError):
+    """A cleaning step failed; the message names the step."""
+
+
+def run_steps(df: DataFrame, steps: list[tuple[str, Step]]) -> DataFrame:
+    """Apply named ``DataFrame -> DataFrame`` steps in order.
+
+    The first failing step stops the run (plans are lazy, so analysis errors
+    such as a missing column surface here, the rest when an action runs)."""
+    for name, step in steps:
+        try:
+            out = step(df)
+        except Exception as exc:
+            raise StepError(f"cleaning step {name!r} failed: {exc}") from exc
+        if out is None:
+            raise StepError(f"cleaning step {name!r} returned no DataFrame")
+        df = out
+    return df
+
+
+def default_steps(policy: CleaningPolicy = DEFAULT_POLICY) -> list[tuple[str, Step]]:
+    """The standard steps as a list that callers can reorder, extend or trim.
+
+    Table-wide statistics are gathered by each statistics step on its own
+    input here; :func:`clean_feed` runs the same steps sharing one pass."""
+    def stats_step(fn):
+        return lambda df: fn(df, policy)
+    return [
+        ("null_missing_tokens", C.null_missing_tokens),
+        ("clean_column_names", C.clean_column_names),
+        ("clean_exact_duplicates", C.clean_exact_duplicates),
+        ("clean_latest_per_key", lambda df: C.clean_latest_per_key(df, policy.key,
+                                                                   extra_formats=policy.date_formats)),
+        ("parse_values", lambda df: C.parse_values(df, policy)),
+        ("clean_negatives", lambda df: C.clean_negatives(df, policy)),
+        ("clean_year_range", lambda df: C.clean_year_range(df, policy)),
+        ("clean_sparse_columns", stats_step(C.clean_sparse_columns)),
+        ("impute_integer_median", stats_step(C.impute_integer_median)),
+        ("impute_median", stats_step(C.impute_median)),
+        ("impute_boolean_mode", stats_step(C.impute_boolean_mode)),
+        ("impute_string_mode", stats_step(C.impute_string_mode)),
+        ("clean_final_types", lambda df: C.clean_final_types(df, policy)),
+    ]
+
+
 def typed_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
                observe: bool = False):
     """Steps C1 to C10: names, duplicates, latest per key and value parsing.

@@ -159,3 +159,19 @@ def test_parse_values_types(spark):
     assert r.change_date == datetime(2026, 3, 1, 10)
     assert r.price is None and r.floor == 3 and r.terrace_area == 24.0
     assert r.has_cellar is True and r.zipcode == "75001"
+
+
+def test_step_list_matches_the_fused_pipeline(spark, sf0001):
+    from listory.plans.cleaning import default_steps, run_steps
+    raw = read_feed(spark, sf0001)
+    stepwise = run_steps(raw, default_steps())
+    fused = clean_feed(raw).cleaned
+    assert stepwise.columns == fused.columns
+    assert sorted(map(tuple, stepwise.collect()), key=repr) == sorted(map(tuple, fused.collect()), key=repr)
+
+
+def test_first_failing_step_is_named(spark):
+    from listory.plans.cleaning import StepError, run_steps
+    df = spark.createDataFrame([("1",)], "listing_id string")
+    with pytest.raises(StepError, match="broken"):
+        run_steps(df, [("trim", C.clean_column_names), ("broken", lambda d: d.select("missing"))])

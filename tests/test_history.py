@@ -174,3 +174,15 @@ def test_feed_with_blank_keys_is_rejected_before_anything_is_produced(spark, odd
     from listory.sources.warehouse import read_feed, read_warehouse
     with pytest.raises(LoadError, match="without a listing id"):
         clean_and_load(read_warehouse(spark, odd), read_feed(spark, odd), LOAD_TS)
+
+
+def test_load_written_to_a_new_folder_reads_back_the_same(spark, tmp_path):
+    out = str(tmp_path / "next")
+    res = load_batch(_warehouse(spark), spark.createDataFrame(
+        [tuple(_row(price="120")[c] for c in LOAD_COLUMNS)],
+        ", ".join(f"{c} string" for c in LOAD_COLUMNS)), LOAD_TS, out_root=out)
+    from listory.sources.warehouse import read_warehouse
+    back = read_warehouse(spark, out)
+    for name, df in res.warehouse.tables().items():
+        assert sorted(map(tuple, getattr(back, name).collect()), key=repr) == \
+            sorted(map(tuple, df.collect()), key=repr), name
