@@ -11,20 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listory.schemas import WAREHOUSE_SCHEMAS
+from pyspark.sql import types as T
+
+from listory.schemas import FEED_COLUMNS, WAREHOUSE_SCHEMAS
 
 FEED_TABLE = "listing_feed"
 
+# The landing table: every feed column is text, as received.
+_LANDING_SCHEMAS = {
+    FEED_TABLE: T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS]),
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table; warehouse tables are conformed to their declared types."""
-    df = spark.read.parquet(table_path(root, name))
-    schema = WAREHOUSE_SCHEMAS.get(name)
-    return conform(df, schema) if schema is not None else df
+    """Scan one table with its declared schema.
+
+    Declaring the schema spares a footer-reading job per scan; a column
+    missing from older files reads as NULL.  Tables without a declared schema
+    are read with the schema found in their files."""
+    schema = WAREHOUSE_SCHEMAS.get(name) or _LANDING_SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(table_path(root, name))
+    return conform(spark.read.schema(schema).parquet(table_path(root, name)), schema)
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -114,4 +126,4 @@ def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists") -> No
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Scan the raw change feed (all text) from the Parquet landing table."""
-    return spark.read.parquet(table_path(root, FEED_TABLE))
+    return read_table(spark, root, FEED_TABLE)
