@@ -29,7 +29,7 @@ from listory.plans.cleaning import clean_feed, typed_feed
 from listory.plans.loading import clean_and_load
 from listory.policy import DEFAULT_POLICY
 from listory.schemas import LOAD_COLUMNS, TRACKED_TYPES
-from listory.session import checkpoint_dir, scratch_path
+from listory.session import apply_session_conf, checkpoint_dir, scratch_path
 from listory.sources import csv as CSV
 from listory.sources.contract import apply_contract
 from listory.sources.warehouse import read_feed, read_warehouse, write_warehouse
@@ -52,13 +52,25 @@ DETAIL_ID = "100000000"
 # ---------------------------------------------------------------------------------------
 
 
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    """The landing table, read with the session pinned to the warehouse settings."""
+    apply_session_conf(spark)
+    return read_feed(spark, root)
+
+
+def _wh(spark: SparkSession, root: str):
+    """The warehouse tables, read with the session pinned to the warehouse settings."""
+    apply_session_conf(spark)
+    return read_warehouse(spark, root)
+
+
 def _scanned(spark: SparkSession, root: str) -> DataFrame:
     """The raw feed as a CSV reader would see it: missing tokens are NULL."""
-    return C.clean_column_names(C.null_missing_tokens(read_feed(spark, root)))
+    return C.clean_column_names(C.null_missing_tokens(_feed(spark, root)))
 
 
 def _view(spark: SparkSession, root: str) -> DataFrame:
-    return P.profile_view(read_feed(spark, root))
+    return P.profile_view(_feed(spark, root))
 
 
 def _snapshot(wh) -> DataFrame:
@@ -72,7 +84,7 @@ def _base(wh) -> DataFrame:
 
 def _batch(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned feed, staged as text and typed by the loading rules (validated)."""
-    cleaned = clean_feed(read_feed(spark, root), DEFAULT_POLICY.for_loading()).cleaned
+    cleaned = clean_feed(_feed(spark, root), DEFAULT_POLICY.for_loading()).cleaned
     checkpoint_dir(spark)
     batch = type_batch(stage_cleaned(cleaned), F.lit(LOAD_TS).cast("timestamp")).checkpoint(eager=True)
     validate_batch(batch)
@@ -80,7 +92,7 @@ def _batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dimensions(spark: SparkSession, root: str):
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     batch = _batch(spark, root)
     tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch)
     subtype = D.upsert_subtypes(wh.item_subtype, kind, batch)
@@ -114,12 +126,12 @@ def _classified(spark: SparkSession, root: str):
 
 def schema_contract(spark: SparkSession, root: str) -> DataFrame:
     """The feed projected onto the 22 columns the loader requires, by canonical name."""
-    return apply_contract(read_feed(spark, root), LOAD_COLUMNS)
+    return apply_contract(_feed(spark, root), LOAD_COLUMNS)
 
 
 def csv_sink_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Clean the feed, write it as headed CSV, and scan the written files back."""
-    cleaned = clean_feed(read_feed(spark, root)).cleaned
+    cleaned = clean_feed(_feed(spark, root)).cleaned
     path = scratch_path(spark, "cleaned-csv")
     CSV.write_csv(cleaned, path)
     return CSV.scan_csv_text(spark, path)
@@ -156,7 +168,7 @@ def report_sink(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
     """Scan every warehouse table with its declared types, persist them under a new
     folder and scan them back: ``(table_name, rows, columns)``."""
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     out = scratch_path(spark, "warehouse")
     write_warehouse(wh, out)
     back = read_warehouse(spark, out)
@@ -256,7 +268,7 @@ def profile_issue_report(spark, root):
 
 
 def clean_column_names(spark, root):
-    return C.clean_column_names(read_feed(spark, root))
+    return C.clean_column_names(_feed(spark, root))
 
 
 def clean_exact_duplicates(spark, root):
@@ -304,7 +316,7 @@ def clean_year_range(spark, root):
 
 
 def _sane(spark, root):
-    typed, _, _ = typed_feed(read_feed(spark, root))
+    typed, _, _ = typed_feed(_feed(spark, root))
     return typed.withColumns(C.sanity_exprs(typed))
 
 
@@ -336,15 +348,15 @@ def impute_string_mode(spark, root):
 
 
 def clean_final_types(spark, root):
-    return clean_feed(read_feed(spark, root)).cleaned
+    return clean_feed(_feed(spark, root)).cleaned
 
 
 def clean_pipeline(spark, root):
-    return clean_feed(read_feed(spark, root)).cleaned
+    return clean_feed(_feed(spark, root)).cleaned
 
 
 def clean_changelog(spark, root):
-    return clean_feed(read_feed(spark, root)).changelog(spark)
+    return clean_feed(_feed(spark, root)).changelog(spark)
 
 
 # ---------------------------------------------------------------------------------------
@@ -352,7 +364,7 @@ def clean_changelog(spark, root):
 # ---------------------------------------------------------------------------------------
 
 def _staged_raw(spark, root):
-    return apply_contract(read_feed(spark, root), LOAD_COLUMNS)
+    return apply_contract(_feed(spark, root), LOAD_COLUMNS)
 
 
 def type_zipcode(spark, root):
@@ -481,11 +493,11 @@ def scd2_insert(spark, root):
 
 
 def current_snapshot(spark, root):
-    return _snapshot(read_warehouse(spark, root))
+    return _snapshot(_wh(spark, root))
 
 
 def listing_with_type(spark, root):
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     return W.listing_with_type(wh.listing, wh.item_subtype)
 
 
@@ -494,7 +506,7 @@ def load_diagnostics(spark, root):
 
 
 def _load(spark, root):
-    return clean_and_load(read_warehouse(spark, root), read_feed(spark, root), LOAD_TS)
+    return clean_and_load(_wh(spark, root), _feed(spark, root), LOAD_TS)
 
 
 def load_pipeline(spark, root):
@@ -505,7 +517,7 @@ def load_pipeline(spark, root):
 def cascade_delete(spark, root):
     """Remove withdrawn adverts (no open version) with their versions and
     descriptions: ``(table_name, rows_removed, rows_kept)``."""
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     opened = wh.listing_version.where(F.col("valid_to").isNull()).select(F.col("listing_id").alias("id"))
     withdrawn = wh.listing.select("id").join(opened, "id", "left_anti")
     new = W.cascade_delete(wh.listing, wh.listing_version, wh.listing_description, withdrawn)
@@ -532,52 +544,52 @@ def cascade_delete(spark, root):
 
 
 def search_base(spark, root):
-    return _base(read_warehouse(spark, root))
+    return _base(_wh(spark, root))
 
 
 def search_ranges(spark, root):
     """Price 200,000-500,000, area at least 50, built 1950 or later."""
     q = S.SearchQuery(min_price=200000, max_price=500000, min_area=50, build_year_min=1950)
-    return S.apply_ranges(_base(read_warehouse(spark, root)), q.validate())
+    return S.apply_ranges(_base(_wh(spark, root)), q.validate())
 
 
 def search_flags(spark, root):
     """With a lift, not furnished."""
     q = S.SearchQuery(has_passenger_lift=True, is_furnished=False)
-    return S.apply_flags(_base(read_warehouse(spark, root)), q.validate())
+    return S.apply_flags(_base(_wh(spark, root)), q.validate())
 
 
 def search_categories(spark, root):
     """Houses for sale (an empty city means no city filter)."""
     q = S.SearchQuery(transaction_type="SELL", item_type="HOUSE", city="")
-    return S.apply_categories(_base(read_warehouse(spark, root)), q.validate())
+    return S.apply_categories(_base(_wh(spark, root)), q.validate())
 
 
 def search_sorted(spark, root):
     """All current adverts, largest area first (unknown areas first)."""
-    return S.sorted_results(_base(read_warehouse(spark, root)),
+    return S.sorted_results(_base(_wh(spark, root)),
                             S.SearchQuery(sort_by="area", sort_dir="desc"))
 
 
 def search_page(spark, root):
     """Third page of 25, cheapest first."""
     q = S.SearchQuery(page=3, page_size=25, sort_by="price", sort_dir="asc").validate()
-    return S.page_of(_base(read_warehouse(spark, root)), q)
+    return S.page_of(_base(_wh(spark, root)), q)
 
 
 def search_total(spark, root):
     """Number of adverts matching the example request."""
-    return S.total_count(S.apply_filters(_base(read_warehouse(spark, root)), EXAMPLE_SEARCH))
+    return S.total_count(S.apply_filters(_base(_wh(spark, root)), EXAMPLE_SEARCH))
 
 
 def listing_detail(spark, root):
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     return S.listing_detail(_base(wh), wh.listing_description, DETAIL_ID)
 
 
 def search_listings(spark, root):
     """The example request: one page of rows, each carrying the total match count."""
-    return S.search_with_total(_base(read_warehouse(spark, root)), EXAMPLE_SEARCH)
+    return S.search_with_total(_base(_wh(spark, root)), EXAMPLE_SEARCH)
 
 
 # ---------------------------------------------------------------------------------------
@@ -590,53 +602,53 @@ def _metrics_row(wh):
 
 
 def dq_daily_metrics(spark, root):
-    return _metrics_row(read_warehouse(spark, root))
+    return _metrics_row(_wh(spark, root))
 
 
 def dq_metrics_upsert(spark, root):
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     return Q.upsert_metrics(wh.dq_daily_metrics, _metrics_row(wh))
 
 
 def dq_not_empty(spark, root):
-    return Q.check_not_empty(_snapshot(read_warehouse(spark, root)))
+    return Q.check_not_empty(_snapshot(_wh(spark, root)))
 
 
 def dq_zip_coverage(spark, root):
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     return Q.check_zip_coverage(_snapshot(wh), wh.location, wh.zipcode)
 
 
 def dq_column_present(spark, root):
-    return Q.check_column_present(_snapshot(read_warehouse(spark, root)), "terrace_area")
+    return Q.check_column_present(_snapshot(_wh(spark, root)), "terrace_area")
 
 
 def dq_description_present(spark, root):
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     return Q.check_description_present(_snapshot(wh), wh.listing_description)
 
 
 def dq_volume_drift(spark, root):
-    return Q.volume_drift(read_warehouse(spark, root).dq_daily_metrics)
+    return Q.volume_drift(_wh(spark, root).dq_daily_metrics)
 
 
 def dq_report(spark, root):
-    wh = read_warehouse(spark, root)
+    wh = _wh(spark, root)
     return Q.quality_report(_snapshot(wh), wh.location, wh.zipcode, wh.listing_description,
                             wh.dq_daily_metrics, None)
 
 
 def dq_check_constraints(spark, root):
-    return Q.check_constraints(read_warehouse(spark, root).tables())
+    return Q.check_constraints(_wh(spark, root).tables())
 
 
 def dq_key_constraints(spark, root):
-    return Q.key_constraints(read_warehouse(spark, root).tables())
+    return Q.key_constraints(_wh(spark, root).tables())
 
 
 def dq_foreign_keys(spark, root):
-    return Q.foreign_keys(read_warehouse(spark, root).tables())
+    return Q.foreign_keys(_wh(spark, root).tables())
 
 
 def dq_single_current(spark, root):
-    return Q.multiple_open_versions(read_warehouse(spark, root).listing_version)
+    return Q.multiple_open_versions(_wh(spark, root).listing_version)
