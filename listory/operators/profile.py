@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from listory.functions import cleaning_rules as R
 from listory.functions.text import strip_all_ws
 from listory.operators.clean import clean_column_names, null_missing_tokens
+from listory.operators.quantiles import exact_quantiles
 from listory.policy import DEFAULT_POLICY, CleaningPolicy
 
 PREVIEW_ROWS = 25
@@ -251,27 +252,33 @@ def profile_date_order(view: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY)
 # ---------------------------------------------------------------------------------------
 
 
-def _quartiles(c: str) -> Column:
-    return F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75])
+QUARTILES = [0.25, 0.5, 0.75]
+
+
+def _dlit(v) -> Column:
+    return F.lit(v).cast("double")
 
 
 def profile_numeric(view: DataFrame) -> DataFrame:
-    """Per numeric column: NULLs, zeros, negatives, min, quartiles (interpolated), max."""
+    """Per numeric column: NULLs, zeros, negatives, min, quartiles (interpolated), max.
+
+    Quartiles are exact and computed without gathering a column in one task;
+    everything else is one aggregate."""
     cols = _numeric(view)
+    quart = exact_quantiles(view, cols, QUARTILES)
     row = view.agg(*[a for i, c in enumerate(cols) for a in (
         F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"nul{i}"),
         F.sum(F.when(F.col(c) == 0, 1).otherwise(0)).alias(f"z{i}"),
         F.sum(F.when(F.col(c) < 0, 1).otherwise(0)).alias(f"neg{i}"),
         F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-        _quartiles(c).alias(f"q{i}"),
         F.max(F.col(c).cast("double")).alias(f"hi{i}"))])
     stacked = F.explode(F.array(*[F.struct(
         F.lit(i).alias("pos"), F.lit(c).alias("column"),
         F.coalesce(F.col(f"nul{i}"), F.lit(0)).cast("long").alias("nulls"),
         F.coalesce(F.col(f"z{i}"), F.lit(0)).cast("long").alias("zeros"),
         F.coalesce(F.col(f"neg{i}"), F.lit(0)).cast("long").alias("negatives"),
-        F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-        F.col(f"q{i}")[2].alias("q3"), F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)]))
+        F.col(f"lo{i}").alias("min"), _dlit(quart[c][0]).alias("q1"), _dlit(quart[c][1]).alias("median"),
+        _dlit(quart[c][2]).alias("q3"), F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)]))
     return row.select(stacked.alias("s")).select("s.*").orderBy("pos").drop("pos")
 
 
@@ -279,12 +286,12 @@ def profile_iqr_outliers(view: DataFrame) -> DataFrame:
     """Values strictly outside ``[q1 - 1.5 IQR, q3 + 1.5 IQR]`` per numeric column.
 
     0 when the IQR is 0 or the column is empty; most outliers first.  The
-    fences are one row of quartiles, read once and applied as literals."""
+    fences come from exact quartiles and are applied as literals."""
     cols = _numeric(view)
-    quart = view.agg(*[_quartiles(c).alias(f"q{i}") for i, c in enumerate(cols)]).collect()[0]
+    quart = exact_quantiles(view, cols, QUARTILES)
     aggs = []
     for i, c in enumerate(cols):
-        q = quart[f"q{i}"]
+        q = quart[c]
         if q is None or q[0] is None or (q[2] - q[0]) == 0:
             aggs.append(F.lit(0).cast("long").alias(f"o{i}"))
             continue

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listory.operators.quantiles import exact_quantiles
 from listory.schemas import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS
 
 ZIP5 = r"^[0-9]{5}\z"
@@ -42,7 +43,8 @@ def daily_metrics(snapshot: DataFrame, location: DataFrame, zipcode: DataFrame,
     Counts and percentiles cover the current snapshot joined to its zip
     codes; ``desc_nonnull`` counts non-empty bodies over the whole
     description table.  Both sources feed one aggregate (a tagged union), so
-    no cross join is needed.  On an empty snapshot the count is 0 and the
+    no cross join is needed; the percentiles are exact and computed without
+    gathering the column in one task.  On an empty snapshot the count is 0 and the
     percentiles, coverage and terrace count are NULL."""
     snap = (snapshot.select("location_id", "price", "area", "terrace_area", "valid_from")
             .join(location.select("location_id", "zipcode_id"), "location_id")
@@ -58,6 +60,7 @@ def daily_metrics(snapshot: DataFrame, location: DataFrame, zipcode: DataFrame,
                                                       ("valid_from", "timestamp"))],
         F.lit(False).alias("_snap"),
         (F.col("body").isNotNull() & (F.col("body") != "")).alias("_desc"))
+    pct = exact_quantiles(snap, ["price", "area"], [0.5, 0.95])
     u = snap.unionByName(desc)
     in_snap = F.col("_snap")
     if metric_date is None:
@@ -69,10 +72,10 @@ def daily_metrics(snapshot: DataFrame, location: DataFrame, zipcode: DataFrame,
     return u.agg(
         F.max("valid_from").alias("_latest"),
         F.sum(F.when(in_snap, 1).otherwise(0)).cast("long").alias("total_current"),
-        F.percentile(F.when(in_snap, F.col("price")), 0.5).alias("price_p50"),
-        F.percentile(F.when(in_snap, F.col("price")), 0.95).alias("price_p95"),
-        F.percentile(F.when(in_snap, F.col("area")), 0.5).alias("area_p50"),
-        F.percentile(F.when(in_snap, F.col("area")), 0.95).alias("area_p95"),
+        F.lit(pct["price"][0]).cast("double").alias("price_p50"),
+        F.lit(pct["price"][1]).cast("double").alias("price_p95"),
+        F.lit(pct["area"][0]).cast("double").alias("area_p50"),
+        F.lit(pct["area"][1]).cast("double").alias("area_p95"),
         F.avg(F.when(in_snap, F.col("zip5"))).alias("zip5_coverage"),
         F.sum(F.when(in_snap, F.when(F.col("terrace"), 1).otherwise(0))).cast("long")
         .alias("terrace_area_nonnull"),
