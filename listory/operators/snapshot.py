@@ -78,3 +78,13 @@ def load_diagnostics(staged_rows: DataFrame, batch: DataFrame, incoming: DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("metric", F.col("value").cast("long").alias("value"))
+
+
+def write_current_snapshot(snapshot: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Materialise the snapshot for searches.
+
+    Rows are range-clustered by location and sorted by price inside each file,
+    so Parquet row-group statistics skip most of the data for the usual
+    location and price filters."""
+    (snapshot.repartitionByRange("location_id").sortWithinPartitions("location_id", "price")
+     .write.mode(mode).parquet(path))

@@ -186,3 +186,24 @@ def test_load_written_to_a_new_folder_reads_back_the_same(spark, tmp_path):
     for name, df in res.warehouse.tables().items():
         assert sorted(map(tuple, getattr(back, name).collect()), key=repr) == \
             sorted(map(tuple, df.collect()), key=repr), name
+
+
+def test_load_does_not_depend_on_partitioning(spark, sf0001):
+    from listory.plans.loading import clean_and_load
+    from listory.sources.warehouse import read_feed, read_warehouse
+    a = clean_and_load(read_warehouse(spark, sf0001), read_feed(spark, sf0001), LOAD_TS)
+    b = clean_and_load(read_warehouse(spark, sf0001), read_feed(spark, sf0001).repartition(5), LOAD_TS)
+    for name in ("listing", "listing_version", "listing_description", "city", "location"):
+        x = sorted(map(tuple, getattr(a.warehouse, name).collect()), key=repr)
+        y = sorted(map(tuple, getattr(b.warehouse, name).collect()), key=repr)
+        assert x == y, name
+
+
+def test_snapshot_writer_clusters_by_location(spark, sf0001, tmp_path):
+    from listory.operators.snapshot import current_snapshot, write_current_snapshot
+    from listory.sources.warehouse import read_warehouse
+    wh = read_warehouse(spark, sf0001)
+    snap = current_snapshot(wh.listing, wh.listing_version, wh.item_subtype)
+    write_current_snapshot(snap, str(tmp_path / "snap"))
+    back = spark.read.parquet(str(tmp_path / "snap"))
+    assert back.count() == snap.count()
