@@ -93,15 +93,19 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
         "listing_version": (wh.listing_version, "listing_version_id"),
     })
 
-    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch, starts)
+    # The dimension columns of the batch, de-duplicated once (map-side
+    # combined) and shared by the six dimension upserts.
+    codes = (batch.select("tx_code", "type_code", "subtype_code", "city_name", "zip").distinct()
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, codes, starts)
     tx = _materialize(tx, "transaction_type", out_root, "cache")
     kind = _materialize(kind, "item_type", out_root, "cache")
-    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, batch, starts["item_subtype"]),
+    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, codes, starts["item_subtype"]),
                            "item_subtype", out_root, "cache")
-    city = _materialize(D.upsert_cities(wh.city, batch, starts["city"]), "city", out_root, "cache")
-    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, batch, starts["zipcode"]), "zipcode",
+    city = _materialize(D.upsert_cities(wh.city, codes, starts["city"]), "city", out_root, "cache")
+    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, codes, starts["zipcode"]), "zipcode",
                            out_root, "cache")
-    location = _materialize(D.upsert_locations(wh.location, city, zipcode, batch, starts["location"]),
+    location = _materialize(D.upsert_locations(wh.location, city, zipcode, codes, starts["location"]),
                             "location", out_root, "cache")
 
     resolved = M.resolve_keys(batch, tx, kind, subtype, city, zipcode, location)
