@@ -25,23 +25,25 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    root = os.path.join(data_dir, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t)}.parquet')")
+    yield root, con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+def test_job_matches_reference_sql(spark, tables, name):
+    root, duck = tables
     sql = oracle_statements()[name]
     rel = duck.execute(sql)
     want_cols = [d[0] for d in rel.description]
     want = _rows(rel.fetchall())
-    df = getattr(jobs, name)(spark, sf001)
+    df = getattr(jobs, name)(spark, root)
     assert df.columns == want_cols
     got = _rows(df.collect())
     assert len(got) == len(want)
