@@ -116,7 +116,7 @@ def default_steps(policy: CleaningPolicy = DEFAULT_POLICY) -> list[tuple[str, St
 
 def typed_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
                observe: bool = False):
-    """Steps C1 to C10: names, duplicates, latest per key and value parsing.
+    """The first steps: names, duplicates, latest change per key and value parsing.
 
     Keeping the latest row per key already removes exact duplicates (they
     share their key and are equal in every column), so the separate
