@@ -28,11 +28,6 @@ def strip_all_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(UNICODE_WHITESPACE))
 
 
-def trim_spaces(c: Column) -> Column:
-    """Trim ASCII spaces only, as SQL ``btrim`` does."""
-    return F.trim(c)
-
-
 def blank_to_null(c: Column) -> Column:
     """Trimmed text, or NULL when nothing is left."""
     t = F.trim(c)

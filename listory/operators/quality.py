@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from listory.operators.quantiles import exact_quantiles
 from listory.schemas import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS
@@ -24,9 +23,6 @@ ZIP5 = r"^[0-9]{5}\z"
 ZIP_COVERAGE_MIN = 0.95
 VOLUME_DRIFT_MAX = 0.5
 
-CHECK_SCHEMA = ["check", "observed", "threshold", "status"]
-
-
 def _double(v) -> Column:
     return F.lit(v).cast("double") if not isinstance(v, Column) else v.cast("double")
 
@@ -212,14 +208,6 @@ def row_rules() -> list[tuple[str, str, Column]]:
         ("listing_version", "chk_lv_terrace_count_nonneg", F.col("terrace_count") >= 0),
     ]
 
-VIOLATION_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("constraint_name", T.StringType(), False),
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("violations", T.LongType(), False),
-])
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listory.schemas import FLAGS, SEARCH_COLUMNS, TRACKED
+from listory.schemas import SEARCH_COLUMNS
 
 SORTABLE = ("price", "area", "build_year", "valid_from")
 DEFAULT_SORT = "valid_from"
@@ -178,4 +178,4 @@ def listing_detail(base: DataFrame, listing_description: DataFrame, external_lis
 
 __all__ = ["SearchQuery", "search_base", "apply_ranges", "apply_flags", "apply_categories",
            "apply_filters", "sorted_results", "page_of", "total_count", "search", "search_with_total",
-           "listing_detail", "FLAGS", "TRACKED"]
+           "listing_detail"]

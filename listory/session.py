@@ -8,7 +8,6 @@ shuffle partition counts at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,14 +72,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def strip_scheme(path: str) -> str:
-    """Local filesystem path of a ``file:`` URI (other schemes unchanged)."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

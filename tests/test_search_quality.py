@@ -176,3 +176,11 @@ def test_constraint_violations(spark):
     assert fks[("listing_version", "listing_id")] == 2
     multi = Q.multiple_open_versions(t["listing_version"]).collect()
     assert [(r.listing_id, r.open_versions) for r in multi] == [(9, 2)]
+
+
+def test_offending_rows_list_each_broken_row_once(spark):
+    rows = [(1, 9, datetime(2026, 1, 1), None, Decimal(-1), None, None, 400, None, None, None, None, None),
+            (2, 9, datetime(2026, 1, 2), None, Decimal(5), None, None, 3, None, None, None, None, None),
+            (3, 9, datetime(2026, 1, 3), None, None, None, None, None, -1, None, None, None, None)]
+    lv = spark.createDataFrame(rows, WAREHOUSE_SCHEMAS["listing_version"])
+    assert sorted(r.listing_version_id for r in Q.offending_rows(lv, "listing_version").collect()) == [1, 3]
