@@ -208,6 +208,7 @@ def row_rules() -> list[tuple[str, str, Column]]:
         ("listing_version", "chk_lv_terrace_count_nonneg", F.col("terrace_count") >= 0),
     ]
 
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
