@@ -5,14 +5,15 @@ change, so the result does not depend on how the batch was partitioned.
 
 Two strategies:
 
-* :func:`append_small_keys` ranks with one global window.  It is meant for the
-  lookup dimensions, whose new rows per load are a handful of distinct codes.
-* :func:`assign_keys` ranks without funnelling rows through one task: the new
-  rows are range-partitioned and sorted by the natural key, checkpointed so
-  the partitioning is fixed, counted per partition (one small row per
-  partition reaches the driver), and each row's id is its partition's offset
-  plus its position inside the partition.  This is the path for listings and
-  versions, whose new rows grow with the feed.
+* :func:`append_small_keys` ranks with one global window; it is used only when
+  the number of new rows has a small proven bound (for a load: the validated
+  batch size).
+* :func:`assign_keys` picks that path under the bound and otherwise ranks
+  without funnelling rows through one task: the new rows are range-partitioned
+  and sorted by the natural key, checkpointed so the partitioning is fixed,
+  counted per partition (one small row per partition reaches the driver), and
+  each row's id is its partition's offset plus its position inside the
+  partition.  Without a bound the distributed path is always taken.
 """
 
 from __future__ import annotations

@@ -87,29 +87,29 @@ def _batch(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean_feed(_feed(spark, root), DEFAULT_POLICY.for_loading()).cleaned
     checkpoint_dir(spark)
     batch = type_batch(stage_cleaned(cleaned), F.lit(LOAD_TS).cast("timestamp")).checkpoint(eager=True)
-    validate_batch(batch)
-    return batch
+    rows = int(validate_batch(batch)["rows"])
+    return batch, rows
 
 
 def _dimensions(spark: SparkSession, root: str):
     wh = _wh(spark, root)
-    batch = _batch(spark, root)
-    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch)
-    subtype = D.upsert_subtypes(wh.item_subtype, kind, batch)
-    city = D.upsert_cities(wh.city, batch)
-    zipcode = D.upsert_zipcodes(wh.zipcode, batch)
-    location = D.upsert_locations(wh.location, city, zipcode, batch)
-    return wh, batch, tx, kind, subtype, city, zipcode, location
+    batch, rows = _batch(spark, root)
+    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch, at_most=rows)
+    subtype = D.upsert_subtypes(wh.item_subtype, kind, batch, at_most=rows)
+    city = D.upsert_cities(wh.city, batch, at_most=rows)
+    zipcode = D.upsert_zipcodes(wh.zipcode, batch, at_most=rows)
+    location = D.upsert_locations(wh.location, city, zipcode, batch, at_most=rows)
+    return wh, batch, rows, tx, kind, subtype, city, zipcode, location
 
 
 def _resolved(spark: SparkSession, root: str):
-    wh, batch, tx, kind, subtype, city, zipcode, location = _dimensions(spark, root)
-    return wh, batch, M.resolve_keys(batch, tx, kind, subtype, city, zipcode, location)
+    wh, batch, rows, tx, kind, subtype, city, zipcode, location = _dimensions(spark, root)
+    return wh, batch, rows, M.resolve_keys(batch, tx, kind, subtype, city, zipcode, location)
 
 
 def _master(spark: SparkSession, root: str):
-    wh, batch, resolved = _resolved(spark, root)
-    listing = M.upsert_listings(wh.listing, resolved, F.lit(LOAD_TS).cast("timestamp"))
+    wh, batch, rows, resolved = _resolved(spark, root)
+    listing = M.upsert_listings(wh.listing, resolved, F.lit(LOAD_TS).cast("timestamp"), at_most=rows)
     return wh, batch, listing.checkpoint(eager=True)
 
 
@@ -424,7 +424,7 @@ def type_text_keys(spark, root):
 
 def dim_lookup_upsert(spark, root):
     """New transaction-type and item-type tables, as ``(dimension, id, code, description)``."""
-    wh, batch, tx, kind, *_ = _dimensions(spark, root)
+    wh, batch, rows, tx, kind, *_ = _dimensions(spark, root)
     return (tx.select(F.lit("transaction_type").alias("dimension"),
                       F.col("transaction_type_id").cast("long").alias("id"), "code", "description")
             .unionByName(kind.select(F.lit("item_type").alias("dimension"),
@@ -433,19 +433,19 @@ def dim_lookup_upsert(spark, root):
 
 
 def dim_subtype_upsert(spark, root):
-    return _dimensions(spark, root)[4]
+    return _dimensions(spark, root)[5]
 
 
 def dim_city_upsert(spark, root):
-    return _dimensions(spark, root)[5]
+    return _dimensions(spark, root)[6]
 
 
 def dim_zipcode_upsert(spark, root):
-    return _dimensions(spark, root)[6]
+    return _dimensions(spark, root)[7]
 
 
 def dim_location_upsert(spark, root):
-    return _dimensions(spark, root)[7]
+    return _dimensions(spark, root)[8]
 
 
 def surrogate_keys(spark, root):
@@ -456,7 +456,7 @@ def surrogate_keys(spark, root):
 
 
 def listing_resolve_keys(spark, root):
-    return _resolved(spark, root)[2]
+    return _resolved(spark, root)[3]
 
 
 def listing_upsert(spark, root):
@@ -464,7 +464,7 @@ def listing_upsert(spark, root):
 
 
 def description_longest(spark, root):
-    return M.longest_descriptions(_batch(spark, root))
+    return M.longest_descriptions(_batch(spark, root)[0])
 
 
 def description_upsert(spark, root):
@@ -489,7 +489,9 @@ def scd2_close(spark, root):
 def scd2_insert(spark, root):
     wh, incoming, classified = _classified(spark, root)
     deltas = H.delta(classified)
-    return H.insert_versions(H.close_versions(wh.listing_version, deltas), deltas, wh.listing_version)
+    rows = classified.count()
+    return H.insert_versions(H.close_versions(wh.listing_version, deltas), deltas, wh.listing_version,
+                             at_most=rows)
 
 
 def current_snapshot(spark, root):

@@ -97,16 +97,17 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
     # combined) and shared by the six dimension upserts.
     codes = (batch.select("tx_code", "type_code", "subtype_code", "city_name", "zip").distinct()
              .persist(StorageLevel.MEMORY_AND_DISK))
-    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, codes, starts)
+    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, codes, starts, rows)
     tx = _materialize(tx, "transaction_type", out_root, "cache")
     kind = _materialize(kind, "item_type", out_root, "cache")
-    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, codes, starts["item_subtype"]),
+    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, codes, starts["item_subtype"], rows),
                            "item_subtype", out_root, "cache")
-    city = _materialize(D.upsert_cities(wh.city, codes, starts["city"]), "city", out_root, "cache")
-    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, codes, starts["zipcode"]), "zipcode",
+    city = _materialize(D.upsert_cities(wh.city, codes, starts["city"], rows), "city", out_root,
+                        "cache")
+    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, codes, starts["zipcode"], rows), "zipcode",
                            out_root, "cache")
-    location = _materialize(D.upsert_locations(wh.location, city, zipcode, codes, starts["location"]),
-                            "location", out_root, "cache")
+    location = _materialize(D.upsert_locations(wh.location, city, zipcode, codes, starts["location"],
+                                               rows), "location", out_root, "cache")
 
     resolved = M.resolve_keys(batch, tx, kind, subtype, city, zipcode, location)
     listing = _materialize(M.upsert_listings(wh.listing, resolved, ts, starts["listing"], rows),
