@@ -3,13 +3,16 @@
 Spark's exact ``percentile`` merges a value -> count map of the whole column
 in a single task.  Here the work stays distributed:
 
-1. a histogram ``(column, value, n)`` is built with map-side combining;
-2. it is range-partitioned by ``(column, value)``, sorted inside partitions
-   and checkpointed, so partition ``i`` holds a contiguous run of sorted values;
-3. the count per ``(partition, column)`` reaches the driver (at most
-   partitions x columns small rows) and gives each partition's starting rank;
-4. each wanted rank is resolved inside its own partition with a running sum,
-   and only the few matching rows are collected.
+1. a histogram ``(column, value, n)`` is built with map-side combining and its
+   size (distinct values per column) is counted exactly;
+2. a small histogram (at most ``SMALL_HISTOGRAM`` pairs) is ranked with one
+   running-sum window per column -- the count proves the bound;
+3. otherwise it is range-partitioned by ``(column, value)``, sorted inside
+   partitions and checkpointed, so partition ``i`` holds a contiguous run of
+   sorted values; the count per ``(partition, column)`` reaches the driver (at
+   most partitions x columns small rows) and gives each partition's starting
+   rank, and each wanted rank is resolved inside its own partition;
+4. only the few rows at the wanted ranks are collected.
 
 Quantiles interpolate linearly between the two closest ranks, like
 ``percentile``/``median`` (and pandas).
@@ -19,61 +22,31 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listory.session import checkpoint_dir
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    num_partitions: int | None = None) -> dict[str, list[float | None]]:
-    """``{column: [quantile for each prob]}``; NULLs are ignored, an empty column gives None."""
-    if not columns:
-        return {}
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    records = F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"`{c}`").cast("double").alias("v"))
-                                  for i, c in enumerate(columns)])).alias("kv")
-    hist = (df.select(records).select("kv.pos", "kv.v").where(F.col("v").isNotNull())
-            .groupBy("pos", "v").agg(F.count(F.lit(1)).alias("n")))
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (hist.repartitionByRange(parts, "pos", "v").sortWithinPartitions("pos", "v")
-               .checkpoint(eager=True)
-               .withColumn("_pid", F.spark_partition_id()))
-    blocks = (ordered.groupBy("_pid", "pos").agg(F.sum("n").alias("n")).collect())
-    totals: dict[int, int] = {}
-    for r in blocks:
-        totals[r["pos"]] = totals.get(r["pos"], 0) + r["n"]
-    starts: dict[tuple[int, int], int] = {}
-    for pos in totals:
-        running = 0
-        for r in sorted((b for b in blocks if b["pos"] == pos), key=lambda b: b["_pid"]):
-            starts[(r["_pid"], pos)] = running
-            running += r["n"]
-    wanted = set()
+# Distinct (column, value) pairs up to which ranks are found with one window per
+# column; above it the histogram is range-partitioned across tasks.
+SMALL_HISTOGRAM = 200_000
+
+
+def _rank_plan(totals: dict[int, int], probs: list[float]):
     plan: dict[tuple[int, int], tuple[int, int, float]] = {}
+    wanted = set()
     for pos, total in totals.items():
         for k, p in enumerate(probs):
             h = (total - 1) * p
             lo, hi = math.floor(h), math.ceil(h)
             plan[(pos, k)] = (lo, hi, h - lo)
             wanted.update({(pos, lo), (pos, hi)})
-    if not wanted:
-        return {c: [None] * len(probs) for c in columns}
-    # ranks to find, located in their partition
-    located = []
-    for pos, rank in wanted:
-        for (pid, p2), start in starts.items():
-            block = next(b["n"] for b in blocks if b["_pid"] == pid and b["pos"] == p2)
-            if p2 == pos and start <= rank < start + block:
-                located.append((pid, pos, rank - start, rank))
-    targets = spark.createDataFrame(located, "_pid int, pos int, local long, rank long")
-    within = Window.partitionBy("_pid", "pos").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    upto = ordered.withColumn("_upto", F.sum("n").over(within))
-    hits = (upto.join(F.broadcast(targets), ["_pid", "pos"])
-            .where((F.col("local") < F.col("_upto")) & (F.col("local") >= F.col("_upto") - F.col("n")))
-            .select("pos", "rank", "v").collect())
-    value_at = {(r["pos"], r["rank"]): r["v"] for r in hits}
+    return plan, wanted
+
+
+def _interpolate(columns, probs, totals, plan, value_at):
     out: dict[str, list[float | None]] = {}
     for pos, c in enumerate(columns):
         if pos not in totals:
@@ -88,6 +61,78 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return out
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                    num_partitions: int | None = None,
+                    small_limit: int = SMALL_HISTOGRAM) -> dict[str, list[float | None]]:
+    """``{column: [quantile for each prob]}``; NULLs are ignored, an empty column gives None.
+
+    The histogram is counted exactly first; when it has at most
+    ``small_limit`` distinct values in total, each column's ranks are found
+    with one running-sum window per column (bounded by that count), otherwise
+    with the range-partitioned path."""
+    if not columns:
+        return {}
+    spark = df.sparkSession
+    records = F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"`{c}`").cast("double").alias("v"))
+                                  for i, c in enumerate(columns)])).alias("kv")
+    hist = (df.select(records).select("kv.pos", "kv.v").where(F.col("v").isNotNull())
+            .groupBy("pos", "v").agg(F.count(F.lit(1)).alias("n"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        sizes = {r["pos"]: (r["values"], r["total"]) for r in
+                 hist.groupBy("pos").agg(F.count(F.lit(1)).alias("values"),
+                                         F.sum("n").alias("total")).collect()}
+        totals = {pos: total for pos, (_, total) in sizes.items()}
+        plan, wanted = _rank_plan(totals, probs)
+        if not wanted:
+            return {c: [None] * len(probs) for c in columns}
+        if sum(v for v, _ in sizes.values()) <= small_limit:
+            value_at = _ranks_by_window(spark, hist, wanted)
+        else:
+            value_at = _ranks_by_range(spark, hist, wanted, num_partitions)
+        return _interpolate(columns, probs, totals, plan, value_at)
+    finally:
+        hist.unpersist()
+
+
+def _ranks_by_window(spark, hist: DataFrame, wanted) -> dict:
+    """Values at the wanted ranks; one ordered window per column (bounded histogram)."""
+    targets = spark.createDataFrame(sorted(wanted), "pos int, rank long")
+    upto = hist.withColumn("_upto", F.sum("n").over(
+        Window.partitionBy("pos").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
+    hits = (upto.join(F.broadcast(targets), "pos")
+            .where((F.col("rank") < F.col("_upto")) & (F.col("rank") >= F.col("_upto") - F.col("n")))
+            .select("pos", "rank", "v").collect())
+    return {(r["pos"], r["rank"]): r["v"] for r in hits}
+
+
+def _ranks_by_range(spark, hist: DataFrame, wanted, num_partitions: int | None) -> dict:
+    """Values at the wanted ranks without gathering a column in one task."""
+    checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (hist.repartitionByRange(parts, "pos", "v").sortWithinPartitions("pos", "v")
+               .checkpoint(eager=True)
+               .withColumn("_pid", F.spark_partition_id()))
+    blocks = {(r["_pid"], r["pos"]): r["n"] for r in
+              ordered.groupBy("_pid", "pos").agg(F.sum("n").alias("n")).collect()}
+    located = []
+    for pos in {p for p, _ in wanted}:
+        start = 0
+        for pid in sorted(pid for pid, p in blocks if p == pos):
+            size = blocks[(pid, pos)]
+            for p2, rank in wanted:
+                if p2 == pos and start <= rank < start + size:
+                    located.append((pid, pos, rank - start, rank))
+            start += size
+    targets = spark.createDataFrame(located, "_pid int, pos int, local long, rank long")
+    within = Window.partitionBy("_pid", "pos").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    upto = ordered.withColumn("_upto", F.sum("n").over(within))
+    hits = (upto.join(F.broadcast(targets), ["_pid", "pos"])
+            .where((F.col("local") < F.col("_upto")) & (F.col("local") >= F.col("_upto") - F.col("n")))
+            .select("pos", "rank", "v").collect())
+    return {(r["pos"], r["rank"]): r["v"] for r in hits}
+
+
 def exact_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
     """Most frequent non-NULL value per column (the smallest on a tie), or None.
 

@@ -136,8 +136,8 @@ def test_search_plan_pushes_filters_and_has_no_python(spark, sf0001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("parts", [1, 4, 9])
-def test_exact_quantiles_match_numpy(spark, parts):
+@pytest.mark.parametrize("parts, small_limit", [(1, 0), (4, 0), (9, 0), (4, 10_000)])
+def test_exact_quantiles_match_numpy(spark, parts, small_limit):
     import numpy as np
     from listory.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(7)
@@ -146,7 +146,7 @@ def test_exact_quantiles_match_numpy(spark, parts):
     rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows + [(None, None)], "a double, b double").repartition(parts)
     probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, num_partitions=parts)
+    got = exact_quantiles(df, ["a", "b"], probs, num_partitions=parts, small_limit=small_limit)
     bs = np.array([y for _, y in rows if y is not None])
     assert got["a"] == pytest.approx(list(np.quantile(a, probs)))
     assert got["b"] == pytest.approx(list(np.quantile(bs, probs)))
@@ -156,3 +156,5 @@ def test_exact_quantiles_of_empty_and_single_columns(spark):
     from listory.operators.quantiles import exact_quantiles
     df = spark.createDataFrame([(None, 3.0), (None, None)], "a double, b double")
     assert exact_quantiles(df, ["a", "b"], [0.5, 0.95]) == {"a": [None, None], "b": [3.0, 3.0]}
+    assert exact_quantiles(df, ["a", "b"], [0.5, 0.95], small_limit=0) == \
+        {"a": [None, None], "b": [3.0, 3.0]}
