@@ -44,6 +44,12 @@ class LoadResult:
     classified: DataFrame
     diagnostics: DataFrame
     checks: dict
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached intermediates once the new tables have been written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def _ts(load_ts) -> Column:
@@ -134,9 +140,11 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
                        dq_daily_metrics=metrics)
     diagnostics = S.load_diagnostics(staged, batch, incoming, classified, resolved, versions,
                                      snapshot, descriptions)
+    cached = tuple(df for df in (codes, tx, kind, subtype, city, zipcode, location, batch)
+                   if df.storageLevel.useMemory or df.storageLevel.useDisk)
     return LoadResult(warehouse=new_wh, snapshot=snapshot, batch=batch, resolved=resolved,
                       incoming=incoming, classified=classified, diagnostics=diagnostics,
-                      checks=checks)
+                      checks=checks, cached=cached)
 
 
 def clean_and_load(wh: Warehouse, raw_feed: DataFrame, load_ts,

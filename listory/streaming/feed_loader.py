@@ -62,6 +62,7 @@ def load_micro_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, wareh
     root = f"{warehouse_base.rstrip('/')}/v{epoch_id}"
     write_warehouse(result.warehouse, root, mode="overwrite")
     spark.range(1).write.mode("overwrite").parquet(f"{root}/{MARKER}")
+    result.release()
     return root
 
 
