@@ -18,6 +18,16 @@ def null_na_tokens(c: Column) -> Column:
     return F.when(c.isin(NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+_NA_SQL_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+
+
+def null_na_tokens_of(name: str) -> Column:
+    """:func:`null_na_tokens` for a named column, built as one SQL expression
+    (one call into the JVM instead of one per token)."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    return F.expr(f"CASE WHEN {quoted} IN ({_NA_SQL_LIST}) THEN CAST(NULL AS STRING) ELSE {quoted} END")
+
+
 # Every Unicode whitespace character (tabs, newlines, no-break and other spaces),
 # derived from the character database rather than listed by hand.
 UNICODE_WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())

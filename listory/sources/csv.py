@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listory.functions.text import null_na_tokens
+from listory.functions.text import null_na_tokens_of
 
 _READ_OPTIONS = {
     "header": "true",
@@ -40,7 +40,7 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Text is read first so that the missing-value tokens can be mapped to NULL
     before type inference, the way a data-frame reader does it."""
     text = scan_csv_text(spark, path)
-    cleaned = text.select([null_na_tokens(F.col(c)).alias(c) for c in text.columns])
+    cleaned = text.select([null_na_tokens_of(c).alias(c) for c in text.columns])
     return _infer_types(cleaned)
 
 

@@ -131,3 +131,12 @@ def test_strict_timestamps(spark):
 def test_missing_value_tokens(spark):
     got = _apply(spark, ["NA", "nan", "null", "N/A", "NaN", "None", "", " NA", "0"], null_na_tokens)
     assert got == [None] * 7 + [" NA", "0"]
+
+
+def test_missing_value_tokens_by_name_match_the_column_form(spark):
+    from listory.functions.text import NA_TOKENS, null_na_tokens_of
+    values = NA_TOKENS + [" NA", "0", "x", None, "it's"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, `odd name` string")
+    a = [r[0] for r in df.orderBy("i").select(null_na_tokens(F.col("`odd name`"))).collect()]
+    b = [r[0] for r in df.orderBy("i").select(null_na_tokens_of("odd name")).collect()]
+    assert a == b
