@@ -158,3 +158,35 @@ def test_exact_quantiles_of_empty_and_single_columns(spark):
     assert exact_quantiles(df, ["a", "b"], [0.5, 0.95]) == {"a": [None, None], "b": [3.0, 3.0]}
     assert exact_quantiles(df, ["a", "b"], [0.5, 0.95], small_limit=0) == \
         {"a": [None, None], "b": [3.0, 3.0]}
+
+
+def _pandas_top(series, lower=False, limit=10):
+    vals = series.astype(object).where(series.notna(), "nan").astype(str).str.strip()
+    if lower:
+        vals = vals.str.lower()
+    counts = vals.value_counts()
+    ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:limit]
+    return "; ".join(f"{k}:{v}" for k, v in ordered), len(counts)
+
+
+def test_categoricals_match_pandas(view_and_frame):
+    view, pdf = view_and_frame
+    got = {r.column: (r.nunique, r.top10_values) for r in P.profile_categoricals(view).collect()}
+    strings = [f.name for f in view.schema.fields if f.dataType.simpleString() == "string"]
+    want = {}
+    for c in strings:
+        n = int(pdf[c].nunique(dropna=True))
+        if n <= 1000:
+            want[c] = (n, _pandas_top(pdf[c])[0])
+    assert got == want
+
+
+def test_flag_spellings_match_pandas(view_and_frame):
+    view, pdf = view_and_frame
+    got = {r.column: (r.distinct_count, r.top_values) for r in P.profile_boolean_encodings(view).collect()}
+    flags = [c for c in pdf.columns if c.startswith(("is_", "has_"))]
+    want = {}
+    for c in flags:
+        top, distinct = _pandas_top(pdf[c], lower=True)
+        want[c] = (distinct, top)
+    assert got == want
