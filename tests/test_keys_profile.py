@@ -190,3 +190,46 @@ def test_flag_spellings_match_pandas(view_and_frame):
         top, distinct = _pandas_top(pdf[c], lower=True)
         want[c] = (distinct, top)
     assert got == want
+
+
+def test_issue_report_matches_pandas(view_and_frame):
+    view, pdf = view_and_frame
+    got = {(r.field, r.issue) for r in P.profile_issue_report(view).collect()}
+    want = set()
+    numeric = [f.name for f in view.schema.fields if f.dataType.simpleString() == "double"]
+    for c in numeric:
+        s = pdf[c].astype("float64")
+        low = c.lower()
+        if any(k in low for k in ("price", "area", "room", "floor", "count", "year")):
+            if (s < 0).sum():
+                want.add((c, f"negative values: {int((s < 0).sum())}"))
+            if any(k in low for k in ("room", "count")):
+                frac = int(((s % 1) != 0)[s.notna()].sum())
+                if frac:
+                    want.add((c, f"non-integer counts: {frac}"))
+            if "year" in low:
+                odd = int(((s < 1800) | (s > 2100)).sum())
+                if odd:
+                    want.add((c, f"suspicious years: {odd}"))
+        if "price" in low:
+            bad = int((s.isna() | (s <= 0)).sum())
+            if bad:
+                want.add((c, f"zero/negative or null values: {bad}"))
+        if "area" in low and (s <= 0).sum():
+            want.add((c, f"non-positive areas: {int((s <= 0).sum())}"))
+    fanout = int((pdf.groupby("city", dropna=False)["zipcode"].nunique(dropna=True) > 50).sum())
+    if fanout:
+        want.add(("city/zipcode", f"cities with >50 zipcodes: {fanout}"))
+    assert got == want
+
+
+def test_dates_report_matches_pandas(view_and_frame):
+    view, pdf = view_and_frame
+    formats = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M", "%Y-%m-%d"]
+    got = {r.column: (r.nulls_after_parse, r.min, r.max) for r in P.profile_dates(view).collect()}
+    for c in ("start_date", "change_date"):
+        s = pdf[c].astype("string").str.strip()
+        parsed = pd.Series(pd.NaT, index=s.index, dtype="datetime64[ns]")
+        for fmt in formats:
+            parsed = parsed.fillna(pd.to_datetime(s, format=fmt, errors="coerce"))
+        assert got[c] == (int(parsed.isna().sum()), parsed.min().to_pydatetime(), parsed.max().to_pydatetime())
