@@ -207,3 +207,14 @@ def test_snapshot_writer_clusters_by_location(spark, sf0001, tmp_path):
     write_current_snapshot(snap, str(tmp_path / "snap"))
     back = spark.read.parquet(str(tmp_path / "snap"))
     assert back.count() == snap.count()
+
+
+def test_empty_feed_changes_nothing(spark, sf0001):
+    from listory.plans.loading import clean_and_load
+    from listory.sources.warehouse import read_feed, read_warehouse
+    empty = read_feed(spark, sf0001).limit(0)
+    res = clean_and_load(read_warehouse(spark, sf0001), empty, LOAD_TS)
+    before = read_warehouse(spark, sf0001)
+    for name in ("listing", "listing_version", "listing_description", "city"):
+        assert getattr(res.warehouse, name).count() == getattr(before, name).count(), name
+    assert dict(res.diagnostics.collect())["staged_rows"] == 0
