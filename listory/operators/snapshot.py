@@ -41,9 +41,13 @@ def cascade_delete(listing: DataFrame, listing_version: DataFrame,
                                      "left_anti"))
 
 
-def _count(df: DataFrame, name: str, where=None):
-    c = F.lit(1) if where is None else F.when(where, 1)
-    return df.agg(F.count(c).alias("value")).select(F.lit(name).alias("metric"), "value")
+def _counts(df: DataFrame, metrics: list[tuple[str, object]]) -> DataFrame:
+    """Several conditional counts of one table in one aggregate, as ``(metric, value)`` rows."""
+    row = df.agg(*[F.count(F.lit(1) if cond is None else F.when(cond, 1)).alias(f"m{i}")
+                   for i, (_, cond) in enumerate(metrics)])
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(f"m{i}").alias("value"))
+                                  for i, (name, _) in enumerate(metrics)])).alias("s")
+    return row.select(stacked).select("s.metric", "s.value")
 
 
 def load_diagnostics(staged_rows: DataFrame, batch: DataFrame, incoming: DataFrame,
@@ -52,27 +56,25 @@ def load_diagnostics(staged_rows: DataFrame, batch: DataFrame, incoming: DataFra
     """Counts that tell what a load did, as ``(metric, value)`` rows.
 
     ``master_rows`` are the batch rows whose codes resolved to dimension ids;
-    the rest missed the master."""
+    the rest missed the master.  One aggregate per table."""
+    cls = F.col("change_class")
+    terrace = F.col("terrace_area")
     parts = [
-        _count(staged_rows, "staged_rows"),
+        _counts(staged_rows, [("staged_rows", None)]),
         batch.select(F.lit(1).alias("v"))
         .unionByName(master_rows.select(F.lit(-1).alias("v")))
         .agg(F.coalesce(F.sum("v"), F.lit(0)).alias("value"))
         .select(F.lit("rows_missing_master").alias("metric"), "value"),
-        _count(incoming, "incoming_rows"),
-        _count(incoming, "incoming_terrace_area_nonnull", F.col("terrace_area").isNotNull()),
-        _count(classified, "delta_rows", F.col("change_class") != "same"),
-        _count(classified, "new_listings", F.col("change_class") == "new"),
-        _count(classified, "changed_listings", F.col("change_class") == "changed"),
-        _count(classified, "late_changes", F.col("change_class") == "late"),
-        _count(classified, "unchanged_listings", F.col("change_class") == "same"),
-        _count(listing_version, "version_rows"),
-        _count(listing_version, "version_terrace_area_nonnull", F.col("terrace_area").isNotNull()),
-        _count(listing_version, "version_terrace_area_null", F.col("terrace_area").isNull()),
-        _count(snapshot, "current_rows"),
-        _count(snapshot, "current_terrace_area_nonnull", F.col("terrace_area").isNotNull()),
-        _count(snapshot, "current_terrace_area_null", F.col("terrace_area").isNull()),
-        _count(listing_description, "description_rows"),
+        _counts(incoming, [("incoming_rows", None), ("incoming_terrace_area_nonnull", terrace.isNotNull())]),
+        _counts(classified, [("delta_rows", cls != "same"), ("new_listings", cls == "new"),
+                             ("changed_listings", cls == "changed"), ("late_changes", cls == "late"),
+                             ("unchanged_listings", cls == "same")]),
+        _counts(listing_version, [("version_rows", None),
+                                  ("version_terrace_area_nonnull", terrace.isNotNull()),
+                                  ("version_terrace_area_null", terrace.isNull())]),
+        _counts(snapshot, [("current_rows", None), ("current_terrace_area_nonnull", terrace.isNotNull()),
+                           ("current_terrace_area_null", terrace.isNull())]),
+        _counts(listing_description, [("description_rows", None)]),
     ]
     out = parts[0]
     for p in parts[1:]:
