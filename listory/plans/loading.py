@@ -31,7 +31,7 @@ from listory.operators.staging import stage_cleaned, type_batch, validate_batch
 from listory.plans.cleaning import clean_feed
 from listory.policy import DEFAULT_POLICY, CleaningPolicy
 from listory.session import checkpoint_dir
-from listory.sources.warehouse import Warehouse, table_path
+from listory.sources.warehouse import Warehouse, table_path, write_table
 
 
 @dataclass
@@ -63,9 +63,8 @@ def _materialize(df: DataFrame, name: str, out_root: str | None, reuse: str = "c
     ``reuse`` decides: ``checkpoint`` (reliable, cuts lineage), ``cache`` (for
     small dimension tables) or ``lazy`` (used once more at most)."""
     if out_root:
-        path = table_path(out_root, name)
-        df.write.mode("errorifexists").parquet(path)
-        return df.sparkSession.read.parquet(path)
+        write_table(df, out_root, name)
+        return df.sparkSession.read.parquet(table_path(out_root, name))
     if reuse == "checkpoint":
         checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)

@@ -118,10 +118,33 @@ def read_or_create(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(lambda name: _read_or_empty(spark, root, name))
 
 
+def _clustering(name: str) -> list:
+    """Sort order inside each written file (a local sort, no shuffle).
+
+    Open versions come first in every history file, so row groups holding only
+    closed versions have no NULL ``valid_to`` and are skipped by the pushed-down
+    ``IsNull(valid_to)`` filter; keyed tables are sorted by their lookup key so
+    row-group min/max statistics serve point lookups."""
+    if name == "listing_version":
+        return [F.col("valid_to").isNotNull(), F.col("listing_id"), F.col("valid_from")]
+    if name == "listing":
+        return [F.col("external_listing_id")]
+    if name == "listing_description":
+        return [F.col("listing_id")]
+    return []
+
+
+def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> None:
+    """Write one warehouse table under ``root`` with its file-level clustering."""
+    order = _clustering(name)
+    out = df.sortWithinPartitions(*order) if order else df
+    out.write.mode(mode).parquet(table_path(root, name))
+
+
 def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists") -> None:
     """Write every table under a new ``root``; readers switch to it afterwards."""
     for name, df in wh.tables().items():
-        df.write.mode(mode).parquet(table_path(root, name))
+        write_table(df, root, name, mode)
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -218,3 +218,19 @@ def test_empty_feed_changes_nothing(spark, sf0001):
     for name in ("listing", "listing_version", "listing_description", "city"):
         assert getattr(res.warehouse, name).count() == getattr(before, name).count(), name
     assert dict(res.diagnostics.collect())["staged_rows"] == 0
+
+
+def test_written_history_keeps_open_versions_together(spark, sf0001, tmp_path):
+    from listory.sources.warehouse import read_warehouse, write_table
+    import pyarrow.parquet as pq
+    import glob
+    lv = read_warehouse(spark, sf0001).listing_version
+    root = str(tmp_path / "wh")
+    write_table(lv.repartition(2), root, "listing_version")
+    for f in glob.glob(f"{root}/listing_version.parquet/*.parquet"):
+        col = pq.read_table(f, columns=["valid_to"]).column("valid_to").to_pylist()
+        opened = [v is None for v in col]
+        # all open rows of a file come before its closed rows
+        assert opened == sorted(opened, reverse=True)
+    back = spark.read.parquet(f"{root}/listing_version.parquet")
+    assert back.count() == lv.count()
