@@ -64,13 +64,15 @@ def _as_string(c: Column) -> Column:
 
 
 def profile_preview(view: DataFrame, key: str = "listing_id") -> DataFrame:
-    """The first 25 rows by key and change date, with the table's row and column count."""
-    n_rows = view.count()
+    """The first 25 rows by key and change date, with the table's row and column count.
+
+    The row count is a scalar subquery of the same plan (no separate action)."""
+    n_rows = view.agg(F.count(F.lit(1))).scalar()
     lead = [c for c in (key, "change_date", "start_date") if c in view.columns]
     order = [F.col(f"`{c}`").asc_nulls_first() for c in
              lead + [c for c in view.columns if c not in lead]]
     head = view.orderBy(*order).limit(PREVIEW_ROWS)
-    return head.select(F.lit(n_rows).cast("long").alias("total_rows"),
+    return head.select(n_rows.cast("long").alias("total_rows"),
                        F.lit(len(view.columns)).alias("total_columns"), "*")
 
 
