@@ -30,7 +30,7 @@ REMEMBERED = 400_000
 class PerfectHash:
     """Minimal perfect hash from byte strings to 0..n-1, built by displacement.
 
-    Keys fall into small buckets.  From the fullest bucket on, each gets the
+    Keys fall into as many buckets.  From the fullest bucket on, each gets the
     first displacement that sends its keys to free slots; buckets of one key
     name their slot directly.
     """
@@ -38,8 +38,8 @@ class PerfectHash:
     def __init__(self, keys: list[bytes]):
         hashes = self._hash(keys)
         n = len(keys)
-        bucket = hashes % np.uint64(max(1, n // 4))
-        self.displacement = np.zeros(max(1, n // 4), np.int64)
+        bucket = hashes % np.uint64(max(1, n))
+        self.displacement = np.zeros(max(1, n), np.int64)
         self.key_of = np.full(n, -1, np.int64)
         order = np.argsort(bucket, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if n else []
@@ -118,13 +118,22 @@ class Vocabulary:
             whole = self.whole[at]
             self.known[piece] = (self.ranks[whole],) if whole == key else self.merge(key)
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Token ids of each text; null is empty."""
-        split = [self.split.findall(t) if t else [] for t in texts]
+    def look_up(self, split: list[list[str]]) -> None:
+        """Make the ids of all these pre-tokens known."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := set(chain.from_iterable(split)).difference(self.known):
             self.learn(new)
+
+    def count(self, pieces: list[str]) -> list[int]:
+        """Number of tokens of each pre-token."""
+        self.look_up([pieces])
+        return [len(self.known[p]) for p in pieces]
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """Token ids of each text; null is empty."""
+        split = [self.split.findall(t) if t else [] for t in texts]
+        self.look_up(split)
         return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from listory.llm import bpe
 from listory.llm.exact_dedup import exact_duplicates
+from listory.llm.language_id import predict_languages, train_on_sample
 from listory.llm.mixing import mix_sources
 from listory.llm.near_dedup import near_duplicate_classes
 from listory.llm.substring_dedup import remove_repeated_passages
+from listory.llm.vector_search import nearest_neighbours
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +63,17 @@ def quality_weights(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources takes of every document."""
     return mix_sources(_table(spark, root, "documents"), quality_weights(spark, root))
+
+
+def neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    found = nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is never learnt from."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = train_on_sample(docs.filter(~held_out))
+    return predict_languages(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
