@@ -9,8 +9,10 @@ are banded into buckets, candidates are verified on their whole multisets, and
 verified links are joined into classes.
 
 Buckets are never expanded into all pairs.  Every member is compared with the
-bucket's leader; members that end up in another class than the leader are then
-compared with the rest of their bucket, so no link between classes is lost.
+bucket's leader, its most central text.  Members that miss the leader's class
+can still be linked with one another or with the leader's followers.  Two such
+texts need to agree in a few percent of their shingles when those foreign to
+the leader come first (a prefix filter), and only pairs that do are verified.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from listory.llm.words import mix, runs, slices, words
 from listory.session import checkpoint_dir
 
 BANDS, ROWS = 24, 4
+#: What is known of a text's overlap with its leader.
+OVERLAP = ("size", "leader_size", "shared", "added", "lost")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,28 +119,63 @@ def _sign(shingle: int):
     return sign
 
 
-def similarities(left: pa.Array, right: pa.Array, shingle: int) -> np.ndarray:
-    """Multiset Jaccard similarity of the shingles of two text columns, row by row."""
-    (a, row_a), (b, row_b) = _shingles(left, shingle), _shingles(right, shingle)
-    found, row = np.append(a, b), np.append(row_a, row_b)
+def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle multisets as sets: the second occurrence of a shingle is another element than the first."""
+    found, row = _shingles(texts, shingle)
     order = np.lexsort((found, row))
-    from_left = (order < len(a)).astype(np.int64)
     found, row = found[order], row[order]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-    first = np.flatnonzero(new)
-    in_left = np.add.reduceat(from_left, first) if len(first) else first
-    in_right = np.diff(np.append(first, len(found))) - in_left
-    shared = np.bincount(row[first], np.minimum(in_left, in_right), len(left))
-    united = np.bincount(row[first], np.maximum(in_left, in_right), len(left))
-    return shared / np.maximum(united, 1)
+    place = np.arange(len(found))
+    occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
+    return mix(found + occurrence.astype(np.uint64) * _GOLDEN), row
+
+
+def _bits(found: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
+    """Each row's elements as bits of one 64-bit word."""
+    out = np.zeros(n_rows, np.uint64)
+    np.bitwise_or.at(out, row, np.uint64(1) << (found & np.uint64(63)))
+    return out.view(np.int64)
+
+
+def compare(left: pa.Array, right: pa.Array, shingle: int) -> dict[str, np.ndarray]:
+    """Overlap of the shingle multisets of two text columns, row by row.
+
+    ``found`` and ``row`` are the left texts' elements, those that the right
+    text lacks first; ``added`` and ``lost`` are bit words of the elements that
+    only the left or only the right text has.
+    """
+    (a, row_a), (b, row_b) = _elements(left, shingle), _elements(right, shingle)
+    found, row = np.append(a, b), np.append(row_a, row_b)
+    order = np.lexsort((found, row))
+    found, row, in_left = found[order], row[order], order < len(a)
+    both = np.zeros(len(found) + 1, bool)
+    both[1:-1] = (found[1:] == found[:-1]) & (row[1:] == row[:-1])
+    n = len(left)
+    shared = np.bincount(row[both[:-1]], minlength=n)
+    both = both[:-1] | both[1:]
+    added, lost = ~both & in_left, ~both & ~in_left
+    out = {"size": np.bincount(row_a, minlength=n), "leader_size": np.bincount(row_b, minlength=n), "shared": shared,
+           "added": _bits(found[added], row[added], n), "lost": _bits(found[lost], row[lost], n)}
+    found, row, both = found[in_left], row[in_left], both[in_left]
+    order = np.lexsort((found, both, row))
+    return out | {"found": found[order], "row": row[order]}
 
 
 def _verify(shingle: int, threshold: float):
+    """Compare text pairs; texts in a crowd also tell the elements that could link them with others of it."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a", "text_b"):
-            close = pa.array(similarities(batch.column("text_a"), batch.column("text_b"), shingle) >= threshold)
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(close), batch.column("b").filter(close)], ["a", "b"])
+            seen = compare(batch.column("text_a"), batch.column("text_b"), shingle)
+            size, row = seen["size"], seen["row"]
+            union = size + seen["leader_size"] - seen["shared"]
+            telling = np.where(batch.column("crowd").to_numpy() > 1, size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, 0)
+            place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+            told = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(telling)), pa.int32()),
+                                            pa.array(seen["found"][place < telling[row]].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("row_a"), batch.column("b"),
+                                              pa.array(seen["shared"] >= threshold * union), *(pa.array(seen[k]) for k in OVERLAP), told],
+                                             ["a", "row_a", "b", "linked", *OVERLAP, "elements"])
     return verify
 
 
@@ -159,31 +198,21 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, threshold: float =
     signed = rows.mapInArrow(_sign(shingle), f"id {id_type}, row_key long, node long, size long, buckets array<long>").checkpoint()
     texts = signed.filter("size > 0").groupBy("node").agg(
         F.min("row_key").alias("row_key"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
-    members = texts.select("node", "row_key", "size", F.explode("buckets").alias("bucket"))
-    leaders = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("node", "row_key", "size")).alias("leader"))
-               .filter("n > 1"))
-    shared = members.join(leaders, "bucket").checkpoint()
-
-    close = lambda a, b: F.least(a, b) >= threshold * F.greatest(a, b)
-    pairs = (shared.filter(F.col("node") != F.col("leader.node")).filter(close(F.col("size"), F.col("leader.size")))
+    members = texts.select("node", "row_key", F.explode("buckets").alias("bucket"))
+    counts = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = members.join(counts, "bucket").checkpoint()
+    members = members.join(members.groupBy("node").agg(F.sum("n").alias("company")), "node")
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "row_key")).alias("leader"))
+    pairs = (members.join(leaders, "bucket").filter(F.col("node") != F.col("leader.node"))
              .select(F.col("node").alias("a"), F.col("row_key").alias("row_a"),
                      F.col("leader.node").alias("b"), F.col("leader.row_key").alias("row_b")).distinct())
-    links = _verified(pairs, rows, shingle, threshold)
-    found = components(links)
-
-    placed = (shared.filter("n > 2").join(found, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    led = placed.filter(F.col("node") == F.col("leader.node")).select("bucket", F.col("component").alias("led"))
-    placed = placed.join(led, "bucket").drop("leader", "n")
-    apart = placed.filter("component <> led")
-    rest = (apart.alias("x").join(placed.alias("y"), "bucket")
-            .filter("x.component <> y.component and (y.component = y.led or x.node < y.node)")
-            .filter(close(F.col("x.size"), F.col("y.size")))
-            .select(F.col("x.node").alias("a"), F.col("x.row_key").alias("row_a"),
-                    F.col("y.node").alias("b"), F.col("y.row_key").alias("row_b"))
-            .distinct().join(pairs.select("a", "b"), ["a", "b"], "left_anti").checkpoint())
+    pairs = pairs.join(pairs.groupBy("b").agg(F.count("*").alias("crowd")), "b").checkpoint()
+    compared = _compared(pairs, rows, shingle, threshold)
+    found = components(compared.filter("linked"))
+
+    rest = _unled_pairs(compared, found, threshold).checkpoint()
     if not rest.isEmpty():
-        more = _verified(rest, rows, shingle, threshold)
+        more = _compared(rest, rows, shingle, threshold).filter("linked").select("a", "b")
         found = components(found.toDF("a", "b").union(more))
 
     alone = F.when(F.col("size") == 0, F.col("row_key")).otherwise(F.col("node"))
@@ -193,9 +222,42 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, threshold: float =
     return classed.join(names, "class").select(F.col("id").alias(id_col), "class_id")
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """The pairs whose whole texts are similar enough."""
+def _compared(pairs: DataFrame, rows: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Compare the whole texts of each pair."""
     wanted = pairs.select(F.explode(F.array("row_a", "row_b")).alias("row_key")).distinct()
     texts = rows.select("row_key", "text").join(wanted, "row_key")
     return (pairs.join(texts.toDF("row_a", "text_a"), "row_a").join(texts.toDF("row_b", "text_b"), "row_b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verify(shingle, threshold), "a long, b long").checkpoint())
+            .select("a", "row_a", "b", "crowd", "text_a", "text_b")
+            .mapInArrow(_verify(shingle, threshold), f"a long, row_a long, b long, linked boolean, {' long, '.join(OVERLAP)} long, elements array<long>")
+            .checkpoint())
+
+
+def _unled_pairs(compared: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of one leader's crowd that are in different classes and may still be similar enough.
+
+    Texts of x and y elements are only similar enough if they share
+    ``t / (1 + t) * (x + y)`` of them.  In any common order of elements they
+    then share one among the first ``x - that + 1`` and ``y - that + 1``.  What
+    they can share at most also follows from their overlaps with the leader and
+    from the bit words of what they added to it and lost of it.
+    """
+    crowd = compared.filter(F.size("elements") > 0)
+    for node, name in (("a", "class_a"), ("b", "class_b")):
+        crowd = crowd.join(found.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left")
+    crowd = crowd.select("b", F.col("a").alias("node"), F.col("row_a").alias("row_key"), *OVERLAP, F.coalesce("class_a", "a").alias("class"),
+                         F.coalesce("class_b", "b").alias("led"), "elements")
+    told = crowd.select("*", F.posexplode("elements").alias("place", "element")).drop("elements")
+    x, y = told.filter("class <> led").alias("x"), told.alias("y")
+
+    def common(bits: str, count: str) -> F.Column:
+        """At most so many elements are in both sets: common bits, and elements that share their bit with another."""
+        hidden = [F.expr(f"{t}.{count.format(t)}") - F.bit_count(f"{t}.{bits}") for t in "xy"]
+        return F.bit_count(F.col(f"x.{bits}").bitwiseAND(F.col(f"y.{bits}"))) + F.least(*hidden)
+
+    needed = F.ceil((F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-9)
+    return (x.join(y, ["b", "element"])
+            .filter("x.class <> y.class and (y.class = y.led or x.node < y.node)")
+            .filter(F.expr("x.shared + y.shared - x.leader_size") + common("added", "size - {}.shared") + common("lost", "leader_size - {}.shared") >= needed)
+            .filter((F.col("x.place") <= F.col("x.size") - needed) & (F.col("y.place") <= F.col("y.size") - needed))
+            .select(F.col("x.node").alias("a"), F.col("x.row_key").alias("row_a"), F.col("y.node").alias("b"),
+                    F.col("y.row_key").alias("row_b"), F.lit(0).cast("long").alias("crowd")).distinct())

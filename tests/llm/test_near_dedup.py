@@ -50,6 +50,12 @@ def test_classes_equal_brute_force(table):
             base = list(base)
             base[rng.randrange(len(base))] = "edited"
             texts.append(" ".join(base))
+    centre = [f"c{i}" for i in range(150)]
+    for _ in range(60):                          # a crowd, partly too far from its centre but linked in itself
+        copy = list(centre)
+        for at in rng.sample(range(0, 150, 10), rng.randrange(8)):
+            copy[at] = f"swap{at}"
+        texts.append(" ".join(copy))
     texts.append(" ".join(f"v{i}" for i in range(30000)))
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(table(texts)).collect()}
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
