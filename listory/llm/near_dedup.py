@@ -18,6 +18,8 @@ the leader come first (a prefix filter), and only pairs that do are verified.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ from listory.session import checkpoint_dir
 
 BANDS, ROWS = 24, 4
 #: What is known of a text's overlap with its leader.
-OVERLAP = ("size", "leader_size", "shared", "added", "lost")
+WORDS = 4
+OVERLAP = ("size", "leader_size", "shared", *(f"{name}{k}" for name in ("added", "lost") for k in range(WORDS)))
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,18 +134,18 @@ def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(found + occurrence.astype(np.uint64) * _GOLDEN), row
 
 
-def _bits(found: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
-    """Each row's elements as bits of one 64-bit word."""
-    out = np.zeros(n_rows, np.uint64)
-    np.bitwise_or.at(out, row, np.uint64(1) << (found & np.uint64(63)))
-    return out.view(np.int64)
+def _bits(name: str, found: np.ndarray, row: np.ndarray, n_rows: int) -> dict[str, np.ndarray]:
+    """Each row's elements as bits of a few 64-bit words."""
+    out = np.zeros((WORDS, n_rows), np.uint64)
+    np.bitwise_or.at(out, ((found >> np.uint64(6)) % np.uint64(WORDS), row), np.uint64(1) << (found & np.uint64(63)))
+    return {f"{name}{k}": word for k, word in enumerate(out.view(np.int64))}
 
 
 def compare(left: pa.Array, right: pa.Array, shingle: int) -> dict[str, np.ndarray]:
     """Overlap of the shingle multisets of two text columns, row by row.
 
     ``found`` and ``row`` are the left texts' elements, those that the right
-    text lacks first; ``added`` and ``lost`` are bit words of the elements that
+    text lacks first; ``added0`` ... and ``lost0`` ... are bit words of the elements that
     only the left or only the right text has.
     """
     (a, row_a), (b, row_b) = _elements(left, shingle), _elements(right, shingle)
@@ -156,7 +159,7 @@ def compare(left: pa.Array, right: pa.Array, shingle: int) -> dict[str, np.ndarr
     both = both[:-1] | both[1:]
     added, lost = ~both & in_left, ~both & ~in_left
     out = {"size": np.bincount(row_a, minlength=n), "leader_size": np.bincount(row_b, minlength=n), "shared": shared,
-           "added": _bits(found[added], row[added], n), "lost": _bits(found[lost], row[lost], n)}
+           **_bits("added", found[added], row[added], n), **_bits("lost", found[lost], row[lost], n)}
     found, row, both = found[in_left], row[in_left], both[in_left]
     order = np.lexsort((found, both, row))
     return out | {"found": found[order], "row": row[order]}
@@ -251,8 +254,9 @@ def _unled_pairs(compared: DataFrame, found: DataFrame, threshold: float) -> Dat
 
     def common(bits: str, count: str) -> F.Column:
         """At most so many elements are in both sets: common bits, and elements that share their bit with another."""
-        hidden = [F.expr(f"{t}.{count.format(t)}") - F.bit_count(f"{t}.{bits}") for t in "xy"]
-        return F.bit_count(F.col(f"x.{bits}").bitwiseAND(F.col(f"y.{bits}"))) + F.least(*hidden)
+        total = lambda terms: reduce(add, terms)
+        hidden = [F.expr(f"{t}.{count.format(t)}") - total(F.bit_count(f"{t}.{bits}{k}") for k in range(WORDS)) for t in "xy"]
+        return total(F.bit_count(F.col(f"x.{bits}{k}").bitwiseAND(F.col(f"y.{bits}{k}"))) for k in range(WORDS)) + F.least(*hidden)
 
     needed = F.ceil((F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-9)
     return (x.join(y, ["b", "element"])
