@@ -12,7 +12,7 @@ import gc
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,19 +69,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df``, then let Spark delete the shuffle files that only its making needed.
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files of finished steps, for example behind a checkpoint.
 
     Spark removes them once the driver has collected the plans that refer to
     them, which can take long while the driver has memory to spare.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    done = df.checkpoint()
-    del df
     gc.collect()
     spark._jvm.System.gc()
-    return done
 
 
 _scratch: set[str] = set()
