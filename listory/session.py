@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,10 +74,13 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete shuffle files of finished steps, for example behind a checkpoint.
 
     Spark removes them once the driver has collected the plans that refer to
-    them, which can take long while the driver has memory to spare.
+    them, which can take long while the driver has memory to spare.  Spark's
+    own listeners let go of a plan shortly after its job, hence the second look.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    for _ in range(2):
+        time.sleep(0.5)
+        gc.collect()
+        spark._jvm.System.gc()
 
 
 _scratch: set[str] = set()
