@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listory.llm.words import runs, slices, words
+from listory.session import checkpoint_dir, free_shuffles
 
 #: Perfect difference sets: period and anchor positions.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -113,9 +114,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
                        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    anchored = _repeated(rows.mapInArrow(_anchors(window), _PLACES))
-    windows = rows.join(anchored, "row_key").mapInArrow(_windows(window), _PLACES)
-    repeated = _repeated(windows)
+    checkpoint_dir(docs.sparkSession)
+    anchored = _repeated(rows.mapInArrow(_anchors(window), _PLACES)).checkpoint()
+    free_shuffles(docs.sparkSession)
+    repeated = _repeated(rows.join(anchored, "row_key").mapInArrow(_windows(window), _PLACES)).checkpoint()
+    free_shuffles(docs.sparkSession)
     return (rows.join(repeated, "row_key", "left")
             .mapInArrow(_cut(window), f"id {id_type}, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))
