@@ -24,7 +24,7 @@ from listory.llm.words import byte_hashes, mix, slices
 #: The split pattern that belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class PerfectHash:
