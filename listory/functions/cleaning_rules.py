@@ -18,7 +18,7 @@ FALSY = ["false", "f", "no", "n", "0", "faux", "non"]
 # Square feet to square metres.
 SQFT_TO_SQM = 0.092903
 # Markers of a surface given in square feet (checked lower-cased, spaces removed).
-SQFT_MARKERS = r"sqft|sq\.ft|ft2|ft\^2"
+SQFT_MARKERS = r"sqft|sq\.ft|ft2|ft\^2|ft²"
 # Unit tokens removed before a surface is read as a number.
 AREA_UNIT_TOKENS = r"sq\.?ft|ft\^?2|ft²|m²|m2"
 
@@ -26,13 +26,15 @@ AREA_UNIT_TOKENS = r"sq\.?ft|ft\^?2|ft²|m²|m2"
 ISO_TIMESTAMP_FORMATS = [
     "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "yyyy-MM-dd HH:mm",
     "yyyy-MM-dd'T'HH:mm",
     "yyyy-MM-dd",
 ]
 
 # A plain decimal literal, optionally signed, with an optional exponent.
-_DECIMAL_LITERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_LITERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def clean_timestamp(c: Column, extra_formats=()) -> Column:
@@ -81,7 +83,7 @@ def _decimal_text(s: Column) -> Column:
 
 
 def _finite_double(text: Column) -> Column:
-    v = F.when(text.rlike(_DECIMAL_LITERAL), text.try_cast("double"))
+    v = F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v).otherwise(F.lit(None).cast("double"))
 
 
@@ -103,5 +105,7 @@ def clean_area(c: Column) -> Column:
     compact = F.lower(F.regexp_replace(c, r"(?U)\s", ""))
     is_sqft = compact.rlike(SQFT_MARKERS)
     number = F.regexp_replace(F.regexp_replace(compact, AREA_UNIT_TOKENS, ""), r"[^0-9.,+-]", "")
+    # English notation groups thousands: 1,200 sq ft is 1200.
+    number = F.when(is_sqft, F.regexp_replace(number, r",(?=\d{3}(?:\D|$))", "")).otherwise(number)
     v = _finite_double(_decimal_text(number))
     return F.when(is_sqft, F.bround(v * F.lit(SQFT_TO_SQM), 6)).otherwise(v)

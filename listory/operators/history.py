@@ -82,12 +82,12 @@ def close_versions(listing_version: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def insert_versions(closed_history: DataFrame, deltas: DataFrame, listing_version: DataFrame,
-                    start: int | None = None, at_most: int | None = None) -> DataFrame:
+                    start: int | None = None) -> DataFrame:
     """Append a new open version for every delta whose advert has no open version left."""
     to_insert = deltas.where(F.col("change_class").isin("new", "changed"))
     start = max_id(listing_version, "listing_version_id") if start is None else start
     new = assign_keys(to_insert.select(*INCOMING_COLUMNS), "listing_version_id",
-                      ["listing_id", "valid_from"], start, at_most=at_most)
+                      ["listing_id", "valid_from"], start)
     new = new.select("listing_version_id", "listing_id", "valid_from",
                      F.lit(None).cast("timestamp").alias("valid_to"), *TRACKED, "source_change_ts")
     return closed_history.unionByName(new)

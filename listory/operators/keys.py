@@ -3,22 +3,15 @@
 New rows get ``max(existing id) + rank by natural key``; existing ids never
 change, so the result does not depend on how the batch was partitioned.
 
-Two strategies:
-
-* :func:`append_small_keys` ranks with one global window; it is used only when
-  the number of new rows has a small proven bound (for a load: the validated
-  batch size).
-* :func:`assign_keys` picks that path under the bound and otherwise ranks
-  without funnelling rows through one task: the new rows are range-partitioned
-  and sorted by the natural key, checkpointed so the partitioning is fixed,
-  counted per partition (one small row per partition reaches the driver), and
-  each row's id is its partition's offset plus its position inside the
-  partition.  Without a bound the distributed path is always taken.
+Ranking never funnels rows through one task: the new rows are range-partitioned
+and sorted by the natural key, checkpointed so the partitioning is fixed, and
+counted per partition (one small row per partition reaches the driver); a row's
+id is its partition's offset plus its position inside the partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +20,6 @@ from listory.session import checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-# New rows known to be at most this many are numbered with one global window;
-# above it the distributed path is used.
-SMALL_KEY_BATCH = 250_000
-
 
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest id in ``df`` (0 when empty); one scalar reaches the driver."""
@@ -48,23 +37,9 @@ def max_ids(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
     return {r["t"]: int(r["m"]) if r["m"] is not None else 0 for r in out.collect()}
 
 
-def append_small_keys(new_rows: DataFrame, id_col: str, order_cols: list[str], start: int,
-                      id_type=T.LongType()) -> DataFrame:
-    """Number a small set of new rows ``start + 1, start + 2, ...`` by natural key."""
-    rank = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
-    return new_rows.withColumn(id_col, (F.lit(start) + rank).cast(id_type))
-
-
 def assign_keys(new_rows: DataFrame, id_col: str, order_cols: list[str], start: int,
-                id_type=T.LongType(), num_partitions: int | None = None,
-                at_most: int | None = None) -> DataFrame:
-    """Number new rows ``start + 1 ...`` in natural-key order.
-
-    ``at_most`` is a proven upper bound on the number of new rows (for
-    example the validated batch size); when it is small the single-window
-    path is used, otherwise the work is fully distributed."""
-    if at_most is not None and at_most <= SMALL_KEY_BATCH:
-        return append_small_keys(new_rows, id_col, order_cols, start, id_type)
+                id_type=T.LongType(), num_partitions: int | None = None) -> DataFrame:
+    """Number new rows ``start + 1 ...`` in natural-key order."""
     spark = new_rows.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -39,12 +39,12 @@ def resolve_keys(batch: DataFrame, transaction_type: DataFrame, item_type: DataF
 
 
 def upsert_listings(listing: DataFrame, resolved: DataFrame, load_ts: Column,
-                    start: int | None = None, at_most: int | None = None) -> DataFrame:
+                    start: int | None = None) -> DataFrame:
     """Insert new adverts, overwrite the attributes of known ones.
 
     Known adverts: one left join of the master with the batch.  New adverts:
     a left-anti join against the master's key column only (a narrow scan),
-    then key assignment (``at_most`` bounds the number of new adverts)."""
+    then key assignment."""
     batch = resolved.withColumn("_in_batch", F.lit(True))
     joined = listing.alias("l").join(batch.alias("b"), "external_listing_id", "left")
     hit = F.col("b._in_batch").isNotNull()
@@ -55,7 +55,7 @@ def upsert_listings(listing: DataFrame, resolved: DataFrame, load_ts: Column,
         F.col("l.created_at").alias("created_at"))
     new = resolved.join(listing.select("external_listing_id"), "external_listing_id", "left_anti")
     start = max_id(listing, "id") if start is None else start
-    new = assign_keys(new, "id", ["external_listing_id"], start, at_most=at_most)
+    new = assign_keys(new, "id", ["external_listing_id"], start)
     new = new.select("id", "external_listing_id", *MASTER_ATTRIBUTES,
                      load_ts.cast("timestamp").alias("created_at"))
     return existing.unionByName(new).select(listing.columns)

@@ -1,14 +1,15 @@
 """Profiling reports of a raw change feed.
 
-Reports are built from a *profile view* of the feed: header names trimmed,
-missing-value tokens read as NULL and the numeric measures parsed as numbers
-(the decimal rule, without rounding, so fractional counts stay visible).
+Reports describe the feed as received: header names trimmed and missing-value
+tokens read as NULL, all values as text.  Numeric reports parse the measures
+(without rounding, so fractional counts stay visible) and tell values that
+cannot be read from missing ones.
 
 Wide per-column statistics are fused into single aggregates, and
 value-frequency reports share one ``(column, value, count)`` table built by
 exploding every row into one record per column and aggregating them with
-map-side combining.  Long texts are keyed by a digest in the distinct-value
-counts so no huge string is shuffled.
+map-side combining.  Distinct-value counts compare digests, so no huge string
+is shuffled.
 """
 
 from __future__ import annotations
@@ -21,29 +22,47 @@ from listory.functions import cleaning_rules as R
 from listory.functions.text import strip_all_ws
 from listory.operators.clean import clean_column_names, null_missing_tokens
 from listory.operators.quantiles import exact_quantiles
-from listory.policy import DEFAULT_POLICY, CleaningPolicy
+from listory.policy import DEFAULT_RULES, FeedRules
 
 PREVIEW_ROWS = 25
 CATEGORICAL_MAX_DISTINCT = 1000
 TOP_VALUES = 10
 CITY_ZIP_FANOUT = 50
 YEAR_BOUNDS = (1800, 2100)
-_DIGEST_OVER = 128
 
-# Keyword groups that select the columns each rule applies to.
-MEASURE_KEYWORDS = ("price", "area", "room", "floor", "count", "year")
-COUNT_KEYWORDS = ("room", "count")
+# Rules by column; each names what it counts.
+NEGATIVE, FRACTIONAL, YEAR = "negative", "not a whole number", "year out of range"
+NO_PRICE, NO_AREA = "missing, zero or negative", "zero or negative"
+COLUMN_RULES = {
+    "price": (NEGATIVE, NO_PRICE),
+    "area": (NEGATIVE, NO_AREA),
+    "site_area": (NEGATIVE, NO_AREA),
+    "terrace_area": (NEGATIVE, NO_AREA),
+    "floor": (NEGATIVE,),
+    "room_count": (NEGATIVE, FRACTIONAL),
+    "balcony_count": (NEGATIVE, FRACTIONAL),
+    "terrace_count": (NEGATIVE, FRACTIONAL),
+    "build_year": (NEGATIVE, YEAR),
+}
+ISSUE_SCHEMA = "field string, rule string, count long"
 
-ISSUE_SCHEMA = T.StructType([T.StructField("field", T.StringType(), False),
-                             T.StructField("issue", T.StringType(), False)])
 
+def profile_view(raw: DataFrame) -> DataFrame:
+    """The feed as profiled: values as received, NULL for missing tokens, trimmed names."""
+    return clean_column_names(null_missing_tokens(raw))
 
-def profile_view(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The feed as profiled: trimmed names, NULL for missing tokens, parsed measures."""
-    df = clean_column_names(null_missing_tokens(raw))
-    measures = [c for c in dict.fromkeys(policy.decimal_columns + policy.integer_columns
-                                         + policy.area_unit_columns) if c in df.columns]
-    return df.withColumns({c: R.clean_decimal(F.col(c)) for c in measures}) if measures else df
+
+def measure_view(view: DataFrame, policy: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """The profile view with its measures parsed; ``received_<name>`` keeps their text."""
+    texts = set(_strings(view))
+    rules = dict.fromkeys(policy.of_kind(view, "decimal") + policy.of_kind(view, "integer"), R.clean_decimal)
+    rules |= dict.fromkeys(policy.of_kind(view, "area"), R.clean_area)
+    parsed = {c: rule(F.col(c)) for c, rule in rules.items() if c in texts}
+    return view.withColumns({f"received_{c}": F.col(c) for c in parsed} | parsed) if parsed else view
+
+
+def _received(view: DataFrame, c: str) -> Column:
+    return F.col(f"received_{c}" if f"received_{c}" in view.columns else c)
 
 
 def _numeric(df: DataFrame) -> list[str]:
@@ -90,9 +109,8 @@ def value_counts(df: DataFrame, columns: list[str], value_fn=None) -> DataFrame:
             .groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _digest_long(c: Column) -> Column:
-    s = c.cast("string")
-    return F.when(F.length(s) > _DIGEST_OVER, F.concat(F.lit("\u0000"), F.sha2(s, 256))).otherwise(s)
+def _digest(c: Column) -> Column:
+    return F.md5(c.cast("string"))
 
 
 def _column_names(columns: list[str]) -> Column:
@@ -104,7 +122,7 @@ def profile_schema(view: DataFrame) -> DataFrame:
 
     Most-missing first; ties keep column order."""
     cols = view.columns
-    counts = value_counts(view, cols, _digest_long)
+    counts = value_counts(view, cols, _digest)
     per_col = counts.groupBy("pos").agg(
         F.count("value").alias("nunique_non_null"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
@@ -183,14 +201,14 @@ def _trimmed_text(c: Column) -> Column:
     return F.coalesce(strip_all_ws(c.cast("string")), F.lit("nan"))
 
 
-def profile_categoricals(view: DataFrame) -> DataFrame:
-    """Text columns with at most 1000 distinct values: their 10 most frequent
+def profile_categoricals(view: DataFrame, max_distinct: int = CATEGORICAL_MAX_DISTINCT) -> DataFrame:
+    """Text columns with at most ``max_distinct`` distinct values: their 10 most frequent
     trimmed values (NULL shown as ``nan``); fewest-distinct columns first."""
     strings = _strings(view)
-    distinct = (value_counts(view, strings, _digest_long).where(F.col("value").isNotNull())
+    distinct = (value_counts(view, strings, _digest).where(F.col("value").isNotNull())
                 .groupBy("pos").count().collect())
     nunique = {strings[r["pos"]]: r["count"] for r in distinct}
-    chosen = [c for c in strings if nunique.get(c, 0) <= CATEGORICAL_MAX_DISTINCT]
+    chosen = [c for c in strings if nunique.get(c, 0) <= max_distinct]
     if not chosen:
         return view.sparkSession.createDataFrame(
             [], "column string, nunique long, top10_values string")
@@ -202,10 +220,10 @@ def profile_categoricals(view: DataFrame) -> DataFrame:
             .orderBy("nunique", "pos").drop("pos"))
 
 
-def profile_boolean_encodings(view: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
+def profile_boolean_encodings(view: DataFrame, policy: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Flag columns: how many spellings (trimmed, lower-cased, NULL as ``nan``)
     and the 10 most frequent."""
-    flags = policy.flags(view)
+    flags = policy.of_kind(view, "flag")
     if not flags:
         return view.sparkSession.createDataFrame(
             [], "column string, distinct_count long, top_values string")
@@ -224,9 +242,9 @@ def profile_boolean_encodings(view: DataFrame, policy: CleaningPolicy = DEFAULT_
 # ---------------------------------------------------------------------------------------
 
 
-def profile_dates(view: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
+def profile_dates(view: DataFrame, policy: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Date columns: NULLs after a lenient parse, earliest and latest value."""
-    cols = policy.dates(view)
+    cols = policy.of_kind(view, "date")
     if not cols:
         return view.sparkSession.createDataFrame(
             [], "column string, nulls_after_parse long, min timestamp, max timestamp")
@@ -241,7 +259,7 @@ def profile_dates(view: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> D
     return row.select(stacked.alias("s")).select("s.*").orderBy("pos").drop("pos")
 
 
-def profile_date_order(view: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
+def profile_date_order(view: DataFrame, policy: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Rows whose parsed start date is after their parsed change date."""
     s = R.clean_timestamp(F.col("start_date"), policy.date_formats)
     c = R.clean_timestamp(F.col("change_date"), policy.date_formats)
@@ -262,14 +280,16 @@ def _dlit(v) -> Column:
 
 
 def profile_numeric(view: DataFrame) -> DataFrame:
-    """Per numeric column: NULLs, zeros, negatives, min, quartiles (interpolated), max.
+    """Per numeric column: NULLs, unreadable values, zeros, negatives, min, quartiles (interpolated), max.
 
     Quartiles are exact and computed without gathering a column in one task;
     everything else is one aggregate."""
+    view = measure_view(view)
     cols = _numeric(view)
     quart = exact_quantiles(view, cols, QUARTILES)
     row = view.agg(*[a for i, c in enumerate(cols) for a in (
-        F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"nul{i}"),
+        F.sum(F.when(_received(view, c).isNull(), 1).otherwise(0)).alias(f"nul{i}"),
+        F.sum(F.when(_received(view, c).isNotNull() & F.col(c).isNull(), 1).otherwise(0)).alias(f"bad{i}"),
         F.sum(F.when(F.col(c) == 0, 1).otherwise(0)).alias(f"z{i}"),
         F.sum(F.when(F.col(c) < 0, 1).otherwise(0)).alias(f"neg{i}"),
         F.min(F.col(c).cast("double")).alias(f"lo{i}"),
@@ -277,6 +297,7 @@ def profile_numeric(view: DataFrame) -> DataFrame:
     stacked = F.explode(F.array(*[F.struct(
         F.lit(i).alias("pos"), F.lit(c).alias("column"),
         F.coalesce(F.col(f"nul{i}"), F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce(F.col(f"bad{i}"), F.lit(0)).cast("long").alias("unreadable"),
         F.coalesce(F.col(f"z{i}"), F.lit(0)).cast("long").alias("zeros"),
         F.coalesce(F.col(f"neg{i}"), F.lit(0)).cast("long").alias("negatives"),
         F.col(f"lo{i}").alias("min"), _dlit(quart[c][0]).alias("q1"), _dlit(quart[c][1]).alias("median"),
@@ -289,6 +310,7 @@ def profile_iqr_outliers(view: DataFrame) -> DataFrame:
 
     0 when the IQR is 0 or the column is empty; most outliers first.  The
     fences come from exact quartiles and are applied as literals."""
+    view = measure_view(view)
     cols = _numeric(view)
     quart = exact_quantiles(view, cols, QUARTILES)
     aggs = []
@@ -314,61 +336,43 @@ def profile_iqr_outliers(view: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def _matching(cols: list[str], keywords) -> list[str]:
-    return [c for c in cols if any(k in c.lower() for k in keywords)]
+def _breaks(view: DataFrame, c: str, rule: str) -> Column:
+    value = F.col(c)
+    return {NEGATIVE: value < 0, FRACTIONAL: value % 1 != 0, YEAR: ~value.between(*YEAR_BOUNDS),
+            NO_AREA: value <= 0, NO_PRICE: _received(view, c).isNull() | (value <= 0)}[rule]
 
 
-def _rule_specs(view: DataFrame) -> list[tuple[str, str, Column]]:
-    """``(field, message prefix, condition counted)`` for every numeric rule."""
-    num = _numeric(view)
-    specs = []
-    for c in _matching(num, MEASURE_KEYWORDS):
-        x = F.col(c)
-        specs.append((c, "negative values", x < 0))
-        if any(k in c.lower() for k in COUNT_KEYWORDS):
-            specs.append((c, "non-integer counts", (x % 1) != 0))
-        if "year" in c.lower():
-            specs.append((c, "suspicious years", (x < YEAR_BOUNDS[0]) | (x > YEAR_BOUNDS[1])))
-    for c in _matching(num, ("price",)):
-        specs.append((c, "zero/negative or null values", F.col(c).isNull() | (F.col(c) <= 0)))
-    for c in _matching(num, ("area",)):
-        specs.append((c, "non-positive areas", F.col(c) <= 0))
-    return specs
-
-
-def _issues(view: DataFrame, prefixes: tuple[str, ...]) -> DataFrame:
-    specs = [s for s in _rule_specs(view) if s[1] in prefixes]
-    if not specs:
+def rule_issues(view: DataFrame, *rules: str) -> DataFrame:
+    """How many values break the given rules (all, if none is given); only counts above 0."""
+    view = measure_view(view)
+    checks = [(c, rule) for c, own in COLUMN_RULES.items() if c in view.columns for rule in own if not rules or rule in rules]
+    if not checks:
         return view.sparkSession.createDataFrame([], ISSUE_SCHEMA)
-    row = view.agg(*[F.sum(F.when(cond, 1).otherwise(0)).alias(f"k{i}")
-                     for i, (_, _, cond) in enumerate(specs)])
-    stacked = F.explode(F.array(*[F.struct(
-        F.lit(i).alias("pos"), F.lit(field).alias("field"),
-        F.concat(F.lit(f"{msg}: "), F.coalesce(F.col(f"k{i}"), F.lit(0)).cast("string")).alias("issue"),
-        F.coalesce(F.col(f"k{i}"), F.lit(0)).alias("n")) for i, (field, msg, _) in enumerate(specs)]))
-    return (row.select(stacked.alias("s")).select("s.*").where(F.col("n") > 0)
-            .orderBy("pos").select("field", "issue"))
+    counted = view.agg(F.array(*[F.struct(F.lit(c).alias("field"), F.lit(rule).alias("rule"),
+                                          F.count_if(_breaks(view, c, rule)).alias("count")) for c, rule in checks]).alias("checks"))
+    return counted.select(F.inline("checks")).filter("count > 0")
 
 
 def rule_negative_values(view: DataFrame) -> DataFrame:
-    return _issues(view, ("negative values",))
+    return rule_issues(view, NEGATIVE)
 
 
 def rule_fractional_counts(view: DataFrame) -> DataFrame:
     """Counts that are not whole numbers (NULLs are not counted)."""
-    return _issues(view, ("non-integer counts",))
+    return rule_issues(view, FRACTIONAL)
 
 
 def rule_suspicious_years(view: DataFrame) -> DataFrame:
-    return _issues(view, ("suspicious years",))
+    return rule_issues(view, YEAR)
 
 
 def rule_missing_price(view: DataFrame) -> DataFrame:
-    return _issues(view, ("zero/negative or null values",))
+    """Prices missing from the feed, zero or negative; unreadable ones are not missing."""
+    return rule_issues(view, NO_PRICE)
 
 
 def rule_nonpositive_area(view: DataFrame) -> DataFrame:
-    return _issues(view, ("non-positive areas",))
+    return rule_issues(view, NO_AREA)
 
 
 def profile_city_zip_cardinality(view: DataFrame) -> DataFrame:
@@ -384,13 +388,10 @@ def rule_city_zip_fanout(view: DataFrame, threshold: int = CITY_ZIP_FANOUT) -> D
     """One issue row when some cities have more than ``threshold`` zip codes."""
     card = profile_city_zip_cardinality(view)
     n = card.agg(F.sum(F.when(F.col("zipcode_cardinality_by_city") > threshold, 1).otherwise(0)).alias("n"))
-    return n.where(F.col("n") > 0).select(
-        F.lit("city/zipcode").alias("field"),
-        F.concat(F.lit(f"cities with >{threshold} zipcodes: "), F.col("n").cast("string")).alias("issue"))
+    return n.where(F.col("n") > 0).select(F.lit("city").alias("field"), F.lit(f"more than {threshold} zip codes").alias("rule"),
+                                          F.col("n").alias("count"))
 
 
 def profile_issue_report(view: DataFrame) -> DataFrame:
-    """All rule issues with a count above 0, without repeats."""
-    numeric = _issues(view, ("negative values", "non-integer counts", "suspicious years",
-                             "zero/negative or null values", "non-positive areas"))
-    return numeric.unionByName(rule_city_zip_fanout(view)).distinct()
+    """All rule issues with a count above 0."""
+    return rule_issues(view).unionByName(rule_city_zip_fanout(view))

@@ -3,16 +3,13 @@
 Spark's exact ``percentile`` merges a value -> count map of the whole column
 in a single task.  Here the work stays distributed:
 
-1. a histogram ``(column, value, n)`` is built with map-side combining and its
-   size (distinct values per column) is counted exactly;
-2. a small histogram (at most ``SMALL_HISTOGRAM`` pairs) is ranked with one
-   running-sum window per column -- the count proves the bound;
-3. otherwise it is range-partitioned by ``(column, value)``, sorted inside
-   partitions and checkpointed, so partition ``i`` holds a contiguous run of
-   sorted values; the count per ``(partition, column)`` reaches the driver (at
-   most partitions x columns small rows) and gives each partition's starting
-   rank, and each wanted rank is resolved inside its own partition;
-4. only the few rows at the wanted ranks are collected.
+1. a histogram ``(column, value, n)`` is built with map-side combining;
+2. it is range-partitioned by ``(column, value)``, sorted inside partitions and
+   checkpointed, so partition ``i`` holds a contiguous run of sorted values; the
+   count per ``(partition, column)`` reaches the driver (at most partitions x
+   columns small rows) and gives each partition's starting rank, and each wanted
+   rank is resolved inside its own partition;
+3. only the few rows at the wanted ranks are collected.
 
 Quantiles interpolate linearly between the two closest ranks, like
 ``percentile``/``median`` (and pandas).
@@ -29,11 +26,6 @@ from pyspark.sql import functions as F
 from listory.session import checkpoint_dir
 
 
-# Distinct (column, value) pairs up to which ranks are found with one window per
-# column; above it the histogram is range-partitioned across tasks.
-SMALL_HISTOGRAM = 200_000
-
-
 def _rank_plan(totals: dict[int, int], probs: list[float]):
     plan: dict[tuple[int, int], tuple[int, int, float]] = {}
     wanted = set()
@@ -62,14 +54,8 @@ def _interpolate(columns, probs, totals, plan, value_at):
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    num_partitions: int | None = None,
-                    small_limit: int = SMALL_HISTOGRAM) -> dict[str, list[float | None]]:
-    """``{column: [quantile for each prob]}``; NULLs are ignored, an empty column gives None.
-
-    The histogram is counted exactly first; when it has at most
-    ``small_limit`` distinct values in total, each column's ranks are found
-    with one running-sum window per column (bounded by that count), otherwise
-    with the range-partitioned path."""
+                    num_partitions: int | None = None) -> dict[str, list[float | None]]:
+    """``{column: [quantile for each prob]}``; NULLs are ignored, an empty column gives None."""
     if not columns:
         return {}
     spark = df.sparkSession
@@ -79,33 +65,16 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
             .groupBy("pos", "v").agg(F.count(F.lit(1)).alias("n"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        sizes = {r["pos"]: (r["values"], r["total"]) for r in
-                 hist.groupBy("pos").agg(F.count(F.lit(1)).alias("values"),
-                                         F.sum("n").alias("total")).collect()}
-        totals = {pos: total for pos, (_, total) in sizes.items()}
+        totals = {r["pos"]: r["total"] for r in hist.groupBy("pos").agg(F.sum("n").alias("total")).collect()}
         plan, wanted = _rank_plan(totals, probs)
         if not wanted:
             return {c: [None] * len(probs) for c in columns}
-        if sum(v for v, _ in sizes.values()) <= small_limit:
-            value_at = _ranks_by_window(spark, hist, wanted)
-        else:
-            value_at = _ranks_by_range(spark, hist, wanted, num_partitions)
+        value_at = _ranks_by_range(spark, hist, wanted, num_partitions)
         return _interpolate(columns, probs, totals, plan, value_at)
     finally:
         hist.unpersist()
 
 
-def _ranks_by_window(spark, hist: DataFrame, wanted) -> dict:
-    """Values at the wanted ranks; one ordered window per column (bounded histogram)."""
-    targets = spark.createDataFrame(sorted(wanted), "pos int, rank long")
-    upto = hist.withColumn("_upto", F.sum("n").over(
-        Window.partitionBy("pos").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
-    hits = (upto.join(F.broadcast(targets), "pos")
-            .where((F.col("rank") < F.col("_upto")) & (F.col("rank") >= F.col("_upto") - F.col("n")))
-            .select("pos", "rank", "v").collect())
-    return {(r["pos"], r["rank"]): r["v"] for r in hits}
-
-
 def _ranks_by_range(spark, hist: DataFrame, wanted, num_partitions: int | None) -> dict:
     """Values at the wanted ranks without gathering a column in one task."""
     checkpoint_dir(spark)

@@ -31,9 +31,11 @@ def _as_text(field: T.StructField) -> Column:
     if isinstance(t, T.StringType):
         return c
     if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(field.name)
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(field.name)
     if isinstance(t, (T.DoubleType, T.FloatType)):
-        return c.try_cast(T.DecimalType(38, 9)).cast("string").alias(field.name)
+        # Numbers too large for a decimal stay too large for every column, so the load rejects them.
+        return F.when(c.isNotNull(), F.coalesce(c.try_cast(T.DecimalType(38, 9)).cast("string"),
+                                                F.when(c > 0, "9" * 30).otherwise("-" + "9" * 30))).alias(field.name)
     return c.cast("string").alias(field.name)
 
 

@@ -14,12 +14,6 @@ _HERE = Path(__file__).resolve().parent
 # job name -> SQL file, relative to the package
 STATEMENTS: dict[str, str] = {
     "schema_contract": "sources/loader_columns.sql",
-    "type_zipcode": "functions/loaded_zipcodes.sql",
-    "type_boolean": "functions/loaded_flags.sql",
-    "type_year": "functions/loaded_build_years.sql",
-    "type_nonnegative_decimal": "functions/loaded_decimals.sql",
-    "type_nonnegative_count": "functions/loaded_counts.sql",
-    "type_bounded_floor": "functions/loaded_floors.sql",
     "type_text_keys": "functions/loaded_text_keys.sql",
     "profile_city_zip_cardinality": "operators/zipcodes_per_city.sql",
     "current_snapshot": "operators/current_listings.sql",

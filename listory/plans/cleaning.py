@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listory.operators import clean as C
-from listory.policy import DEFAULT_POLICY, CleaningPolicy
+from listory.policy import BUILD_YEAR, DEFAULT_RULES, FeedRules
 from listory.session import checkpoint_dir
 
 CHANGELOG_SCHEMA = T.StructType([
@@ -89,7 +89,7 @@ def run_steps(df: DataFrame, steps: list[tuple[str, Step]]) -> DataFrame:
     return df
 
 
-def default_steps(policy: CleaningPolicy = DEFAULT_POLICY) -> list[tuple[str, Step]]:
+def default_steps(policy: FeedRules = DEFAULT_RULES) -> list[tuple[str, Step]]:
     """The standard steps as a list that callers can reorder, extend or trim.
 
     Table-wide statistics are gathered by each statistics step on its own
@@ -114,7 +114,7 @@ def default_steps(policy: CleaningPolicy = DEFAULT_POLICY) -> list[tuple[str, St
     ]
 
 
-def typed_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
+def typed_feed(raw: DataFrame, policy: FeedRules = DEFAULT_RULES,
                observe: bool = False):
     """The first steps: names, duplicates, latest change per key and value parsing.
 
@@ -137,7 +137,7 @@ def typed_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
     return df, scanned, obs_in
 
 
-def clean_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
+def clean_feed(raw: DataFrame, policy: FeedRules = DEFAULT_RULES,
                checkpoint: bool = True) -> CleaningResult:
     """Run the whole pipeline; returns the cleaned frame, the statistics and the log."""
     n_cols_in = len(raw.columns)
@@ -170,7 +170,7 @@ def clean_feed(raw: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY,
         if n:
             log.append(("clean_negatives", c, "values_nulled", n))
     if stats.years_out_of_range:
-        log.append(("clean_year_range", policy.year_column, "values_nulled", stats.years_out_of_range))
+        log.append(("clean_year_range", BUILD_YEAR, "values_nulled", stats.years_out_of_range))
     for c in drop:
         log.append(("clean_sparse_columns", c, "dropped", stats.null_counts.get(c, 0)))
     log.append(("clean_sparse_columns", None, "columns_after", len(kept.columns)))

@@ -27,7 +27,7 @@ from listory.operators import snapshot as W
 from listory.operators.staging import stage_cleaned, type_batch, validate_batch
 from listory.plans.cleaning import clean_feed, typed_feed
 from listory.plans.loading import clean_and_load
-from listory.policy import DEFAULT_POLICY
+from listory.policy import DEFAULT_RULES
 from listory.schemas import LOAD_COLUMNS, TRACKED_TYPES
 from listory.session import apply_session_conf, checkpoint_dir, scratch_path
 from listory.sources import csv as CSV
@@ -84,7 +84,7 @@ def _base(wh) -> DataFrame:
 
 def _batch(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned feed, staged as text and typed by the loading rules (validated)."""
-    cleaned = clean_feed(_feed(spark, root), DEFAULT_POLICY.for_loading()).cleaned
+    cleaned = clean_feed(_feed(spark, root), DEFAULT_RULES.for_loading()).cleaned
     checkpoint_dir(spark)
     batch = type_batch(stage_cleaned(cleaned), F.lit(LOAD_TS).cast("timestamp")).checkpoint(eager=True)
     rows = int(validate_batch(batch)["rows"])
@@ -94,11 +94,11 @@ def _batch(spark: SparkSession, root: str) -> DataFrame:
 def _dimensions(spark: SparkSession, root: str):
     wh = _wh(spark, root)
     batch, rows = _batch(spark, root)
-    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch, at_most=rows)
-    subtype = D.upsert_subtypes(wh.item_subtype, kind, batch, at_most=rows)
-    city = D.upsert_cities(wh.city, batch, at_most=rows)
-    zipcode = D.upsert_zipcodes(wh.zipcode, batch, at_most=rows)
-    location = D.upsert_locations(wh.location, city, zipcode, batch, at_most=rows)
+    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, batch)
+    subtype = D.upsert_subtypes(wh.item_subtype, kind, batch)
+    city = D.upsert_cities(wh.city, batch)
+    zipcode = D.upsert_zipcodes(wh.zipcode, batch)
+    location = D.upsert_locations(wh.location, city, zipcode, batch)
     return wh, batch, rows, tx, kind, subtype, city, zipcode, location
 
 
@@ -109,7 +109,7 @@ def _resolved(spark: SparkSession, root: str):
 
 def _master(spark: SparkSession, root: str):
     wh, batch, rows, resolved = _resolved(spark, root)
-    listing = M.upsert_listings(wh.listing, resolved, F.lit(LOAD_TS).cast("timestamp"), at_most=rows)
+    listing = M.upsert_listings(wh.listing, resolved, F.lit(LOAD_TS).cast("timestamp"))
     return wh, batch, listing.checkpoint(eager=True)
 
 
@@ -327,8 +327,8 @@ def clean_sparse_columns(spark, root):
 def _imputed(spark, root, step):
     sane = _sane(spark, root)
     stats = C.gather_statistics(sane)
-    kept = C.clean_sparse_columns(sane, DEFAULT_POLICY, stats)
-    return step(kept, DEFAULT_POLICY, stats)
+    kept = C.clean_sparse_columns(sane, DEFAULT_RULES, stats)
+    return step(kept, DEFAULT_RULES, stats)
 
 
 def impute_integer_median(spark, root):
@@ -489,9 +489,7 @@ def scd2_close(spark, root):
 def scd2_insert(spark, root):
     wh, incoming, classified = _classified(spark, root)
     deltas = H.delta(classified)
-    rows = classified.count()
-    return H.insert_versions(H.close_versions(wh.listing_version, deltas), deltas, wh.listing_version,
-                             at_most=rows)
+    return H.insert_versions(H.close_versions(wh.listing_version, deltas), deltas, wh.listing_version)
 
 
 def current_snapshot(spark, root):
@@ -609,7 +607,8 @@ def dq_daily_metrics(spark, root):
 
 def dq_metrics_upsert(spark, root):
     wh = _wh(spark, root)
-    return Q.upsert_metrics(wh.dq_daily_metrics, _metrics_row(wh))
+    today = F.coalesce("metric_date", F.to_date(F.lit(LOAD_TS)))      # an empty snapshot has no date of its own
+    return Q.upsert_metrics(wh.dq_daily_metrics, _metrics_row(wh).withColumn("metric_date", today))
 
 
 def dq_not_empty(spark, root):

@@ -29,7 +29,7 @@ from listory.operators import listings as M
 from listory.operators import snapshot as S
 from listory.operators.staging import stage_cleaned, type_batch, validate_batch
 from listory.plans.cleaning import clean_feed
-from listory.policy import DEFAULT_POLICY, CleaningPolicy
+from listory.policy import DEFAULT_RULES, FeedRules
 from listory.session import checkpoint_dir
 from listory.sources.warehouse import Warehouse, table_path, write_table
 
@@ -102,20 +102,19 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
     # combined) and shared by the six dimension upserts.
     codes = (batch.select("tx_code", "type_code", "subtype_code", "city_name", "zip").distinct()
              .persist(StorageLevel.MEMORY_AND_DISK))
-    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, codes, starts, rows)
+    tx, kind = D.upsert_lookup_codes(wh.transaction_type, wh.item_type, codes, starts)
     tx = _materialize(tx, "transaction_type", out_root, "cache")
     kind = _materialize(kind, "item_type", out_root, "cache")
-    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, codes, starts["item_subtype"], rows),
+    subtype = _materialize(D.upsert_subtypes(wh.item_subtype, kind, codes, starts["item_subtype"]),
                            "item_subtype", out_root, "cache")
-    city = _materialize(D.upsert_cities(wh.city, codes, starts["city"], rows), "city", out_root,
+    city = _materialize(D.upsert_cities(wh.city, codes, starts["city"]), "city", out_root,
                         "cache")
-    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, codes, starts["zipcode"], rows), "zipcode",
+    zipcode = _materialize(D.upsert_zipcodes(wh.zipcode, codes, starts["zipcode"]), "zipcode",
                            out_root, "cache")
-    location = _materialize(D.upsert_locations(wh.location, city, zipcode, codes, starts["location"],
-                                               rows), "location", out_root, "cache")
+    location = _materialize(D.upsert_locations(wh.location, city, zipcode, codes, starts["location"]), "location", out_root, "cache")
 
     resolved = M.resolve_keys(batch, tx, kind, subtype, city, zipcode, location)
-    listing = _materialize(M.upsert_listings(wh.listing, resolved, ts, starts["listing"], rows),
+    listing = _materialize(M.upsert_listings(wh.listing, resolved, ts, starts["listing"]),
                            "listing", out_root)
     descriptions = _materialize(
         M.upsert_descriptions(wh.listing_description, listing, M.longest_descriptions(batch)),
@@ -126,7 +125,7 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
     deltas = H.delta(classified)
     closed = H.close_versions(wh.listing_version, deltas)
     versions = _materialize(H.insert_versions(closed, deltas, wh.listing_version,
-                                              starts["listing_version"], rows),
+                                              starts["listing_version"]),
                             "listing_version", out_root, "lazy")
     metrics = wh.dq_daily_metrics
     if out_root:
@@ -147,7 +146,7 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
 
 
 def clean_and_load(wh: Warehouse, raw_feed: DataFrame, load_ts,
-                   policy: CleaningPolicy = DEFAULT_POLICY, out_root: str | None = None) -> LoadResult:
+                   policy: FeedRules = DEFAULT_RULES, out_root: str | None = None) -> LoadResult:
     """Clean a raw feed (one row per advert) and load it.
 
     The cleaning policy keeps every column the loader needs, however sparse."""

@@ -1,8 +1,4 @@
-"""Cleaning policy: which columns play which role.
-
-Roles are chosen by name, prefix or keyword so that the same policy works on
-feeds whose column sets differ; explicit lists override the name rules.
-"""
+"""What is known of each feed column, and what cleaning may do with it."""
 
 from __future__ import annotations
 
@@ -11,76 +7,80 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from listory.schemas import INTEGER_COLUMNS, LOAD_COLUMNS
+from listory.schemas import LOAD_COLUMNS
+
+BUILD_YEAR = "build_year"
 
 
 @dataclass(frozen=True)
-class CleaningPolicy:
-    # Columns strictly above this share of NULLs are dropped.
-    drop_ultra_sparse_threshold: float = 0.95
-    # Identifiers are kept and never imputed.
-    preserve_identifiers: tuple = ("listing_id",)
-    # Columns that are always kept, however sparse.
-    preserve_always: tuple = ("terrace_area", "description_fr")
-    # Namespaced enumerations: only the text after the last dot is kept.
-    enum_columns: tuple = ("transaction_type", "item_type", "item_subtype")
-    # Text standing for a missing enumeration value.
-    enum_null_sentinel: str = "nan"
-    # Flags are recognised by these name prefixes.
-    boolean_prefixes: tuple = ("is_", "has_")
-    # Numeric columns whose name contains one of these must not be negative.
-    non_negative_keywords: tuple = ("price", "area", "count", "room", "floor", "year", "terrace")
-    # Columns dropped by name.
-    drop_by_name: tuple = ()
-    # Text columns never imputed.
-    no_impute_strings: tuple = ("description_fr",)
-    # Business key used to keep the latest change per advert.
-    key: str = "listing_id"
-    # Decimal measures and integer measures.
-    decimal_columns: tuple = ("price", "area", "site_area")
-    integer_columns: tuple = tuple(INTEGER_COLUMNS)
-    # Surface column that may carry a unit (square metres or square feet).
-    area_unit_columns: tuple = ("terrace_area",)
-    # Year columns and their plausible range.
-    year_column: str = "build_year"
-    year_range: tuple = (1800, 2100)
-    # Extra timestamp patterns tried after the ISO ones (e.g. "dd/MM/yyyy").
-    date_formats: tuple = ()
-    # Explicit date columns; None means every column whose name contains "date".
-    date_columns: tuple | None = None
-    # Use exact medians and modes; approximate percentiles are an opt-in for huge columns.
-    exact_statistics: bool = True
-
-    def for_loading(self) -> "CleaningPolicy":
-        """The policy used when the cleaned feed is handed to the loader.
-
-        Dropping sparse columns must not remove a column the loader needs.
-        """
-        keep = tuple(dict.fromkeys(self.preserve_always + tuple(LOAD_COLUMNS)))
-        return replace(self, preserve_always=keep)
-
-    # ---- role resolution against a concrete schema -------------------------------------
-
-    def dates(self, df: DataFrame) -> list[str]:
-        if self.date_columns is not None:
-            return [c for c in self.date_columns if c in df.columns]
-        return [c for c in df.columns if "date" in c.lower()]
-
-    def flags(self, df: DataFrame) -> list[str]:
-        return [c for c in df.columns if c.lower().startswith(self.boolean_prefixes)]
-
-    def enums(self, df: DataFrame) -> list[str]:
-        return [c for c in self.enum_columns if c in df.columns]
-
-    def numeric(self, df: DataFrame) -> list[str]:
-        return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-
-    def non_negative(self, df: DataFrame) -> list[str]:
-        return [c for c in self.numeric(df)
-                if any(k in c.lower() for k in self.non_negative_keywords)]
-
-    def preserved(self) -> set[str]:
-        return set(self.preserve_identifiers) | set(self.preserve_always)
-
-
-DEFAULT_POLICY = CleaningPolicy()
+class ColumnRule:
+    """One column: its kind, plausible values, and whether it may be dropped or filled."""
+
+    kind: str                                  # key, code, date, decimal, integer, area, flag or text
+    span: tuple[int, int | None] | None = None
+    droppable: bool = True                     # when nearly all values are missing
+    fillable: bool = True                      # with the column's median or most frequent value
+
+
+_MEASURE = {"span": (0, None)}
+_COLUMNS = {
+    "listing_id": ColumnRule("key", droppable=False, fillable=False),
+    "transaction_type": ColumnRule("code"),
+    "item_type": ColumnRule("code"),
+    "item_subtype": ColumnRule("code"),
+    "start_date": ColumnRule("date"),
+    "change_date": ColumnRule("date"),
+    "price": ColumnRule("decimal", **_MEASURE),
+    "area": ColumnRule("decimal", **_MEASURE),
+    "site_area": ColumnRule("decimal", **_MEASURE),
+    "terrace_area": ColumnRule("area", droppable=False, **_MEASURE),
+    "floor": ColumnRule("integer", **_MEASURE),
+    "room_count": ColumnRule("integer", **_MEASURE),
+    "balcony_count": ColumnRule("integer", **_MEASURE),
+    "terrace_count": ColumnRule("integer", **_MEASURE),
+    BUILD_YEAR: ColumnRule("integer", span=(1800, 2100)),
+    "has_garden": ColumnRule("flag"),
+    "has_passenger_lift": ColumnRule("flag"),
+    "has_cellar": ColumnRule("flag"),
+    "is_new_construction": ColumnRule("flag"),
+    "is_furnished": ColumnRule("flag"),
+    "city": ColumnRule("text"),
+    "zipcode": ColumnRule("text"),
+    "description_fr": ColumnRule("text", droppable=False, fillable=False),
+}
+
+
+@dataclass(frozen=True)
+class FeedRules:
+    """Rules for all columns; columns of a feed that have none are text."""
+
+    columns: dict[str, ColumnRule] = field(default_factory=lambda: dict(_COLUMNS))
+    most_missing: float = 0.95                 # share of missing values above which a column is dropped
+    missing_code: str = "nan"                  # stands for a missing code, so that it is not filled
+    date_formats: tuple[str, ...] = ()         # tried after the ISO forms, for example "dd/MM/yyyy"
+
+    @property
+    def key(self) -> str:
+        """The column that names an advert."""
+        return next(c for c, rule in self.columns.items() if rule.kind == "key")
+
+    def of_kind(self, df: DataFrame, kind: str) -> list[str]:
+        """Columns of ``df`` of one kind, in its order."""
+        return [c for c in df.columns if c in self.columns and self.columns[c].kind == kind]
+
+    def measures(self, df: DataFrame) -> list[str]:
+        """Parsed columns of ``df`` that must not be negative."""
+        return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)
+                and f.name in self.columns and self.columns[f.name].span]
+
+    def names(self, **wanted: bool) -> set[str]:
+        """Columns whose rule has these values, for example ``names(droppable=False)``."""
+        return {c for c, rule in self.columns.items() if all(getattr(rule, k) == v for k, v in wanted.items())}
+
+    def for_loading(self) -> FeedRules:
+        """The same rules, but no column that the loader reads is dropped."""
+        return replace(self, columns={c: replace(rule, droppable=rule.droppable and c not in LOAD_COLUMNS)
+                                      for c, rule in self.columns.items()})
+
+
+DEFAULT_RULES = FeedRules()

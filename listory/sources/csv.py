@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listory.functions.cleaning_rules import DECIMAL_LITERAL
 from listory.functions.text import null_na_tokens_of
 
 _READ_OPTIONS = {
@@ -50,8 +51,8 @@ def _infer_types(df: DataFrame) -> DataFrame:
     for c in df.columns:
         col = F.col(c)
         checks += [
-            F.bool_and(col.isNull() | col.rlike(r"^[+-]?\d{1,18}$")).alias(f"{c}\u0001long"),
-            F.bool_and(col.isNull() | col.try_cast("double").isNotNull()).alias(f"{c}\u0001double"),
+            F.bool_and(col.isNull() | (col.rlike(r"^[+-]?\d+$") & col.try_cast("long").isNotNull())).alias(f"{c}\u0001long"),
+            F.bool_and(col.isNull() | col.rlike(DECIMAL_LITERAL)).alias(f"{c}\u0001double"),
             F.bool_and(col.isNull() | F.lower(col).isin("true", "false")).alias(f"{c}\u0001bool"),
             F.count(col).alias(f"{c}\u0001n"),
         ]

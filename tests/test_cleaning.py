@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listory.operators import clean as C
 from listory.plans.cleaning import clean_feed
-from listory.policy import DEFAULT_POLICY
+from listory.policy import DEFAULT_RULES
 from listory.sources.warehouse import read_feed
 
 
@@ -103,8 +103,8 @@ def test_table_level_imputation(spark):
         "floor long, city string, has_cellar boolean, area double")
     stats = C.gather_statistics(df)
     out = C.impute_string_mode(C.impute_boolean_mode(C.impute_median(
-        C.impute_integer_median(df, DEFAULT_POLICY, stats), DEFAULT_POLICY, stats),
-        DEFAULT_POLICY, stats), DEFAULT_POLICY, stats).collect()
+        C.impute_integer_median(df, DEFAULT_RULES, stats), DEFAULT_RULES, stats),
+        DEFAULT_RULES, stats), DEFAULT_RULES, stats).collect()
     assert [r.floor for r in out] == [2, 3, 2, 2]          # median 2.5 rounds half to even
     assert [r.city for r in out] == ["b", "a", "a", "c"]    # tie -> smallest
     assert [r.has_cellar for r in out] == [True, False, False, False]  # tie -> false

@@ -23,13 +23,6 @@ def test_distributed_keys_rank_by_natural_key(spark, parts):
     assert [i for _, i in got] == list(range(501, 1501))
 
 
-def test_small_and_distributed_paths_agree(spark):
-    df = spark.createDataFrame([(f"x{i}", i % 3) for i in range(50)], "ext string, g int")
-    a = sorted(map(tuple, K.assign_keys(df, "id", ["ext"], 10, num_partitions=4).collect()))
-    b = sorted(map(tuple, K.assign_keys(df, "id", ["ext"], 10, at_most=50).collect()))
-    assert a == b
-
-
 def test_max_ids_in_one_job(spark):
     a = spark.createDataFrame([(3,), (9,)], "id long")
     b = spark.createDataFrame([], "id long")
@@ -42,6 +35,21 @@ def view_and_frame(spark, odd):
     return view, view.toPandas()
 
 
+@pytest.fixture(scope="module")
+def measures(view_and_frame):
+    """The parsed measures beside their text."""
+    return P.measure_view(view_and_frame[0]).toPandas()
+
+
+def test_reports_describe_the_feed_as_received(spark, odd):
+    feed = read_feed(spark, odd).toPandas()
+    view = P.profile_view(read_feed(spark, odd))
+    tokens = {"", "na", "n/a", "nan", "null", "none"}
+    price = feed["price"].map(lambda v: None if v is None or v.strip().lower() in tokens else v)
+    row = next(r for r in P.profile_schema(view).collect() if r.column == "price")
+    assert (row.nunique_non_null, row.null_count) == (price.nunique(), int(price.isna().sum()))
+
+
 def test_missingness_matches_pandas(view_and_frame):
     view, pdf = view_and_frame
     got = {r.column: r.missing_count for r in P.profile_missingness(view).collect()}
@@ -64,11 +72,12 @@ def test_duplicates_match_pandas(view_and_frame):
     assert rows == int(pdf["listing_id"].duplicated(keep=False).sum())
 
 
-def test_numeric_summary_matches_pandas(view_and_frame):
-    view, pdf = view_and_frame
+def test_numeric_summary_matches_pandas(view_and_frame, measures):
+    view, pdf = view_and_frame[0], measures
     for r in P.profile_numeric(view).collect():
         s = pdf[r.column].astype("float64")
-        assert r.nulls == int(s.isna().sum())
+        assert r.nulls == int(pdf[f"received_{r.column}"].isna().sum())
+        assert r.nulls + r.unreadable == int(s.isna().sum())
         assert r.negatives == int((s < 0).sum())
         if s.notna().any():
             assert r.median == pytest.approx(s.median())
@@ -76,8 +85,8 @@ def test_numeric_summary_matches_pandas(view_and_frame):
             assert r.q3 == pytest.approx(s.quantile(0.75))
 
 
-def test_iqr_outliers_match_pandas(view_and_frame):
-    view, pdf = view_and_frame
+def test_iqr_outliers_match_pandas(view_and_frame, measures):
+    view, pdf = view_and_frame[0], measures
     for r in P.profile_iqr_outliers(view).collect():
         s = pdf[r.column].astype("float64").dropna()
         if s.empty:
@@ -110,7 +119,7 @@ def test_city_zip_cardinality_matches_pandas(view_and_frame):
 
 def test_fractional_counts_ignore_nulls(spark):
     df = spark.createDataFrame([(2.5,), (None,), (3.0,)], "room_count double")
-    assert [r.issue for r in P.rule_fractional_counts(df).collect()] == ["non-integer counts: 1"]
+    assert [r.rule for r in P.rule_fractional_counts(df).collect()] == ["not a whole number"]
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
@@ -136,8 +145,8 @@ def test_search_plan_pushes_filters_and_has_no_python(spark, sf0001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("parts, small_limit", [(1, 0), (4, 0), (9, 0), (4, 10_000)])
-def test_exact_quantiles_match_numpy(spark, parts, small_limit):
+@pytest.mark.parametrize("parts", [1, 4, 9])
+def test_exact_quantiles_match_numpy(spark, parts):
     import numpy as np
     from listory.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(7)
@@ -146,7 +155,7 @@ def test_exact_quantiles_match_numpy(spark, parts, small_limit):
     rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows + [(None, None)], "a double, b double").repartition(parts)
     probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, num_partitions=parts, small_limit=small_limit)
+    got = exact_quantiles(df, ["a", "b"], probs, num_partitions=parts)
     bs = np.array([y for _, y in rows if y is not None])
     assert got["a"] == pytest.approx(list(np.quantile(a, probs)))
     assert got["b"] == pytest.approx(list(np.quantile(bs, probs)))
@@ -156,8 +165,6 @@ def test_exact_quantiles_of_empty_and_single_columns(spark):
     from listory.operators.quantiles import exact_quantiles
     df = spark.createDataFrame([(None, 3.0), (None, None)], "a double, b double")
     assert exact_quantiles(df, ["a", "b"], [0.5, 0.95]) == {"a": [None, None], "b": [3.0, 3.0]}
-    assert exact_quantiles(df, ["a", "b"], [0.5, 0.95], small_limit=0) == \
-        {"a": [None, None], "b": [3.0, 3.0]}
 
 
 def _pandas_top(series, lower=False, limit=10):
@@ -192,35 +199,18 @@ def test_flag_spellings_match_pandas(view_and_frame):
     assert got == want
 
 
-def test_issue_report_matches_pandas(view_and_frame):
-    view, pdf = view_and_frame
-    got = {(r.field, r.issue) for r in P.profile_issue_report(view).collect()}
-    want = set()
-    numeric = [f.name for f in view.schema.fields if f.dataType.simpleString() == "double"]
-    for c in numeric:
-        s = pdf[c].astype("float64")
-        low = c.lower()
-        if any(k in low for k in ("price", "area", "room", "floor", "count", "year")):
-            if (s < 0).sum():
-                want.add((c, f"negative values: {int((s < 0).sum())}"))
-            if any(k in low for k in ("room", "count")):
-                frac = int(((s % 1) != 0)[s.notna()].sum())
-                if frac:
-                    want.add((c, f"non-integer counts: {frac}"))
-            if "year" in low:
-                odd = int(((s < 1800) | (s > 2100)).sum())
-                if odd:
-                    want.add((c, f"suspicious years: {odd}"))
-        if "price" in low:
-            bad = int((s.isna() | (s <= 0)).sum())
-            if bad:
-                want.add((c, f"zero/negative or null values: {bad}"))
-        if "area" in low and (s <= 0).sum():
-            want.add((c, f"non-positive areas: {int((s <= 0).sum())}"))
+def test_issue_report_matches_pandas(view_and_frame, measures):
+    view, pdf = view_and_frame[0], measures
+    got = {tuple(r) for r in P.profile_issue_report(view).collect()}
+    areas, counts = ["area", "site_area", "terrace_area"], ["room_count", "balcony_count", "terrace_count"]
+    want = {(c, "negative", int((pdf[c] < 0).sum())) for c in ["price", "floor", "build_year", *areas, *counts]}
+    want |= {(c, "not a whole number", int((pdf[c].dropna() % 1 != 0).sum())) for c in counts}
+    want |= {(c, "zero or negative", int((pdf[c] <= 0).sum())) for c in areas}
+    want.add(("build_year", "year out of range", int(((pdf.build_year < 1800) | (pdf.build_year > 2100)).sum())))
+    want.add(("price", "missing, zero or negative", int((pdf.received_price.isna() | (pdf.price <= 0)).sum())))
     fanout = int((pdf.groupby("city", dropna=False)["zipcode"].nunique(dropna=True) > 50).sum())
-    if fanout:
-        want.add(("city/zipcode", f"cities with >50 zipcodes: {fanout}"))
-    assert got == want
+    want.add(("city", "more than 50 zip codes", fanout))
+    assert got == {row for row in want if row[2]}
 
 
 def test_dates_report_matches_pandas(view_and_frame):

@@ -140,3 +140,21 @@ def test_missing_value_tokens_by_name_match_the_column_form(spark):
     a = [r[0] for r in df.orderBy("i").select(null_na_tokens(F.col("`odd name`"))).collect()]
     b = [r[0] for r in df.orderBy("i").select(null_na_tokens_of("odd name")).collect()]
     assert a == b
+
+
+def test_times_with_offsets_and_areas_in_feet(spark):
+    import datetime as dt
+    from listory.functions import cleaning_rules as R
+    from pyspark.sql import functions as F
+    row = spark.range(1).select(
+        R.clean_timestamp(F.lit("2026-03-01T10:00:00Z")).alias("utc"), R.clean_timestamp(F.lit("2026-03-01 10:00:00+01:00")).alias("east"),
+        R.clean_area(F.lit("100 ft²")).alias("feet"), R.clean_area(F.lit("1,200 sq.ft")).alias("thousand"),
+        R.clean_area(F.lit("56,5 sqft")).alias("comma")).first()
+    assert (row.utc, row.east) == (dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 1, 9))
+    assert (row.feet, row.thousand, row.comma) == (9.2903, 111.4836, pytest.approx(5.24902, abs=1e-5))
+
+
+def test_staging_keeps_microseconds_and_huge_numbers(spark):
+    from listory.operators.staging import stage_cleaned
+    row = stage_cleaned(spark.sql("select timestamp '2026-03-01 10:00:00.123456' t, 1e30d big, 12.5d price, cast(null as double) none")).first()
+    assert row.t == "2026-03-01 10:00:00.123456" and float(row.big) > 1e28 and float(row.price) == 12.5 and row.none is None
