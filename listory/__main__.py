@@ -3,7 +3,7 @@
     python -m listory JOB ROOT [--show N] [--write PATH] [--master URL]
 
 JOB is any job in :mod:`listory.plans.jobs` (e.g. ``profile_schema``,
-``clean_pipeline``, ``load_pipeline``, ``search_listings``, ``dq_report``);
+``clean_pipeline``, ``load_pipeline``, ``search_adverts``, ``dq_report``);
 ROOT holds the ``listing_feed`` table and the warehouse tables.  The result is
 shown, or written as Parquet to a new folder with ``--write``.
 """

@@ -38,7 +38,7 @@ def resolve_keys(batch: DataFrame, transaction_type: DataFrame, item_type: DataF
             .select(F.col("ext_id").alias("external_listing_id"), *MASTER_ATTRIBUTES))
 
 
-def upsert_listings(listing: DataFrame, resolved: DataFrame, load_ts: Column,
+def upsert_adverts(listing: DataFrame, resolved: DataFrame, load_ts: Column,
                     start: int | None = None) -> DataFrame:
     """Insert new adverts, overwrite the attributes of known ones.
 

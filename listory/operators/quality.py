@@ -11,13 +11,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listory.operators.quantiles import exact_quantiles
-from listory.schemas import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS
+from listory.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TRACKED, UNIQUE_KEYS, WAREHOUSE_SCHEMAS
 
 ZIP5 = r"^[0-9]{5}\z"
 ZIP_COVERAGE_MIN = 0.95
@@ -191,22 +189,22 @@ def quality_report(snapshot: DataFrame, location: DataFrame, zipcode: DataFrame,
 # constraints
 # ---------------------------------------------------------------------------------------
 
+#: Lowest and highest value of a column; None is no limit.
+LIMITS = {"listing": {"build_year": (1800, 2100)},
+          "listing_version": {"floor": (-5, 300)} | dict.fromkeys(
+              [c for c in TRACKED if c != "floor"], (0, None))}
+
+
 def row_rules() -> list[tuple[str, str, Column]]:
     """Row rules of the warehouse: ``(table, constraint name, condition that must hold)``.
 
     NULL passes every rule, as a CHECK constraint does."""
-    return [
-        ("zipcode", "chk_zipcode_code_5digits", F.col("code").rlike(ZIP5)),
-        ("listing", "chk_listing_build_year_range", F.col("build_year").between(1800, 2100)),
-        ("listing_version", "chk_lv_price_nonneg", F.col("price") >= 0),
-        ("listing_version", "chk_lv_area_nonneg", F.col("area") >= 0),
-        ("listing_version", "chk_lv_site_area_nonneg", F.col("site_area") >= 0),
-        ("listing_version", "chk_lv_terrace_area_nonneg", F.col("terrace_area") >= 0),
-        ("listing_version", "chk_lv_floor_range", F.col("floor").between(-5, 300)),
-        ("listing_version", "chk_lv_room_count_nonneg", F.col("room_count") >= 0),
-        ("listing_version", "chk_lv_balcony_count_nonneg", F.col("balcony_count") >= 0),
-        ("listing_version", "chk_lv_terrace_count_nonneg", F.col("terrace_count") >= 0),
-    ]
+    rules = [("zipcode", "code", F.col("code").rlike(ZIP5))]
+    for table, columns in LIMITS.items():
+        for column, (low, high) in columns.items():
+            above = F.col(column) >= low
+            rules.append((table, column, above if high is None else above & (F.col(column) <= high)))
+    return [(table, f"{table}_{column}_check", rule) for table, column, rule in rules]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -260,9 +258,13 @@ def _duplicates(df: DataFrame, cols: list[str], table: str, name: str, kind: str
                           F.lit(kind).alias("kind"), "violations")
 
 
-def key_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary keys unique and present, unique keys unique, required columns present."""
+def key_constraints(tables: dict[str, DataFrame], snapshot: DataFrame | None = None) -> DataFrame:
+    """Primary keys unique and present, unique keys unique, required columns present.
+
+    In the current ``snapshot``, if given, each advert may stand once."""
     parts = []
+    if snapshot is not None:
+        parts.append(_duplicates(snapshot, ["id"], "current_snapshot", "current_snapshot_id_key", "unique", True))
     for table, cols in PRIMARY_KEYS.items():
         parts.append(_duplicates(tables[table], cols, table, f"{table}_pkey", "primary_key", False))
     for table, keys in UNIQUE_KEYS.items():
@@ -300,8 +302,3 @@ def multiple_open_versions(listing_version: DataFrame) -> DataFrame:
     return (listing_version.where(F.col("valid_to").isNull())
             .groupBy("listing_id").agg(F.count(F.lit(1)).alias("open_versions"))
             .where(F.col("open_versions") > 1))
-
-
-def latest_metric_date(dq_daily_metrics: DataFrame) -> dt.date | None:
-    """The most recent recorded day (one scalar)."""
-    return dq_daily_metrics.agg(F.max("metric_date")).collect()[0][0]

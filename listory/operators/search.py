@@ -11,9 +11,11 @@ offset), so no full sort of the matches is materialised.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from listory.schemas import SEARCH_COLUMNS
 
@@ -82,6 +84,15 @@ def search_base(snapshot: DataFrame, transaction_type: DataFrame, item_type: Dat
     return joined.select(*SEARCH_COLUMNS)
 
 
+def _bound(df: DataFrame, column: str, value: float, lower: bool) -> Column:
+    """A bound in the column's own decimal type, rounded inwards, so the filter reaches the Parquet scan."""
+    kind = df.schema[column].dataType
+    if not isinstance(kind, DecimalType) or not abs(value) < 10 ** (kind.precision - kind.scale) - 1:
+        return F.lit(value)
+    step = Decimal(1).scaleb(-kind.scale)
+    return F.lit(Decimal(str(value)).quantize(step, ROUND_CEILING if lower else ROUND_FLOOR)).cast(kind)
+
+
 def apply_ranges(df: DataFrame, q: SearchQuery) -> DataFrame:
     """Inclusive bounds; a NULL value never satisfies a bound (0 is a real bound)."""
     conds = []
@@ -91,8 +102,8 @@ def apply_ranges(df: DataFrame, q: SearchQuery) -> DataFrame:
                               ("build_year_max", "build_year", "le")):
         v = getattr(q, bound)
         if v is not None:
-            c = F.col(column)
-            conds.append(c >= F.lit(v) if op == "ge" else c <= F.lit(v))
+            c, limit = F.col(column), _bound(df, column, v, op == "ge")
+            conds.append(c >= limit if op == "ge" else c <= limit)
     return _where_all(df, conds)
 
 
@@ -162,13 +173,14 @@ def search(base: DataFrame, q: SearchQuery) -> tuple[DataFrame, DataFrame]:
 def search_with_total(base: DataFrame, q: SearchQuery) -> DataFrame:
     """One page of matches, each row carrying the total match count.
 
-    The total is a scalar subquery of the same plan, so page and count run as
-    one query."""
+    A page without matches is one row that holds only the total.  The join
+    has one row on one side and at most a page on the other."""
     page, total = search(base, q)
-    return page.withColumn("total", total.scalar().cast("long"))
+    return (total.join(page, F.lit(True), "left")
+            .select(*page.columns, F.col("total").cast("long").alias("total")).orderBy(*sort_order(q)))
 
 
-def listing_detail(base: DataFrame, listing_description: DataFrame, external_listing_id: str) -> DataFrame:
+def advert_detail(base: DataFrame, listing_description: DataFrame, external_listing_id: str) -> DataFrame:
     """One current advert by external id, with its description (empty if unknown)."""
     one = base.where(F.col("external_listing_id") == F.lit(external_listing_id))
     return (one.join(listing_description.select(F.col("listing_id").alias("id"),
@@ -178,4 +190,4 @@ def listing_detail(base: DataFrame, listing_description: DataFrame, external_lis
 
 __all__ = ["SearchQuery", "search_base", "apply_ranges", "apply_flags", "apply_categories",
            "apply_filters", "sorted_results", "page_of", "total_count", "search", "search_with_total",
-           "listing_detail"]
+           "advert_detail"]

@@ -1,4 +1,4 @@
-"""Views over the warehouse: the current snapshot, listings with their type,
+"""Views over the warehouse: the current snapshot, adverts with their type,
 load diagnostics and cascading deletes."""
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def current_snapshot(listing: DataFrame, listing_version: DataFrame,
             .select(*SNAPSHOT_COLUMNS))
 
 
-def listing_with_type(listing: DataFrame, item_subtype: DataFrame) -> DataFrame:
+def advert_with_type(listing: DataFrame, item_subtype: DataFrame) -> DataFrame:
     """Master rows plus the ``item_type_id`` of their subtype."""
     return listing.join(item_subtype.select("item_subtype_id", "item_type_id"),
                         "item_subtype_id").select(*listing.columns, "item_type_id")
@@ -85,8 +85,8 @@ def load_diagnostics(staged_rows: DataFrame, batch: DataFrame, incoming: DataFra
 def write_current_snapshot(snapshot: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Materialise the snapshot for searches.
 
-    Rows are range-clustered by location and sorted by price inside each file,
-    so Parquet row-group statistics skip most of the data for the usual
+    Rows are range-clustered by location and price (a busy location takes
+    several files) and sorted by both, so Parquet row-group statistics skip most of the data for the usual
     location and price filters."""
-    (snapshot.repartitionByRange("location_id").sortWithinPartitions("location_id", "price")
+    (snapshot.repartitionByRange("location_id", "price").sortWithinPartitions("location_id", "price")
      .write.mode(mode).parquet(path))

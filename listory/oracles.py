@@ -16,8 +16,8 @@ STATEMENTS: dict[str, str] = {
     "schema_contract": "sources/loader_columns.sql",
     "type_text_keys": "functions/loaded_text_keys.sql",
     "profile_city_zip_cardinality": "operators/zipcodes_per_city.sql",
-    "current_snapshot": "operators/current_listings.sql",
-    "listing_with_type": "operators/listings_with_type.sql",
+    "current_snapshot": "operators/current_adverts.sql",
+    "advert_with_type": "operators/adverts_with_type.sql",
     "cascade_delete": "operators/withdrawn_cascade.sql",
     "search_base": "operators/search_all.sql",
     "search_ranges": "operators/search_price_area_year.sql",
@@ -25,8 +25,8 @@ STATEMENTS: dict[str, str] = {
     "search_categories": "operators/search_houses_for_sale.sql",
     "search_total": "operators/search_example_total.sql",
     "search_page": "operators/search_cheapest_page3.sql",
-    "search_listings": "operators/search_example_page.sql",
-    "listing_detail": "operators/listing_by_external_id.sql",
+    "search_adverts": "operators/search_example_page.sql",
+    "advert_detail": "operators/advert_by_external_id.sql",
     "dq_daily_metrics": "operators/daily_metrics.sql",
     "dq_metrics_upsert": "operators/metrics_with_latest_day.sql",
     "dq_not_empty": "operators/check_snapshot_not_empty.sql",

@@ -19,7 +19,7 @@ from listory.functions import loading_rules as L
 from listory.operators import clean as C
 from listory.operators import dimensions as D
 from listory.operators import history as H
-from listory.operators import listings as M
+from listory.operators import adverts as M
 from listory.operators import profile as P
 from listory.operators import quality as Q
 from listory.operators import search as S
@@ -32,7 +32,7 @@ from listory.schemas import LOAD_COLUMNS, TRACKED_TYPES
 from listory.session import apply_session_conf, checkpoint_dir, scratch_path
 from listory.sources import csv as CSV
 from listory.sources.contract import apply_contract
-from listory.sources.warehouse import read_feed, read_warehouse, write_warehouse
+from listory.sources.warehouse import read_feed, read_warehouse, stored_snapshot, write_warehouse
 
 # When the simulated load runs (rows without change or start date take effect then).
 LOAD_TS = "2026-04-01 00:00:00"
@@ -77,8 +77,11 @@ def _snapshot(wh) -> DataFrame:
     return W.current_snapshot(wh.listing, wh.listing_version, wh.item_subtype)
 
 
-def _base(wh) -> DataFrame:
-    return S.search_base(_snapshot(wh), wh.transaction_type, wh.item_type, wh.item_subtype,
+def _base(spark: SparkSession, root: str) -> DataFrame:
+    """What searches read: the stored snapshot, or a fresh one where no load has stored it."""
+    wh = _wh(spark, root)
+    snapshot = stored_snapshot(spark, root)
+    return S.search_base(_snapshot(wh) if snapshot is None else snapshot, wh.transaction_type, wh.item_type, wh.item_subtype,
                          wh.location, wh.city, wh.zipcode)
 
 
@@ -109,7 +112,7 @@ def _resolved(spark: SparkSession, root: str):
 
 def _master(spark: SparkSession, root: str):
     wh, batch, rows, resolved = _resolved(spark, root)
-    listing = M.upsert_listings(wh.listing, resolved, F.lit(LOAD_TS).cast("timestamp"))
+    listing = M.upsert_adverts(wh.listing, resolved, F.lit(LOAD_TS).cast("timestamp"))
     return wh, batch, listing.checkpoint(eager=True)
 
 
@@ -455,11 +458,11 @@ def surrogate_keys(spark, root):
             .select("id", "external_listing_id", "created_at"))
 
 
-def listing_resolve_keys(spark, root):
+def advert_resolve_keys(spark, root):
     return _resolved(spark, root)[3]
 
 
-def listing_upsert(spark, root):
+def advert_upsert(spark, root):
     return _master(spark, root)[2]
 
 
@@ -496,9 +499,9 @@ def current_snapshot(spark, root):
     return _snapshot(_wh(spark, root))
 
 
-def listing_with_type(spark, root):
+def advert_with_type(spark, root):
     wh = _wh(spark, root)
-    return W.listing_with_type(wh.listing, wh.item_subtype)
+    return W.advert_with_type(wh.listing, wh.item_subtype)
 
 
 def load_diagnostics(spark, root):
@@ -544,52 +547,52 @@ def cascade_delete(spark, root):
 
 
 def search_base(spark, root):
-    return _base(_wh(spark, root))
+    return _base(spark, root)
 
 
 def search_ranges(spark, root):
     """Price 200,000-500,000, area at least 50, built 1950 or later."""
     q = S.SearchQuery(min_price=200000, max_price=500000, min_area=50, build_year_min=1950)
-    return S.apply_ranges(_base(_wh(spark, root)), q.validate())
+    return S.apply_ranges(_base(spark, root), q.validate())
 
 
 def search_flags(spark, root):
     """With a lift, not furnished."""
     q = S.SearchQuery(has_passenger_lift=True, is_furnished=False)
-    return S.apply_flags(_base(_wh(spark, root)), q.validate())
+    return S.apply_flags(_base(spark, root), q.validate())
 
 
 def search_categories(spark, root):
     """Houses for sale (an empty city means no city filter)."""
     q = S.SearchQuery(transaction_type="SELL", item_type="HOUSE", city="")
-    return S.apply_categories(_base(_wh(spark, root)), q.validate())
+    return S.apply_categories(_base(spark, root), q.validate())
 
 
 def search_sorted(spark, root):
     """All current adverts, largest area first (unknown areas first)."""
-    return S.sorted_results(_base(_wh(spark, root)),
+    return S.sorted_results(_base(spark, root),
                             S.SearchQuery(sort_by="area", sort_dir="desc"))
 
 
 def search_page(spark, root):
     """Third page of 25, cheapest first."""
     q = S.SearchQuery(page=3, page_size=25, sort_by="price", sort_dir="asc").validate()
-    return S.page_of(_base(_wh(spark, root)), q)
+    return S.page_of(_base(spark, root), q)
 
 
 def search_total(spark, root):
     """Number of adverts matching the example request."""
-    return S.total_count(S.apply_filters(_base(_wh(spark, root)), EXAMPLE_SEARCH))
+    return S.total_count(S.apply_filters(_base(spark, root), EXAMPLE_SEARCH))
 
 
-def listing_detail(spark, root):
+def advert_detail(spark, root):
     wh = _wh(spark, root)
-    return S.listing_detail(_base(wh), wh.listing_description, DETAIL_ID)
+    return S.advert_detail(_base(spark, root), wh.listing_description, DETAIL_ID)
 
 
-def search_listings(spark, root):
+def search_adverts(spark, root):
     """The example request: one page of rows, each carrying the total match count."""
-    return S.search_with_total(_base(_wh(spark, root)), EXAMPLE_SEARCH)
+    return S.search_with_total(_base(spark, root), EXAMPLE_SEARCH)
 
 
 # ---------------------------------------------------------------------------------------
@@ -644,7 +647,8 @@ def dq_check_constraints(spark, root):
 
 
 def dq_key_constraints(spark, root):
-    return Q.key_constraints(_wh(spark, root).tables())
+    wh = _wh(spark, root)
+    return Q.key_constraints(wh.tables(), _snapshot(wh))
 
 
 def dq_foreign_keys(spark, root):

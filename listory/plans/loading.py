@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from listory.operators import dimensions as D
 from listory.operators import history as H
 from listory.operators.keys import max_ids
-from listory.operators import listings as M
+from listory.operators import adverts as M
 from listory.operators import snapshot as S
 from listory.operators.staging import stage_cleaned, type_batch, validate_batch
 from listory.plans.cleaning import clean_feed
 from listory.policy import DEFAULT_RULES, FeedRules
 from listory.session import checkpoint_dir
-from listory.sources.warehouse import Warehouse, table_path, write_table
+from listory.sources.warehouse import SNAPSHOT_TABLE, Warehouse, stored_snapshot, table_path, write_table
 
 
 @dataclass
@@ -114,7 +114,7 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
     location = _materialize(D.upsert_locations(wh.location, city, zipcode, codes, starts["location"]), "location", out_root, "cache")
 
     resolved = M.resolve_keys(batch, tx, kind, subtype, city, zipcode, location)
-    listing = _materialize(M.upsert_listings(wh.listing, resolved, ts, starts["listing"]),
+    listing = _materialize(M.upsert_adverts(wh.listing, resolved, ts, starts["listing"]),
                            "listing", out_root)
     descriptions = _materialize(
         M.upsert_descriptions(wh.listing_description, listing, M.longest_descriptions(batch)),
@@ -132,6 +132,9 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
         metrics = _materialize(metrics, "dq_daily_metrics", out_root)
 
     snapshot = S.current_snapshot(listing, versions, subtype)
+    if out_root:
+        S.write_current_snapshot(snapshot, table_path(out_root, SNAPSHOT_TABLE))
+        snapshot = stored_snapshot(staged.sparkSession, out_root)
     new_wh = Warehouse(transaction_type=tx, item_type=kind, item_subtype=subtype, city=city,
                        zipcode=zipcode, location=location, listing=listing,
                        listing_version=versions, listing_description=descriptions,

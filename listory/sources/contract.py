@@ -28,13 +28,6 @@ def header_map(columns: list[str], required: list[str] = LOAD_COLUMNS) -> dict[s
     return {name: lowered[name] for name in required}
 
 
-def require_columns(df: DataFrame, required: list[str]) -> None:
-    """Exact-name check used by the cleaning steps."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise SchemaContractError(f"missing required columns: {missing}")
-
-
 def apply_contract(df: DataFrame, required: list[str] = LOAD_COLUMNS) -> DataFrame:
     """Project the input onto the canonical names, in canonical order."""
     mapping = header_map(df.columns, required)

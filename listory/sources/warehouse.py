@@ -8,14 +8,15 @@ the all-or-nothing effect of a database transaction on plain files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from listory.schemas import FEED_COLUMNS, WAREHOUSE_SCHEMAS
 
 FEED_TABLE = "listing_feed"
+SNAPSHOT_TABLE = "current_snapshot"
 
 # The landing table: every feed column is text, as received.
 _LANDING_SCHEMAS = {
@@ -147,6 +148,16 @@ def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists") -> No
         write_table(df, root, name, mode)
 
 
+def stored_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current snapshot that a load stored under ``root``; None where there is none."""
+    try:
+        return spark.read.parquet(table_path(root, SNAPSHOT_TABLE))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Scan the raw change feed (all text) from the Parquet landing table."""
     return read_table(spark, root, FEED_TABLE)

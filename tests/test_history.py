@@ -234,3 +234,16 @@ def test_written_history_keeps_open_versions_together(spark, sf0001, tmp_path):
         assert opened == sorted(opened, reverse=True)
     back = spark.read.parquet(f"{root}/listing_version.parquet")
     assert back.count() == lv.count()
+
+
+def test_searches_read_the_stored_snapshot(spark, sf0001, tmp_path):
+    from listory.plans import jobs
+    from listory.plans.loading import clean_and_load
+    from listory.sources.warehouse import read_feed, read_warehouse
+    root = str(tmp_path / "wh")
+    loaded = clean_and_load(read_warehouse(spark, sf0001), read_feed(spark, sf0001), LOAD_TS, out_root=root)
+    stored = jobs.search_base(spark, root)
+    assert "current_snapshot.parquet" in "".join(stored.inputFiles())
+    assert "listing_version.parquet" not in "".join(stored.inputFiles())
+    fresh = jobs.current_snapshot(spark, root)
+    assert fresh.exceptAll(loaded.snapshot).isEmpty() and loaded.snapshot.exceptAll(fresh).isEmpty()

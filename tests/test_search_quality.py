@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from listory.operators import quality as Q
 from listory.operators import search as S
 from listory.schemas import SEARCH_COLUMNS, WAREHOUSE_SCHEMAS
+from listory.sources.warehouse import read_warehouse
 
 
 def _base(spark, rows):
@@ -167,9 +168,9 @@ def test_constraint_violations(spark):
          (2, 9, datetime(2026, 1, 2), None, Decimal(5), None, None, -5, None, None, None, None, None)],
         WAREHOUSE_SCHEMAS["listing_version"])
     checks = {(r.table_name, r.constraint_name): r.violations for r in Q.check_constraints(t).collect()}
-    assert checks[("zipcode", "chk_zipcode_code_5digits")] == 1
-    assert checks[("listing_version", "chk_lv_price_nonneg")] == 1
-    assert checks[("listing_version", "chk_lv_floor_range")] == 1
+    assert checks[("zipcode", "zipcode_code_check")] == 1
+    assert checks[("listing_version", "listing_version_price_check")] == 1
+    assert checks[("listing_version", "listing_version_floor_check")] == 1
     keys = {r.constraint_name: r.violations for r in Q.key_constraints(t).collect()}
     assert keys["zipcode_pkey"] == 1 and keys["zipcode_code_key"] == 0
     fks = {(r.child_table, r.child_column): r.orphans for r in Q.foreign_keys(t).collect()}
@@ -184,3 +185,26 @@ def test_offending_rows_list_each_broken_row_once(spark):
             (3, 9, datetime(2026, 1, 3), None, None, None, None, None, -1, None, None, None, None)]
     lv = spark.createDataFrame(rows, WAREHOUSE_SCHEMAS["listing_version"])
     assert sorted(r.listing_version_id for r in Q.offending_rows(lv, "listing_version").collect()) == [1, 3]
+
+
+def test_page_past_the_end_still_tells_the_total(spark):
+    base = _base(spark, [("a", "50", "1", "X", None), ("b", "60", "2", "X", None)])
+    rows = S.search_with_total(base, S.SearchQuery(page=9)).collect()
+    assert [(r.id, r.total) for r in rows] == [(None, 2)]
+
+
+def test_fractional_bounds_reach_the_scan(spark, tmp_path):
+    path = str(tmp_path / "adverts")
+    spark.sql("select cast(id as decimal(12,2)) as price from range(10)").write.parquet(path)
+    found = S.apply_ranges(spark.read.parquet(path), S.SearchQuery(min_price=2.001, max_price=5.999))
+    assert sorted(int(r.price) for r in found.collect()) == [3, 4, 5]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(price,2.01)" in plan and "LessThanOrEqual(price,5.99)" in plan
+    assert S.apply_ranges(spark.read.parquet(path), S.SearchQuery(max_price=1e30)).count() == 10
+
+
+def test_adverts_stand_once_in_the_snapshot(spark, sf0001):
+    tables = read_warehouse(spark, sf0001).tables()
+    snapshot = spark.createDataFrame([(1,), (1,), (2,)], "id long")
+    found = {r.constraint_name: r.violations for r in Q.key_constraints(tables, snapshot).collect()}
+    assert found["current_snapshot_id_key"] == 1

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from listory.operators.snapshot import cascade_delete, listing_with_type
+from listory.operators.snapshot import cascade_delete, advert_with_type
 from listory.schemas import LOAD_COLUMNS, WAREHOUSE_SCHEMAS
 from listory.sources.contract import SchemaContractError, apply_contract, header_map
 
@@ -54,5 +54,5 @@ def test_cascade_delete_removes_children_and_keeps_orphans(spark):
 
 def test_listing_with_type(spark):
     listing, _, _, subtype = _tables(spark)
-    got = {r.id: r.item_type_id for r in listing_with_type(listing, subtype).collect()}
+    got = {r.id: r.item_type_id for r in advert_with_type(listing, subtype).collect()}
     assert got == {1: 5, 2: 6, 3: 5}
