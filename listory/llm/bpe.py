@@ -125,10 +125,14 @@ class Vocabulary:
         if new := set(chain.from_iterable(split)).difference(self.known):
             self.learn(new)
 
-    def count(self, pieces: list[str]) -> list[int]:
-        """Number of tokens of each pre-token."""
-        self.look_up([pieces])
-        return [len(self.known[p]) for p in pieces]
+    def count(self, pieces: list[str]) -> np.ndarray:
+        """Number of tokens of each pre-token; quicker if they were looked up before."""
+        sizes = lambda: np.fromiter(map(len, map(self.known.__getitem__, pieces)), np.int64, len(pieces))
+        try:
+            return sizes()
+        except KeyError:
+            self.look_up([pieces])
+            return sizes()
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Token ids of each text; null is empty."""

@@ -31,9 +31,15 @@ class CountTree:
         self.width = 1 << max(0, len(leaves) - 1).bit_length()
         self.sums = np.zeros((2 * self.width, 2), np.int64)
         self.sums[self.width:self.width + len(leaves)] = leaves
-        for i in range(self.width - 1, 0, -1):
-            self.sums[i] = self.sums[2 * i] + self.sums[2 * i + 1]
         self.n = len(leaves)
+        level = self.width
+        while level > 1:
+            level //= 2
+            self._add_up(level, 2 * level - 1)
+
+    def _add_up(self, low: int, high: int) -> None:
+        """Set nodes low..high of one level to the sums of their children."""
+        self.sums[low:high + 1] = self.sums[2 * low:2 * high + 2:2] + self.sums[2 * low + 1:2 * high + 2:2]
 
     def leaf_at(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, and its first character."""
@@ -54,15 +60,16 @@ class CountTree:
         low, high = self.width + first, self.width + last
         while low > 1:
             low, high = low // 2, high // 2
-            for node in range(low, high + 1):
-                self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
+            self._add_up(low, high)
         return self
 
 
 def _leaves(pieces: list[str], vocabulary: Vocabulary) -> np.ndarray:
-    tokens = vocabulary.count(pieces)
-    sizes = np.array([[len(p), n] for p, n in zip(pieces, tokens, strict=True)], np.int64).reshape(-1, 2)
-    return np.add.reduceat(sizes, np.arange(0, len(sizes), LEAF)) if len(sizes) else np.zeros((1, 2), np.int64)
+    if not pieces:
+        return np.zeros((1, 2), np.int64)
+    starts = np.arange(0, len(pieces), LEAF)
+    chars = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    return np.stack([np.add.reduceat(chars, starts), np.add.reduceat(vocabulary.count(pieces), starts)], axis=1)
 
 
 def count_text(text: str, vocabulary: Vocabulary) -> CountTree:
@@ -108,9 +115,11 @@ def count_tokens_through_edits(docs: DataFrame, vocabulary, id_col: str = "doc_i
         words = vocabulary.value
         for batch in slices(batches, "text"):
             out = []
-            for text, edits in zip(batch.column("text").to_pylist(), batch.column("edits").to_pylist(), strict=True):
-                text = text or ""
-                tree = count_text(text, words)
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            split = [words.split.findall(text) for text in texts]
+            words.look_up(split)
+            for text, pieces, edits in zip(texts, split, batch.column("edits").to_pylist(), strict=True):
+                tree = CountTree(_leaves(pieces, words))
                 before, encoded = int(tree.sums[1, 1]), 0
                 for edit in edits or []:
                     if edit is not None:
