@@ -8,7 +8,6 @@ the all-or-nothing effect of a database transaction on plain files.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,12 +149,10 @@ def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists") -> No
 
 def stored_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The current snapshot that a load stored under ``root``; None where there is none."""
-    try:
-        return spark.read.parquet(table_path(root, SNAPSHOT_TABLE))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    path = table_path(root, SNAPSHOT_TABLE)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stored = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.parquet(path) if stored else None
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
