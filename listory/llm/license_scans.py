@@ -9,33 +9,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Spellings that licence texts use interchangeably, and the one kept.
+#: Parts of words that licence texts spell in two ways, and the way kept; inflected forms share them.
 SAME_SPELLING = {
-    "licence": "license",
-    "sub license": "sublicense",
+    "licenc": "licens",
+    "sub licens": "sublicens",
     "non commercial": "noncommercial",
-    "isation": "ization",
-    "ise ": "ize ",
+    "practis": "practic",
     "favour": "favor",
     "honour": "honor",
+    "labour": "labor",
+    "behaviour": "behavior",
+    "endeavour": "endeavor",
     "acknowledgement": "acknowledgment",
     "judgement": "judgment",
-    "fulfilment": "fulfillment",
+    "fulfill": "fulfil",
+    "willful": "wilful",
+    "cancell": "cancel",
+    "labell": "label",
+    "modell": "model",
+    "signall": "signal",
+    "catalogued": "cataloged",
+    "cataloguing": "cataloging",
+    "catalogue": "catalog",
+    "analogue": "analog",
+    "programme": "program",
+    "artefact": "artifact",
+    "centred": "centered",
+    "centre": "center",
+    "offence": "offense",
+    "defence": "defense",
     "copyright owner": "copyright holder",
     "per cent": "percent",
     "whilst": "while",
     "https ": "http ",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$"
+#: The s of -ise and -yse in all forms: authorised, organisations, analysing.
+S_FOR_Z = r"(?<=[iy])s(?=ation|(?:e[drs]?|ers|ing|able) )"
+#: Words behind "copyright" where a line of the terms happens to start with it.
+_TERMS = (r"notices?|holders?|owners?|ownership|licen[cs]\w*|statements?|laws?|lines?|disclaimers?|permissions?|interests?|treat(?:y|ies)|"
+          r"doctrines?|rights?|protection|infringements?|claims?|and|or|of|on|in|to|for|if|is|are|as|also|under|with|resulting|"
+          r"the (?:software|library|program|work)")
+_START, _REST = r"(?m)^[^\p{L}\p{N}\n]*", r"[^\n]{0,300}$"
+#: Whole lines that name who holds the copyright, with a year, a place to fill in, or neither.
+#: A longer line holds terms too and stays.
+NOTICE_LINE = (_START + r"(?:(?:©|copyright\b(?![^\p{L}\p{N}\n<\[{]*(?:$|(?:" + _TERMS + r")\b)))" + _REST
+               + r"|\(c\)(?=[^\n]*(?:\d{4}|[<\[{]|copyright))" + _REST + r"|all rights reserved[^\p{L}\p{N}\n]*$)")
+#: A line "(c) name", which only counts before any "(b)": behind that it is an item of a list.
+MARKED_LINE = _START + r"\(c\)" + _REST
 
 
 def canonical_text(text: Column) -> Column:
     """Lower-case words in common spelling, joined by single spaces, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    plain = F.regexp_replace(F.lower(text), NOTICE_LINE, " ")
+    head = F.substring_index(plain, "(b)", 1)
+    rest = F.substring(plain, F.length(head) + 1, F.length(plain))
+    plain = F.when(F.contains(head, F.lit("(c)")), F.concat(F.regexp_replace(head, MARKED_LINE, " "), rest)).otherwise(plain)
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, kept in SAME_SPELLING.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(kept))
-    return F.trim(F.replace(plain, F.lit("  "), F.lit(" ")))
+    return F.trim(F.replace(F.regexp_replace(plain, S_FOR_Z, "z"), F.lit("  "), F.lit(" ")))
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -25,6 +25,21 @@ def test_licences_match_in_other_spelling(spark, table):
     assert {r.doc_id: r.license for r in scan_licenses(table(texts), known).collect()} == {0: "L", 1: None, 2: None, 3: None, 4: None}
 
 
+def test_licences_match_under_any_notice(spark, table):
+    """The licence and its holders are made up for the test."""
+    terms = ("Persons {0} by the\ncopyright holders may use it; the {1} notice\n(a) stays, (b) is kept whole,\n"
+             "(c) names all {2}.\nCopyright notices count as {3}.")
+    template = terms.format("authorized", "license", "organizations", "fulfillment")
+    known = [("T", f"Copyright (c) <year> <copyright holders>\n\n{template}")]
+    dated = terms.format("authorised", "licence", "organisations", "fulfilment")
+    notices = ["Copyright (c) 2019-2021 Jo Doe. All rights reserved.", "Copyright Jo Doe", "(C) Jo Doe", "# \u00a9 The Doe Group\nAll rights reserved.",
+               "Copyright [yyyy] [name of copyright owner]", "(c) 2020 Jo Doe", ""]
+    texts = [f"{notice}\n{dated}" for notice in notices]
+    other = [dated.replace("names all", "names no"), dated.replace("Copyright notices count as fulfilment.", "")]
+    got = {r.doc_id: r.license for r in scan_licenses(table(texts + other), spark.createDataFrame(known, "license string, text string")).collect()}
+    assert [got[i] for i in range(len(texts + other))] == ["T"] * len(texts) + [None, None]
+
+
 def test_neighbours_reach_their_recall(spark):
     vectors = np.random.default_rng(2).normal(size=(1500, 16)).astype("float32")
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, None), (2020, [0.0] * 16), (2040, [float("nan")] * 16)]
