@@ -35,8 +35,15 @@ def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
-    found = predict_languages(_keyed(docs), train_on_sample(docs), id_col="row")
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    Where no document names its language there is nothing to learn from, and
+    the letters alone decide.
+    """
+    network = train_on_sample(docs.filter(F.col("lang") != UNKNOWN))
+    if not network.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(_keyed(docs), network, id_col="row")
     rejected = found.filter(F.col("lang_pred") == UNKNOWN).select("row").distinct()
     return _keyed(docs).join(rejected, "row", "left_anti").select(docs.columns)
 
