@@ -155,22 +155,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, parts:
     ``sample_rows`` rows, chosen by a hash of the id, and visits enough
     partitions for ``recall`` on them.  Returns ``query_id, rank, id, score``,
     ties to the smaller id.  Rows with a null id, and vectors that are null,
-    zero, hold null or non-finite components or have another length than the
-    shortest-id row's, take no part.  Of rows that repeat an id the smallest
-    vector counts.  Other columns are ignored.
+    zero, hold null or non-finite components or have another length than most,
+    take no part.  Of the other rows that repeat an id the smallest vector
+    counts.  Other columns are ignored.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
     vector = F.col("vector")
     usable = (F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0))
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-                           F.coalesce(is_query, F.lit(False)).alias("asks"))
-            .filter(F.col("id").isNotNull() & usable).groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
-    length = rows.agg(F.min(F.struct("id", F.size("vector").alias("n")))).first()[0]
+                           F.coalesce(is_query, F.lit(False)).alias("asks")).filter(F.col("id").isNotNull() & usable))
+    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     empty = spark.createDataFrame([], "query_id long, rank int, id long, score double")
     if length is None:
         return empty
-    rows = rows.filter(F.size("vector") == length.n)
+    rows = (rows.filter(F.size("vector") == length.n).groupBy("id")
+            .agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
     sample = np.array([r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()])
     if len(sample) < 2:
         return empty

@@ -49,3 +49,10 @@ def test_neighbours_reach_their_recall(spark):
     best = {(q, int(i)) for q in range(0, 1500, 20) for i in np.argsort(-exact[q])[:20]}
     assert len(got) == len(best) and len(best & {(r.query_id, r.id) for r in got}) >= 0.9 * len(best)
     assert all(abs(r.score - exact[r.query_id, r.id]) < 1e-9 for r in got)
+
+
+def test_vectors_of_another_length_do_not_displace_the_others(spark):
+    vectors = np.random.default_rng(4).normal(size=(60, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(-1, [1.0, 2.0]), (7, [-9.0])]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 10, k=3).collect()
+    assert {r.query_id for r in got} == set(range(10)) and len(got) == 30
