@@ -56,3 +56,13 @@ def test_vectors_of_another_length_do_not_displace_the_others(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(-1, [1.0, 2.0]), (7, [-9.0])]
     got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 10, k=3).collect()
     assert {r.query_id for r in got} == set(range(10)) and len(got) == 30
+
+
+def test_recall_holds_beyond_the_sample(spark):
+    vectors = np.random.default_rng(2).normal(size=(6000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, sample_rows=600).collect()
+    exact = vectors[::20] @ vectors.T
+    exact[np.arange(300), np.arange(300) * 20] = -np.inf
+    best = {(q * 20, int(i)) for q, scores in enumerate(exact) for i in np.argsort(-scores)[:20]}
+    assert len(best & {(r.query_id, r.id) for r in got}) >= 0.9 * len(best)
