@@ -159,7 +159,7 @@ def report_sink(spark: SparkSession, root: str) -> DataFrame:
         "listing_id_duplicates": P.profile_duplicate_rows(view),
     }
     paths = CSV.write_reports(reports, scratch_path(spark, "reports"),
-                              row_level={"date_order_violations", "listing_id_duplicates"})
+                              row_level={"date_order_violations", "listing_id_duplicates", "city_zip_cardinality"})
     parts = [CSV.scan_csv_text(spark, path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("report"), "rows") for name, path in paths.items()]
     out = parts[0]

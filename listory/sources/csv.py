@@ -104,8 +104,8 @@ def write_reports(reports: dict[str, DataFrame], root: str, row_level: set | fro
     """Write each report under its own name below ``root``; returns name -> path.
 
     Summary reports are small and written as one file each; reports named in
-    ``row_level`` list feed rows and grow with the feed, so they are written
-    by all tasks in parallel."""
+    ``row_level`` grow with the feed, so they are written by all tasks in
+    parallel."""
     paths = {}
     for name, df in reports.items():
         path = f"{root.rstrip('/')}/{name}"

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from listory.operators.snapshot import cascade_delete, advert_with_type
+from listory.plans import jobs
 from listory.schemas import LOAD_COLUMNS, WAREHOUSE_SCHEMAS
 from listory.sources.contract import SchemaContractError, apply_contract, header_map
 
@@ -56,3 +57,16 @@ def test_listing_with_type(spark):
     listing, _, _, subtype = _tables(spark)
     got = {r.id: r.item_type_id for r in advert_with_type(listing, subtype).collect()}
     assert got == {1: 5, 2: 6, 3: 5}
+
+
+def test_reports_that_grow_with_the_feed_are_written_by_all_tasks(spark, sf0001, monkeypatch):
+    write, by_one_task = jobs.CSV.write_csv, {}
+
+    def watched(df, path, single_file=False, mode="errorifexists"):
+        by_one_task[path.rsplit("/", 1)[1]] = single_file
+        write(df, path, single_file, mode)
+
+    monkeypatch.setattr(jobs.CSV, "write_csv", watched)
+    rows = {r.report: r.rows for r in jobs.report_sink(spark, sf0001).collect()}
+    assert rows["city_zip_cardinality"] == jobs.profile_city_zip_cardinality(spark, sf0001).count()
+    assert {name for name, one in by_one_task.items() if not one} == {"date_order_violations", "listing_id_duplicates", "city_zip_cardinality"}
