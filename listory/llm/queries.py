@@ -12,6 +12,7 @@ from listory.llm.exact_dedup import exact_duplicates
 from listory.llm.language_id import predict_languages, train_on_sample
 from listory.llm.mixing import mix_sources
 from listory.llm.near_dedup import near_duplicate_classes
+from listory.llm.ngram_join import linked_classes
 from listory.llm.substring_dedup import remove_repeated_passages
 from listory.llm.vector_search import nearest_neighbours
 
@@ -77,3 +78,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     network = train_on_sample(docs.filter(~held_out))
     return predict_languages(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Component of every document under links between texts that share 80% of their five-word shingles."""
+    return linked_classes(_table(spark, root, "documents"))

@@ -1,8 +1,8 @@
 """Words of whole texts as numpy arrays, read straight from Arrow buffers.
 
-A word is a run of bytes other than space and ``\\x09``-``\\x0D``.  Hashes are
-64-bit polynomials over randomised bytes (or word hashes), so the hash of any
-run of words comes from two prefix sums.
+A word is a run of bytes other than space and ``\\x09``-``\\x0D``, or other than
+a given set of separators.  Hashes are 64-bit polynomials over randomised bytes
+(or word hashes), so the hash of any run of words comes from two prefix sums.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BYTE_BASE)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: ASCII letters and digits, and all bytes of other characters, make terms.
+NOT_IN_TERMS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+_LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
 
 
 def _powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,11 +98,13 @@ def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each row's offsets into them."""
+def words(texts: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each row's offsets into them; ``lower`` ignores the case of A-Z."""
     data, offsets = _flat(texts)
+    if lower:
+        data = _LOWER[data]
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:-1])
+    np.logical_not(separators[data], out=inside[:-1])
     before = np.roll(inside, 1)
     before[offsets] = False
     starts = np.flatnonzero(inside & ~before)
