@@ -3,7 +3,7 @@
 A text is the set of its five-word shingles.  Two texts link when their sets
 overlap in 80% of the union.  The join is exact:
 
-* Equal sets are one node from the start.
+* Equal sets are one from the start.
 * Of any two similar sets, each shares some of its first elements with the
   other, in whatever order all sets are sorted.  Texts whose first elements
   recur too rarely are dropped before anything else is known of them.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from listory.llm.prefix_tree import similar_sets
 from listory.llm.skew import join_spread
 from listory.llm.words import mix, runs, slices, words
-from listory.session import checkpoint_dir
+from listory.session import checkpoint_dir, free_shuffles
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Of two similar texts with n shingles, one in so many must recur among the first ones of both.
@@ -73,7 +73,7 @@ def _begin(length: int, percent: int):
             size = np.diff(offsets)
             first = np.minimum(size, size - (size * percent + 99) // 100 + 1 + size // RECUR)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row_key"), pa.array(_names(found, offsets), pa.binary()),
-                                              pa.array(size), _lists(found, offsets, first)], ["id", "row_key", "node", "size", "first"])
+                                              pa.array(size), _lists(found, offsets, first)], ["id", "row_key", "name", "size", "first"])
     return begin
 
 
@@ -82,7 +82,7 @@ def _whole(length: int):
         for batch in slices(batches, "text"):
             found, offsets = shingle_sets(batch.column("text"), length)
             yield pa.RecordBatch.from_arrays([pa.array(_names(found, offsets), pa.binary()), pa.array(np.diff(offsets)),
-                                              _lists(found, offsets, np.diff(offsets))], ["node", "size", "elements"])
+                                              _lists(found, offsets, np.diff(offsets))], ["name", "size", "elements"])
     return whole
 
 
@@ -92,25 +92,26 @@ def _needed(size: Column, percent: int) -> Column:
 
 
 def _candidates(texts: DataFrame, percent: int) -> DataFrame:
-    """Nodes whose first elements recur often enough for a similar set to exist."""
-    first = texts.select(F.xxhash64("node").alias("key"), F.explode("first").alias("element"))
-    often = first.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1").select("element")
-    recurring = join_spread(first, often, "element").groupBy("key").agg(F.count("*").alias("recur"))
+    """Texts whose first elements recur often enough for a similar set to exist."""
+    first = texts.select(F.xxhash64("name").alias("key"), F.explode("first").alias("element"))
+    often = first.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1")
+    recurring = join_spread(first, often, "element", rows="n").groupBy("key").agg(F.count("*").alias("recur"))
     least = 1 + F.floor(_needed(F.col("size"), percent) / RECUR)
-    return (texts.select(F.xxhash64("node").alias("key"), "row_key", "size").join(recurring, "key")
+    return (texts.select(F.xxhash64("name").alias("key"), "row_key", "size").join(recurring, "key")
             .filter(F.col("recur") >= least).select("row_key").distinct())
 
 
-def _by_rarity(sets: DataFrame) -> DataFrame:
+def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
     """Leave out elements that only one set has, and sort the others by the number of their sets.
 
-    The order is part of the element: the count's number of bits, then the hash.
+    The order is part of the element: the count's number of bits, then the
+    hash.  Sets that share too little with all others go.
     """
     told = sets.select("node", F.explode("elements").alias("element"))
     held = (told.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1")
-            .select("element", (F.shiftleft(F.length(F.bin("n")).cast("long"), 56) + F.shiftrightunsigned("element", 8)).alias("ranked")))
-    ordered = join_spread(told, held, "element").groupBy("node").agg(F.sort_array(F.collect_set("ranked")).alias("elements"))
-    return ordered.join(sets.select("node", "size"), "node")
+            .select("element", "n", (F.shiftleft(F.length(F.bin("n")).cast("long"), 56) + F.shiftrightunsigned("element", 8)).alias("ranked")))
+    ordered = join_spread(told, held, "element", rows="n").groupBy("node").agg(F.sort_array(F.collect_set("ranked")).alias("elements"))
+    return ordered.join(sets.select("node", "size"), "node").filter(F.size("elements") >= _needed(F.col("size"), percent))
 
 
 def linked_classes(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -129,24 +130,28 @@ def linked_classes(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    begun = rows.mapInArrow(_begin(length, percent), f"id {id_type}, row_key long, node binary, size long, first array<long>").checkpoint()
-    texts = begun.filter("size > 0").groupBy("node").agg(
+    begun = rows.mapInArrow(_begin(length, percent), f"id {id_type}, row_key long, name binary, size long, first array<long>").checkpoint()
+    texts = begun.filter("size > 0").groupBy("name").agg(
         F.min("row_key").alias("row_key"), F.first("size").alias("size"), F.first("first").alias("first"))
     wanted = _candidates(texts, percent).checkpoint()
-    sets = (rows.select("row_key", "text").join(wanted, "row_key", "left_semi").select("text")
-            .mapInArrow(_whole(length), "node binary, size long, elements array<long>").dropDuplicates(["node"]).checkpoint())
-    sets = _by_rarity(sets).checkpoint()
+    free_shuffles(docs.sparkSession)
+    whole = (rows.select("row_key", "text").join(wanted, "row_key", "left_semi").select("text")
+             .mapInArrow(_whole(length), "name binary, size long, elements array<long>").dropDuplicates(["name"])
+             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    sets = _by_rarity(whole, percent).checkpoint()
+    free_shuffles(docs.sparkSession)
 
     # elements that only one set has come first of all and count as the first elements, too
     first = F.col("size") - _needed(F.col("size"), percent) + 1 - (F.col("size") - F.size("elements"))
-    heads = (sets.filter(first > 0).select("node", F.explode(F.slice("elements", F.lit(1), first.cast("int"))).alias("element")))
-    leaders = heads.groupBy("element").agg(F.min("node").alias("group"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    groups = join_spread(heads, leaders, "element").select("group", "node").distinct().checkpoint()
-    found = similar_sets(sets, groups, percent)
-
-    classed = join_spread(begun.select("id", "size", "node"), found, "node", "left").select(
-        "id", "size", F.coalesce("component", "node").alias("class")).checkpoint()
-    smallest = classed.groupBy("class").agg(F.min("id").alias("smallest"))
-    return join_spread(classed, smallest, "class", "left").select(
+    heads = sets.select("node", F.explode(F.slice("elements", F.lit(1), first.cast("int"))).alias("element"))
+    leaders = heads.groupBy("element").agg(F.min("node").alias("group"), F.count("*").alias("n")).filter("n > 1")
+    groups = join_spread(heads, leaders, "element", rows="n").select("group", "node").distinct().checkpoint()
+    names = whole.select("node", "name")
+    found = join_spread(similar_sets(sets, groups, percent).join(names, "node"), names.toDF("component", "class"), "component")
+
+    classed = join_spread(begun.select("id", "size", "name"), found.select("name", "class"), "name", "left").select(
+        "id", "size", F.coalesce("class", "name").alias("class")).checkpoint()
+    smallest = classed.groupBy("class").agg(F.min("id").alias("smallest"), F.count("*").alias("n"))
+    return join_spread(classed, smallest, "class", "left", rows="n").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("smallest")).alias("component_id"))

@@ -25,8 +25,6 @@ from listory.session import checkpoint_dir
 #: Elements that one tile holds, unless a single set has more.
 TILE = 400_000
 
-_LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
-
 
 class PrefixTree:
     """Tree over ascending integer sequences, with runs of single children merged into one node.
@@ -122,26 +120,26 @@ def _join(percent: int, everyone: bool):
                 links += [(i, j) for j in found[one_each].tolist()]
                 label[np.isin(label, classes)] = label[i]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        nodes = tile.column("node").combine_chunks().take(pa.array(tree.order))
-        return pa.Table.from_arrays([nodes.take(pa.array(a)), nodes.take(pa.array(b))], schema=_LINKS)
+        nodes = tile.column("node").to_numpy()[tree.order]
+        return pa.table({"a": nodes[a], "b": nodes[b]})
     return join
 
 
 def similar_sets(sets: DataFrame, groups: DataFrame, percent: int = 80, tile: int = TILE) -> DataFrame:
     """Connect sets of one group whose overlap is at least ``percent`` of their union.
 
-    ``sets`` has ``node`` (binary, unique), ``elements`` (ascending longs, no
+    ``sets`` has ``node`` (long, unique), ``elements`` (ascending longs, no
     repeats) and ``size``, which also counts elements that no other set has and
-    that may be left out.  ``groups`` has distinct pairs of ``group`` (binary)
+    that may be left out.  ``groups`` has distinct pairs of ``group`` (long)
     and ``node``; a set may be in several groups.  Returns the connected
     classes as ``node, component`` for each set that is linked with another.
     """
     spark = sets.sparkSession
     checkpoint_dir(spark)
     members = groups.join(sets.select("node", (F.size("elements") + 1).cast("long").alias("weight")), "node")
-    totals = members.groupBy("group").agg(F.sum("weight").alias("total"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = join_spread(members, totals, "group").select(
-        F.xxhash64("group").alias("group"), "node", "weight", "total", F.ceil(F.col("total") / tile).alias("blocks")).checkpoint()
+    totals = members.groupBy("group").agg(F.sum("weight").alias("total"), F.count("*").alias("n")).filter("n > 1")
+    members = join_spread(members, totals, "group", rows="n").select(
+        "group", "node", "weight", "total", F.ceil(F.col("total") / tile).alias("blocks")).checkpoint()
     small = members.agg(F.sum(F.when(F.col("blocks") == 1, F.col("weight")))).first()[0] or 0
     tiles = -(-small // tile) or 1
 
@@ -151,7 +149,7 @@ def similar_sets(sets: DataFrame, groups: DataFrame, percent: int = 80, tile: in
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     dealt = members.select("group", "node", F.lit(True).alias("asks"), "blocks", F.explode(
         F.when(draw < tile // 2, every("blocks")).otherwise(F.array(block))).alias("block"))
-    place = F.when(F.col("blocks") == 1, F.pmod("group", F.lit(tiles))).otherwise(F.xxhash64("group", "block"))
+    place = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(tiles))).otherwise(F.xxhash64("group", "block"))
     links = _linked(dealt.withColumn("tile", place), sets, percent, True)
     large = members.filter("blocks > 1")
     found = components(links)
@@ -176,4 +174,4 @@ def _linked(dealt: DataFrame, sets: DataFrame, percent: int, everyone: bool) ->
     """Join the sets of each tile; ``everyone`` if all of its sets ask."""
     return (dealt.select("tile", "group", "node", "asks").join(sets, "node")
             .select("tile", "group", "node", "asks", F.col("size").cast("long").alias("size"), "elements")
-            .groupBy("tile").applyInArrow(_join(percent, everyone), "a binary, b binary").checkpoint())
+            .groupBy("tile").applyInArrow(_join(percent, everyone), "a long, b long").checkpoint())

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 HOT_KEYS = 1000
 
 
-def join_spread(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_spread(left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows: str | None = None) -> DataFrame:
     """Join on ``key``, unique in ``right``, without sending a hot key's rows to one task.
 
-    Keys that hold at least one in ``HOT_KEYS`` rows of ``left`` are at most
-    ``HOT_KEYS``.  Their rows of ``right`` are broadcast; all others are
-    shuffled.  ``how`` is ``inner`` or ``left``.  ``left`` is read twice.
+    Keys that hold at least one in ``HOT_KEYS`` rows are at most ``HOT_KEYS``.
+    Their rows of ``left`` are dealt over as many tasks as their share asks
+    for, and their rows of ``right`` are copied there.  ``rows`` names a
+    column of ``right`` with the number of ``left`` rows of each key, which is
+    then dropped; without it they are counted.  ``how`` is ``inner`` or ``left``.
     """
-    counts = left.groupBy(key).agg(F.count("*").alias("rows_of_key"))
-    total = left.agg((F.count("*") / HOT_KEYS).alias("rows_of_hot_key"))
-    hot = (counts.join(F.broadcast(total), F.col("rows_of_key") >= F.greatest("rows_of_hot_key", F.lit(2))).select(key)
-           .orderBy(key).limit(HOT_KEYS))
-    there = right.join(F.broadcast(hot), key)
-    marked = left.join(F.broadcast(hot.withColumn("is_hot_key", F.lit(True))), key, "left")
-    warm = marked.filter("is_hot_key").drop("is_hot_key").join(F.broadcast(there), key, how)
-    cold = marked.filter("is_hot_key is null").drop("is_hot_key").join(right, key, how)
-    return warm.unionByName(cold)
+    held = (right.select(key, F.col(rows).alias("held")) if rows else left.groupBy(key).agg(F.count("*").alias("held")))
+    total = held.agg((F.sum("held") / HOT_KEYS).alias("share"))
+    hot = (held.filter("held > 1").join(F.broadcast(total), F.col("held") >= F.col("share"))
+           .select(key, F.ceil(F.col("held") / F.col("share")).alias("parts")))
+    left = (left.join(F.broadcast(hot), key, "left")
+            .withColumn("part", F.coalesce(F.pmod(F.xxhash64(*left.columns), F.col("parts")), F.lit(0).cast("long"))).drop("parts"))
+    right = (right.join(F.broadcast(hot), key, "left")
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts"))
+    return left.join(right.drop(rows) if rows else right, [key, "part"], how).drop("part")

@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,8 +66,8 @@ def test_groups_larger_than_a_tile(spark, tile):
         base = set(sets[rng.integers(len(sets))])
         base ^= set(rng.choice(60, 3).tolist())
         sets.append(base)
-    rows = [(i.to_bytes(2, "big"), sorted(s), len(s)) for i, s in enumerate(sets)]
-    table = spark.createDataFrame(rows, "node binary, elements array<long>, size int")
-    found = similar_sets(table, table.select(F.lit(b"all").alias("group"), "node"), tile=tile)
-    got = {int.from_bytes(r.node, "big"): int.from_bytes(r.component, "big") for r in found.collect()}
+    rows = [(i, sorted(s), len(s)) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, elements array<long>, size int")
+    found = similar_sets(table, table.select(F.lit(1).cast("long").alias("group"), "node"), tile=tile)
+    got = {r.node: r.component for r in found.collect()}
     assert [got.get(i, i) for i in range(len(sets))] == brute_force(sets)
