@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from listory.llm import bpe
 from listory.llm.exact_dedup import exact_duplicates
 from listory.llm.language_id import predict_languages, train_on_sample
+from listory.llm.lexical_search import rank_documents
 from listory.llm.mixing import mix_sources
 from listory.llm.near_dedup import near_duplicate_classes
 from listory.llm.ngram_join import linked_classes
 from listory.llm.substring_dedup import remove_repeated_passages
+from listory.llm.token_alignment import align_tokenizers, share_tokenizers
 from listory.llm.vector_search import nearest_neighbours
 
 
@@ -83,3 +85,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Component of every document under links between texts that share 80% of their five-word shingles."""
     return linked_classes(_table(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 best documents for each benchmark item."""
+    return rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model cut each document, and how their tokens correspond."""
+    return align_tokenizers(_table(spark, root, "documents"), share_tokenizers(spark))
