@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listory.llm.prefix_tree import similar_sets
-from listory.llm.skew import join_spread
+from listory.llm.skew import broadcast_if_small, join_spread
 from listory.llm.words import mix, runs, slices, words
 from listory.session import checkpoint_dir, free_shuffles
 
@@ -94,7 +94,7 @@ def _needed(size: Column, percent: int) -> Column:
 def _candidates(texts: DataFrame, percent: int) -> DataFrame:
     """Texts whose first elements recur often enough for a similar set to exist."""
     first = texts.select(F.xxhash64("name").alias("key"), F.explode("first").alias("element"))
-    often = first.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1")
+    often = first.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
     recurring = join_spread(first, often, "element", rows="n").groupBy("key").agg(F.count("*").alias("recur"))
     least = 1 + F.floor(_needed(F.col("size"), percent) / RECUR)
     return (texts.select(F.xxhash64("name").alias("key"), "row_key", "size").join(recurring, "key")
@@ -109,7 +109,7 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
     """
     told = sets.select("node", F.explode("elements").alias("element"))
     held = (told.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1")
-            .select("element", "n", (F.shiftleft(F.length(F.bin("n")).cast("long"), 56) + F.shiftrightunsigned("element", 8)).alias("ranked")))
+            .select("element", "n", (F.shiftleft(F.length(F.bin("n")).cast("long"), 56) + F.shiftrightunsigned("element", 8)).alias("ranked")).checkpoint())
     ordered = join_spread(told, held, "element", rows="n").groupBy("node").agg(F.sort_array(F.collect_set("ranked")).alias("elements"))
     return ordered.join(sets.select("node", "size"), "node").filter(F.size("elements") >= _needed(F.col("size"), percent))
 
@@ -135,7 +135,7 @@ def linked_classes(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
         F.min("row_key").alias("row_key"), F.first("size").alias("size"), F.first("first").alias("first"))
     wanted = _candidates(texts, percent).checkpoint()
     free_shuffles(docs.sparkSession)
-    whole = (rows.select("row_key", "text").join(wanted, "row_key", "left_semi").select("text")
+    whole = (rows.select("row_key", "text").join(broadcast_if_small(wanted), "row_key", "left_semi").select("text")
              .mapInArrow(_whole(length), "name binary, size long, elements array<long>").dropDuplicates(["name"])
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     sets = _by_rarity(whole, percent).checkpoint()

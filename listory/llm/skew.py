@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 #: A key is hot from this share of all rows on, so at most as many keys are.
 HOT_KEYS = 1000
+#: Rows of one or two numbers that every executor can hold.
+SMALL = 1_000_000
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark a narrow, materialised table for broadcast if it has at most ``SMALL`` rows."""
+    return F.broadcast(keys) if keys.limit(SMALL + 1).count() <= SMALL else keys
 
 
 def join_spread(left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows: str | None = None) -> DataFrame:
