@@ -12,6 +12,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -82,13 +83,17 @@ class Vocabulary:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.packed = {token: pack("<i", rank) for token, rank in self.ranks.items()}
         self.whole = list(self.ranks)
         self.hash = PerfectHash(self.whole)
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
-        """Merge neighbours, lowest rank first and leftmost among equals, until no pair is a token."""
+    def merge(self, word: bytes) -> bytes:
+        """Merge neighbours, lowest rank first and leftmost among equals, until no pair is a token.
+
+        Returns the ids as 32-bit integers.
+        """
         ranks, end = self.ranks, len(word)
         following = list(range(1, end + 1))
         previous = list(range(-1, end))
@@ -106,9 +111,9 @@ class Vocabulary:
                 heapq.heappush(heap, (rank, i, following[stop]))
         out, i = [], 0
         while i < end:
-            out.append(ranks[word[i:following[i]]])
+            out.append(self.packed[word[i:following[i]]])
             i = following[i]
-        return tuple(out)
+        return b"".join(out)
 
     def learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pre-tokens."""
@@ -116,7 +121,7 @@ class Vocabulary:
         keys = [p.encode() for p in pieces]
         for piece, key, at in zip(pieces, keys, self.hash.candidates(keys).tolist(), strict=True):
             whole = self.whole[at]
-            self.known[piece] = (self.ranks[whole],) if whole == key else self.merge(key)
+            self.known[piece] = self.packed[whole] if whole == key else self.merge(key)
 
     def look_up(self, split: list[list[str]]) -> None:
         """Make the ids of all these pre-tokens known."""
@@ -127,18 +132,22 @@ class Vocabulary:
 
     def count(self, pieces: list[str]) -> np.ndarray:
         """Number of tokens of each pre-token; quicker if they were looked up before."""
-        sizes = lambda: np.fromiter(map(len, map(self.known.__getitem__, pieces)), np.int64, len(pieces))
+        sizes = lambda: np.fromiter(map(len, map(self.known.__getitem__, pieces)), np.int64, len(pieces)) // 4
         try:
             return sizes()
         except KeyError:
             self.look_up([pieces])
             return sizes()
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Token ids of each text; null is empty."""
+    def encode_packed(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text as 32-bit integers; null is empty."""
         split = [self.split.findall(t) if t else [] for t in texts]
         self.look_up(split)
-        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """Token ids of each text; null is empty."""
+        return [np.frombuffer(ids, "<i4").tolist() for ids in self.encode_packed(texts)]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -158,9 +167,9 @@ def encode_texts(docs: DataFrame, vocabulary, id_col: str = "doc_id", text_col:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            ids = vocabulary.value.encode(batch.column("text").to_pylist())
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+            ids = vocabulary.value.encode_packed(batch.column("text").to_pylist())
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            flat = np.frombuffer(b"".join(ids), "<i4")
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
                                              ["id", "token_ids"])
 
@@ -177,7 +186,9 @@ def decode_tokens(encoded: DataFrame, vocabulary, id_col: str = "doc_id") -> Dat
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                out = [vocabulary.value.decode(ids or []) for ids in part.column("token_ids").to_pylist()]
+                lists = part.column("token_ids")
+                ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+                out = [vocabulary.value.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], ["id", "token_ids", "decoded"])
 
     rows = encoded.select(F.col(id_col).alias("id"), "token_ids")
