@@ -5,35 +5,29 @@ processes over the weight axis, one for every dyadic weight interval that its
 multiplicity reaches; points above the multiplicity are thinned out.  The
 first point to hit each signature register wins, so two registers agree with a
 probability equal to the weighted Jaccard similarity (BagMinHash).  Registers
-are banded into buckets, candidates are verified on their whole multisets, and
-verified links are joined into classes.
+are banded into buckets, and the overlap of whole multisets is verified inside
+them.
 
-Buckets are never expanded into all pairs.  Every member is compared with the
-bucket's leader, its most central text.  Members that miss the leader's class
-can still be linked with one another or with the leader's followers.  Two such
-texts need to agree in a few percent of their shingles when those foreign to
-the leader come first (a prefix filter), and only pairs that do are verified.
+Buckets are never expanded into all pairs of rows.  Each is named after its
+first text, so that the many buckets of a crowd become few groups, and a prefix
+tree over a group's multisets finds the links that connect its classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listory.llm.components import components
+from listory.llm.prefix_tree import similar_sets
+from listory.llm.skew import broadcast_if_small, join_spread
 from listory.llm.words import mix, runs, slices, words
 from listory.session import checkpoint_dir, free_shuffles
 
 BANDS, ROWS = 24, 4
-#: What is known of a text's overlap with its leader.
-WORDS = 4
-OVERLAP = ("size", "leader_size", "shared", *(f"{name}{k}" for name in ("added", "lost") for k in range(WORDS)))
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,78 +111,35 @@ def _sign(shingle: int):
             ends = np.append(0, np.cumsum(filled * BANDS))
             buckets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bucket[filled].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("row_key"), batch.column("node"), pa.array(size), buckets],
-                ["id", "row_key", "node", "size", "buckets"])
+                [batch.column("id"), batch.column("row_key"), batch.column("name"), pa.array(size), buckets],
+                ["id", "row_key", "name", "size", "buckets"])
     return sign
 
 
-def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle multisets as sets: the second occurrence of a shingle is another element than the first."""
-    found, row = _shingles(texts, shingle)
-    order = np.lexsort((found, row))
-    found, row = found[order], row[order]
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-    place = np.arange(len(found))
-    occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
-    return mix(found + occurrence.astype(np.uint64) * _GOLDEN), row
-
-
-def _bits(name: str, found: np.ndarray, row: np.ndarray, n_rows: int) -> dict[str, np.ndarray]:
-    """Each row's elements as bits of a few 64-bit words."""
-    out = np.zeros((WORDS, n_rows), np.uint64)
-    np.bitwise_or.at(out, ((found >> np.uint64(6)) % np.uint64(WORDS), row), np.uint64(1) << (found & np.uint64(63)))
-    return {f"{name}{k}": word for k, word in enumerate(out.view(np.int64))}
-
-
-def compare(left: pa.Array, right: pa.Array, shingle: int) -> dict[str, np.ndarray]:
-    """Overlap of the shingle multisets of two text columns, row by row.
-
-    ``found`` and ``row`` are the left texts' elements, those that the right
-    text lacks first; ``added0`` ... and ``lost0`` ... are bit words of the elements that
-    only the left or only the right text has.
-    """
-    (a, row_a), (b, row_b) = _elements(left, shingle), _elements(right, shingle)
-    found, row = np.append(a, b), np.append(row_a, row_b)
-    order = np.lexsort((found, row))
-    found, row, in_left = found[order], row[order], order < len(a)
-    both = np.zeros(len(found) + 1, bool)
-    both[1:-1] = (found[1:] == found[:-1]) & (row[1:] == row[:-1])
-    n = len(left)
-    shared = np.bincount(row[both[:-1]], minlength=n)
-    both = both[:-1] | both[1:]
-    added, lost = ~both & in_left, ~both & ~in_left
-    out = {"size": np.bincount(row_a, minlength=n), "leader_size": np.bincount(row_b, minlength=n), "shared": shared,
-           **_bits("added", found[added], row[added], n), **_bits("lost", found[lost], row[lost], n)}
-    found, row, both = found[in_left], row[in_left], both[in_left]
-    order = np.lexsort((found, both, row))
-    return out | {"found": found[order], "row": row[order]}
-
-
-def _verify(shingle: int, threshold: float):
-    """Compare text pairs; texts in a crowd also tell the elements that could link them with others of it."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a", "text_b"):
-            seen = compare(batch.column("text_a"), batch.column("text_b"), shingle)
-            size, row = seen["size"], seen["row"]
-            union = size + seen["leader_size"] - seen["shared"]
-            telling = np.where(batch.column("crowd").to_numpy() > 1, size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, 0)
-            place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
-            told = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(telling)), pa.int32()),
-                                            pa.array(seen["found"][place < telling[row]].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("row_a"), batch.column("b"),
-                                              pa.array(seen["shared"] >= threshold * union), *(pa.array(seen[k]) for k in OVERLAP), told],
-                                             ["a", "row_a", "b", "linked", *OVERLAP, "elements"])
-    return verify
+def _multisets(shingle: int):
+    def multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shingle multisets as sets: the second occurrence of a shingle is another element than the first."""
+        for batch in slices(batches, "text"):
+            found, row = _shingles(batch.column("text"), shingle)
+            order = np.lexsort((found, row))
+            found, row = found[order], row[order]
+            new = np.append(True, (found[1:] != found[:-1]) | (row[1:] != row[:-1]))[:len(found)]
+            place = np.arange(len(found))
+            elements = mix(found + (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64) * _GOLDEN).view(np.int64)
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(elements[np.lexsort((elements, row))]))],
+                ["node", "size", "elements"])
+    return multisets
 
 
-def near_duplicate_classes(docs: DataFrame, shingle: int = 5, threshold: float = 0.8,
+def near_duplicate_classes(docs: DataFrame, shingle: int = 5, percent: int = 80,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give each row the class of texts it is linked with by near-duplicate pairs.
 
     Two texts are linked when the multisets of their ``shingle``-word shingles
-    have a Jaccard similarity of at least ``threshold``; classes are the
-    connected components.  Returns one row per row of ``docs``: the id and
+    overlap in at least ``percent`` of their union; classes are the connected
+    components.  Returns one row per row of ``docs``: the id and
     ``class_id``, the smallest id in the class.  A text of fewer words is one
     shingle; texts that are null or have no word are alone in their class (rows
     with equal such texts and ids share it).  Equal texts are always together.
@@ -196,75 +147,24 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, threshold: float =
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
-                       F.xxhash64(F.col(text_col)).alias("node"), F.col(text_col).alias("text"))
+                       F.unhex(F.md5(text_col)).alias("name"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    signed = rows.mapInArrow(_sign(shingle), f"id {id_type}, row_key long, node long, size long, buckets array<long>").checkpoint()
-    texts = signed.filter("size > 0").groupBy("node").agg(
-        F.min("row_key").alias("row_key"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
-    members = texts.select("node", "row_key", F.explode("buckets").alias("bucket"))
-    counts = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = members.join(counts, "bucket").checkpoint()
-    free_shuffles(docs.sparkSession)
-    members = members.join(members.groupBy("node").agg(F.sum("n").alias("company")), "node")
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "row_key")).alias("leader"))
-    pairs = (members.join(leaders, "bucket").filter(F.col("node") != F.col("leader.node"))
-             .select(F.col("node").alias("a"), F.col("row_key").alias("row_a"),
-                     F.col("leader.node").alias("b"), F.col("leader.row_key").alias("row_b")).distinct())
-    pairs = pairs.join(pairs.groupBy("b").agg(F.count("*").alias("crowd")), "b").checkpoint()
-    compared = _compared(pairs, rows, shingle, threshold)
+    signed = rows.mapInArrow(_sign(shingle), f"id {id_type}, row_key long, name binary, size long, buckets array<long>").checkpoint()
+    texts = (signed.filter("size > 0").groupBy("name").agg(F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"))
+             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    members = texts.select("node", F.explode("buckets").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("n")).filter("n > 1").checkpoint()
+    groups = join_spread(members, leaders, "bucket", rows="n").select("group", "node").distinct().checkpoint()
+    wanted = texts.join(groups.select("node").distinct(), "node", "left_semi").select("node", "name", "row_key").checkpoint()
     free_shuffles(docs.sparkSession)
-    found = components(compared.filter("linked"))
-
-    rest = _unled_pairs(compared, found, threshold).checkpoint()
-    if not rest.isEmpty():
-        more = _compared(rest, rows, shingle, threshold).filter("linked").select("a", "b")
-        found = components(found.toDF("a", "b").union(more))
 
+    sets = (rows.select("row_key", "name", "text").join(broadcast_if_small(wanted), ["row_key", "name"])
+            .dropDuplicates(["node"]).mapInArrow(_multisets(shingle), "node long, size long, elements array<long>").checkpoint())
+    names = wanted.select("node", "name")
+    found = join_spread(similar_sets(sets, groups, percent).join(names, "node"), names.toDF("component", "class"), "component")
     free_shuffles(docs.sparkSession)
-    alone = F.when(F.col("size") == 0, F.col("row_key")).otherwise(F.col("node"))
-    classed = (signed.join(found, "node", "left")
-               .select("id", F.coalesce("component", alone).alias("class")))
-    names = classed.groupBy("class").agg(F.min("id").alias("class_id"))
-    return classed.join(names, "class").select(F.col("id").alias(id_col), "class_id")
-
-
-def _compared(pairs: DataFrame, rows: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Compare the whole texts of each pair."""
-    wanted = pairs.select(F.explode(F.array("row_a", "row_b")).alias("row_key")).distinct()
-    texts = rows.select("row_key", "text").join(wanted, "row_key")
-    return (pairs.join(texts.toDF("row_a", "text_a"), "row_a").join(texts.toDF("row_b", "text_b"), "row_b")
-            .select("a", "row_a", "b", "crowd", "text_a", "text_b")
-            .mapInArrow(_verify(shingle, threshold), f"a long, row_a long, b long, linked boolean, {' long, '.join(OVERLAP)} long, elements array<long>")
-            .checkpoint())
-
-
-def _unled_pairs(compared: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of one leader's crowd that are in different classes and may still be similar enough.
-
-    Texts of x and y elements are only similar enough if they share
-    ``t / (1 + t) * (x + y)`` of them.  In any common order of elements they
-    then share one among the first ``x - that + 1`` and ``y - that + 1``.  What
-    they can share at most also follows from their overlaps with the leader and
-    from the bit words of what they added to it and lost of it.
-    """
-    crowd = compared.filter(F.size("elements") > 0)
-    for node, name in (("a", "class_a"), ("b", "class_b")):
-        crowd = crowd.join(found.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left")
-    crowd = crowd.select("b", F.col("a").alias("node"), F.col("row_a").alias("row_key"), *OVERLAP, F.coalesce("class_a", "a").alias("class"),
-                         F.coalesce("class_b", "b").alias("led"), "elements")
-    told = crowd.select("*", F.posexplode("elements").alias("place", "element")).drop("elements")
-    x, y = told.filter("class <> led").alias("x"), told.alias("y")
-
-    def common(bits: str, count: str) -> F.Column:
-        """At most so many elements are in both sets: common bits, and elements that share their bit with another."""
-        total = lambda terms: reduce(add, terms)
-        hidden = [F.expr(f"{t}.{count.format(t)}") - total(F.bit_count(f"{t}.{bits}{k}") for k in range(WORDS)) for t in "xy"]
-        return total(F.bit_count(F.col(f"x.{bits}{k}").bitwiseAND(F.col(f"y.{bits}{k}"))) for k in range(WORDS)) + F.least(*hidden)
-
-    needed = F.ceil((F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-9)
-    return (x.join(y, ["b", "element"])
-            .filter("x.class <> y.class and (y.class = y.led or x.node < y.node)")
-            .filter(F.expr("x.shared + y.shared - x.leader_size") + common("added", "size - {}.shared") + common("lost", "leader_size - {}.shared") >= needed)
-            .filter((F.col("x.place") <= F.col("x.size") - needed) & (F.col("y.place") <= F.col("y.size") - needed))
-            .select(F.col("x.node").alias("a"), F.col("x.row_key").alias("row_a"), F.col("y.node").alias("b"),
-                    F.col("y.row_key").alias("row_b"), F.lit(0).cast("long").alias("crowd")).distinct())
+    alone = F.when(F.col("size") == 0, F.unhex(F.hex("row_key"))).otherwise(F.col("name"))
+    classed = (join_spread(signed.select("id", "row_key", "size", "name"), found.select("name", "class"), "name", "left")
+               .select("id", F.coalesce("class", alone).alias("class")).checkpoint())
+    smallest = classed.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("n"))
+    return join_spread(classed, smallest, "class", rows="n").select(F.col("id").alias(id_col), "class_id")
