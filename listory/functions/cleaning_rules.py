@@ -22,14 +22,11 @@ SQFT_MARKERS = r"sqft|sq\.ft|ft2|ft\^2|ft²"
 # Unit tokens removed before a surface is read as a number.
 AREA_UNIT_TOKENS = r"sq\.?ft|ft\^?2|ft²|m²|m2"
 
-# ISO timestamp patterns always accepted by the date rule.
+# ISO timestamp patterns always accepted by the date rule: seconds, their fraction
+# and an offset (+02:00, +0230, +02 or Z) may be missing.
 ISO_TIMESTAMP_FORMATS = [
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "yyyy-MM-dd HH:mm",
-    "yyyy-MM-dd'T'HH:mm",
+    "yyyy-MM-dd HH:mm[:ss[.SSSSSS]][XXX][X]",
+    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]][XXX][X]",
     "yyyy-MM-dd",
 ]
 

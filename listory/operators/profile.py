@@ -22,6 +22,7 @@ from listory.functions import cleaning_rules as R
 from listory.functions.text import strip_all_ws
 from listory.operators.clean import clean_column_names, null_missing_tokens
 from listory.operators.quantiles import exact_quantiles
+from listory.operators.types import value_types
 from listory.policy import DEFAULT_RULES, FeedRules
 
 PREVIEW_ROWS = 25
@@ -120,6 +121,7 @@ def _column_names(columns: list[str]) -> Column:
 def profile_schema(view: DataFrame) -> DataFrame:
     """Per column: type, distinct non-NULL values, NULLs and NULL % (2 places).
 
+    The type is the narrowest one that all values fit, see ``value_types``.
     Most-missing first; ties keep column order."""
     cols = view.columns
     counts = value_counts(view, cols, _digest)
@@ -127,8 +129,8 @@ def profile_schema(view: DataFrame) -> DataFrame:
         F.count("value").alias("nunique_non_null"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.sum("n").alias("rows"))
-    types = F.element_at(F.array(*[F.lit(view.schema[c].dataType.simpleString()) for c in cols]),
-                         F.col("pos") + 1)
+    found = value_types(view)
+    types = F.element_at(F.array(*[F.lit(found[c]) for c in cols]), F.col("pos") + 1)
     return (per_col.select(
         F.col("pos"), _column_names(cols).alias("column"), types.alias("dtype"),
         F.col("nunique_non_null").cast("long").alias("nunique_non_null"),
@@ -203,8 +205,10 @@ def _trimmed_text(c: Column) -> Column:
 
 def profile_categoricals(view: DataFrame, max_distinct: int = CATEGORICAL_MAX_DISTINCT) -> DataFrame:
     """Text columns with at most ``max_distinct`` distinct values: their 10 most frequent
-    trimmed values (NULL shown as ``nan``); fewest-distinct columns first."""
-    strings = _strings(view)
+    trimmed values (NULL shown as ``nan``); fewest-distinct columns first.
+
+    Columns that hold only numbers, or only true and false, are no text columns."""
+    strings = [c for c, kind in value_types(view).items() if kind == "string"]
     distinct = (value_counts(view, strings, _digest).where(F.col("value").isNotNull())
                 .groupBy("pos").count().collect())
     nunique = {strings[r["pos"]]: r["count"] for r in distinct}

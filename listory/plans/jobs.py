@@ -12,6 +12,8 @@ Search jobs use fixed example requests (documented on each job).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from listory.operators import snapshot as W
 from listory.operators.staging import stage_cleaned, type_batch, validate_batch
 from listory.plans.cleaning import clean_feed, typed_feed
 from listory.plans.loading import clean_and_load
+from listory.plans.store import WarehouseStore
 from listory.policy import DEFAULT_RULES
 from listory.schemas import LOAD_COLUMNS, TRACKED_TYPES
 from listory.session import apply_session_conf, checkpoint_dir, scratch_path
@@ -517,6 +520,21 @@ def load_pipeline(spark, root):
     return _load(spark, root).snapshot
 
 
+def store_load(spark, root):
+    """Put the warehouse into a store of versions, load the feed into it, and give
+    the rows that each table of the new version holds and how many of its parts
+    the load has written: ``(table_name, rows, parts, new_parts)``."""
+    store = WarehouseStore(spark, scratch_path(spark, "store"))
+    before = store.create(_wh(spark, root))
+    store.clean_and_load(_feed(spark, root), LOAD_TS).release()
+    after = store.manifest()
+    old, new = before.all_parts(), after.all_parts()
+    counts = [store.read(name, after).agg(F.count("*").alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows", F.lit(len(parts)).alias("parts"),
+        F.lit(len(parts - old.get(name, set()))).alias("new_parts")) for name, parts in new.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def cascade_delete(spark, root):
     """Remove withdrawn adverts (no open version) with their versions and
     descriptions: ``(table_name, rows_removed, rows_kept)``."""

@@ -34,6 +34,12 @@ from listory.session import checkpoint_dir
 from listory.sources.warehouse import SNAPSHOT_TABLE, Warehouse, stored_snapshot, table_path, write_table
 
 
+#: The id column of each table that numbers its rows.
+ID_COLUMNS = {"transaction_type": "transaction_type_id", "item_type": "item_type_id", "item_subtype": "item_subtype_id",
+              "city": "city_id", "zipcode": "zipcode_id", "location": "location_id", "listing": "id",
+              "listing_version": "listing_version_id"}
+
+
 @dataclass
 class LoadResult:
     warehouse: Warehouse
@@ -44,6 +50,7 @@ class LoadResult:
     classified: DataFrame
     diagnostics: DataFrame
     checks: dict
+    last_ids: dict
     cached: tuple = ()
 
     def release(self) -> None:
@@ -74,29 +81,21 @@ def _materialize(df: DataFrame, name: str, out_root: str | None, reuse: str = "c
 
 
 def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None = None,
-               checkpoint_batch: bool = True) -> LoadResult:
+               checkpoint_batch: bool = True, last_ids: dict[str, int] | None = None) -> LoadResult:
     """Load one staged batch (one row per advert) into the warehouse.
 
     ``checkpoint_batch=False`` keeps the typed batch in the cache instead of
     writing it, for callers whose staged input is a projection of a
-    checkpoint (a lost cache block is recomputed from that checkpoint)."""
+    checkpoint (a lost cache block is recomputed from that checkpoint).
+    ``last_ids`` gives the largest id used so far in each table of
+    ``ID_COLUMNS``; without it the tables are asked."""
     ts = _ts(load_ts)
     checkpoint_dir(staged.sparkSession)
     batch = type_batch(staged, ts)
     batch = (batch.checkpoint(eager=True) if checkpoint_batch
              else batch.persist(StorageLevel.MEMORY_AND_DISK))
     checks = validate_batch(batch)
-    rows = int(checks["rows"])
-    starts = max_ids({
-        "transaction_type": (wh.transaction_type, "transaction_type_id"),
-        "item_type": (wh.item_type, "item_type_id"),
-        "item_subtype": (wh.item_subtype, "item_subtype_id"),
-        "city": (wh.city, "city_id"),
-        "zipcode": (wh.zipcode, "zipcode_id"),
-        "location": (wh.location, "location_id"),
-        "listing": (wh.listing, "id"),
-        "listing_version": (wh.listing_version, "listing_version_id"),
-    })
+    starts = last_ids or max_ids({name: (getattr(wh, name), column) for name, column in ID_COLUMNS.items()})
 
     # The dimension columns of the batch, de-duplicated once (map-side
     # combined) and shared by the six dimension upserts.
@@ -145,7 +144,7 @@ def load_batch(wh: Warehouse, staged: DataFrame, load_ts, out_root: str | None =
                    if df.storageLevel.useMemory or df.storageLevel.useDisk)
     return LoadResult(warehouse=new_wh, snapshot=snapshot, batch=batch, resolved=resolved,
                       incoming=incoming, classified=classified, diagnostics=diagnostics,
-                      checks=checks, cached=cached)
+                      checks=checks, last_ids=starts, cached=cached)
 
 
 def clean_and_load(wh: Warehouse, raw_feed: DataFrame, load_ts,

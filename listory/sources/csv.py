@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listory.functions.cleaning_rules import DECIMAL_LITERAL
 from listory.functions.text import null_na_tokens_of
+from listory.operators.types import value_types
 
 _READ_OPTIONS = {
     "header": "true",
@@ -47,29 +47,8 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def _infer_types(df: DataFrame) -> DataFrame:
     """Cast each text column to long, double or boolean when every value fits."""
-    checks = []
-    for c in df.columns:
-        col = F.col(c)
-        checks += [
-            F.bool_and(col.isNull() | (col.rlike(r"^[+-]?\d+$") & col.try_cast("long").isNotNull())).alias(f"{c}\u0001long"),
-            F.bool_and(col.isNull() | col.rlike(DECIMAL_LITERAL)).alias(f"{c}\u0001double"),
-            F.bool_and(col.isNull() | F.lower(col).isin("true", "false")).alias(f"{c}\u0001bool"),
-            F.count(col).alias(f"{c}\u0001n"),
-        ]
-    row = df.agg(*checks).collect()[0].asDict()
-    out = []
-    for c in df.columns:
-        if not row[f"{c}\u0001n"]:
-            out.append(F.col(c))
-        elif row[f"{c}\u0001long"]:
-            out.append(F.col(c).cast("long").alias(c))
-        elif row[f"{c}\u0001double"]:
-            out.append(F.col(c).cast("double").alias(c))
-        elif row[f"{c}\u0001bool"]:
-            out.append(F.lower(F.col(c)).cast("boolean").alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(out)
+    types = value_types(df)
+    return df.select([(F.lower(c) if types[c] == "boolean" else F.col(c)).cast(types[c]).alias(c) for c in df.columns])
 
 
 # Stands for a quoted empty field while reading, so it stays apart from NULL.

@@ -118,7 +118,7 @@ def read_or_create(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(lambda name: _read_or_empty(spark, root, name))
 
 
-def _clustering(name: str) -> list:
+def clustering(name: str) -> list:
     """Sort order inside each written file (a local sort, no shuffle).
 
     Open versions come first in every history file, so row groups holding only
@@ -131,12 +131,14 @@ def _clustering(name: str) -> list:
         return [F.col("external_listing_id")]
     if name == "listing_description":
         return [F.col("listing_id")]
+    if name == SNAPSHOT_TABLE:
+        return [F.col("location_id"), F.col("price")]
     return []
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> None:
     """Write one warehouse table under ``root`` with its file-level clustering."""
-    order = _clustering(name)
+    order = clustering(name)
     out = df.sortWithinPartitions(*order) if order else df
     out.write.mode(mode).parquet(table_path(root, name))
 

@@ -4,7 +4,7 @@ Change feeds arrive as files.  ``start_feed_loader`` watches a landing folder
 with Structured Streaming and, for each micro-batch, runs exactly the batch
 pipeline (:func:`listory.plans.loading.clean_and_load`) against the latest
 warehouse version, writing the result as a new version folder
-``<warehouse_base>/v<epoch>``.  The stream's checkpoint records which files
+``<warehouse_base>/v<epoch>``, with the current snapshot that searches read.  The stream's checkpoint records which files
 were processed, so a restarted query continues with the next batch; a batch
 that is re-run after a failure rewrites its own version folder.
 
@@ -19,9 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from listory.operators.snapshot import write_current_snapshot
 from listory.plans.loading import clean_and_load
 from listory.schemas import FEED_COLUMNS
-from listory.sources.warehouse import read_or_create, write_warehouse
+from listory.sources.warehouse import SNAPSHOT_TABLE, read_or_create, table_path, write_warehouse
 
 MARKER = "_COMPLETE"
 
@@ -61,6 +62,7 @@ def load_micro_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, wareh
     result = clean_and_load(wh, batch, ts)
     root = f"{warehouse_base.rstrip('/')}/v{epoch_id}"
     write_warehouse(result.warehouse, root, mode="overwrite")
+    write_current_snapshot(result.snapshot, table_path(root, SNAPSHOT_TABLE), mode="overwrite")
     spark.range(1).write.mode("overwrite").parquet(f"{root}/{MARKER}")
     result.release()
     return root

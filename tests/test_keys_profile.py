@@ -63,6 +63,15 @@ def test_schema_report_matches_pandas(view_and_frame):
     assert got == want
 
 
+def test_schema_report_names_types_by_values(spark, sf0001, view_and_frame):
+    got = {r.column: r.dtype for r in P.profile_schema(P.profile_view(read_feed(spark, sf0001))).collect()}
+    numbers = ("floor", "room_count", "balcony_count", "terrace_count", "build_year")
+    assert {got[c] for c in numbers} <= {"bigint", "double"} and got["description_fr"] == got["price"] == "string"
+    df = spark.createDataFrame([("1", "1.5e3", "TRUE", None, "1"), ("-2", "7", "false", None, "x"), (None,) * 5],
+                               "whole string, number string, flag string, empty string, `a.b` string")
+    assert [r.dtype for r in P.profile_schema(df).orderBy("column").collect()] == ["string", "string", "boolean", "double", "bigint"]
+
+
 def test_duplicates_match_pandas(view_and_frame):
     view, pdf = view_and_frame
     r = P.profile_duplicates(view).collect()[0]
@@ -179,7 +188,8 @@ def _pandas_top(series, lower=False, limit=10):
 def test_categoricals_match_pandas(view_and_frame):
     view, pdf = view_and_frame
     got = {r.column: (r.nunique, r.top10_values) for r in P.profile_categoricals(view).collect()}
-    strings = [f.name for f in view.schema.fields if f.dataType.simpleString() == "string"]
+    strings = ["transaction_type", "item_type", "item_subtype", "start_date", "change_date", "price", "area", "site_area", "city", "zipcode",
+               "has_passenger_lift", "is_new_construction", "terrace_area", "has_cellar", "is_furnished", "description_fr"]
     want = {}
     for c in strings:
         n = int(pdf[c].nunique(dropna=True))

@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from listory.sources.warehouse import read_feed, read_warehouse
+from listory.operators.snapshot import current_snapshot
+from listory.sources.warehouse import read_feed, read_warehouse, stored_snapshot
 from listory.streaming.feed_loader import latest_version, start_feed_loader
 
 
@@ -32,3 +33,6 @@ def test_two_feed_files_make_two_versions(spark, sf0001, tmp_path):
     assert wh.listing.count() - start.listing.count() <= new_keys
     ids = wh.listing_version.select("listing_version_id")
     assert ids.distinct().count() == ids.count()
+    snapshot = stored_snapshot(spark, last)
+    fresh = current_snapshot(wh.listing, wh.listing_version, wh.item_subtype)
+    assert snapshot.count() == fresh.count() and snapshot.exceptAll(fresh).isEmpty()

@@ -158,3 +158,14 @@ def test_staging_keeps_microseconds_and_huge_numbers(spark):
     from listory.operators.staging import stage_cleaned
     row = stage_cleaned(spark.sql("select timestamp '2026-03-01 10:00:00.123456' t, 1e30d big, 12.5d price, cast(null as double) none")).first()
     assert row.t == "2026-03-01 10:00:00.123456" and float(row.big) > 1e28 and float(row.price) == 12.5 and row.none is None
+
+
+@pytest.mark.parametrize("text, hour", [
+    ("2026-03-01 10:00:00+00", 10), ("2026-03-01 10:00:00.000000+02", 8), ("2026-03-01T10:00Z", 10), ("2026-03-01 10:00-03", 13),
+    ("2026-03-01T10:00:00+0100", 9), ("2026-03-01 10:00", 10), ("2026-03-0110:00", None)])
+def test_short_offsets(spark, text, hour):
+    import datetime as dt
+    from listory.functions import cleaning_rules as R
+    from pyspark.sql import functions as F
+    got = spark.range(1).select(R.clean_timestamp(F.lit(text)).alias("t")).first().t
+    assert got == (None if hour is None else dt.datetime(2026, 3, 1, hour))
