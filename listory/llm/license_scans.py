@@ -1,7 +1,7 @@
 """Recognition of whole licence texts by the digest of a canonical form.
 
 The canonical form ignores what does not change a licence: case, punctuation
-and spacing, copyright lines, and spellings that mean the same.
+and spacing, copyright notices, and spellings that mean the same.
 """
 
 from __future__ import annotations
@@ -49,21 +49,27 @@ S_FOR_Z = r"(?<=[iy])s(?=ation|(?:e[drs]?|ers|ing|able) )"
 _TERMS = (r"notices?|holders?|owners?|ownership|licen[cs]\w*|statements?|laws?|lines?|disclaimers?|permissions?|interests?|treat(?:y|ies)|"
           r"doctrines?|rights?|protection|infringements?|claims?|and|or|of|on|in|to|for|if|is|are|as|also|under|with|resulting|"
           r"the (?:software|library|program|work)")
-_START, _REST = r"(?m)^[^\p{L}\p{N}\n]*", r"[^\n]{0,300}$"
-#: Whole lines that name who holds the copyright, with a year, a place to fill in, or neither.
-#: A longer line holds terms too and stays.
-NOTICE_LINE = (_START + r"(?:(?:©|copyright\b(?![^\p{L}\p{N}\n<\[{]*(?:$|(?:" + _TERMS + r")\b)))" + _REST
-               + r"|\(c\)(?=[^\n]*(?:\d{4}|[<\[{]|copyright))" + _REST + r"|all rights reserved[^\p{L}\p{N}\n]*$)")
-#: A line "(c) name", which only counts before any "(b)": behind that it is an item of a list.
-MARKED_LINE = _START + r"\(c\)" + _REST
+#: First words of terms that follow a notice on its own line.
+_BEGIN = (r"permission|permitted|redistribution|licensed|licenced|released under|distributed under|you may|everyone is|anyone is|subject to|"
+          r"use of|the above copyright|this (?:software|program|library|file|work|document|licen[cs]e|package|product|code|source)")
+#: A full stop after one of these doesn't end a sentence.
+_SHORT = r"\b(?:\p{L}|inc|ltd|llc|corp|co|jr|sr|dr|mr|ms|mrs|st|al|gmbh|bros)"
+_START = r"(?m)^[^\p{L}\p{N}\n]*"
+#: A notice ends with its line, with its sentence, or where the terms begin.
+_REST = (r"[^\n]*?(?:$|(?=\b(?:" + _BEGIN + r")\b)|(?<!" + _SHORT + r")[.;](?=\s))(?:[^\p{L}\p{N}\n]*all rights reserved\b[.;]?)?")
+#: Notices that name who holds the copyright, with a year, a place to fill in, or neither.
+NOTICE = (_START + r"(?:(?:©|copyright\b(?![^\p{L}\p{N}\n<\[{]*(?:$|(?:" + _TERMS + r")\b)))" + _REST
+          + r"|\(c\)(?=[^\n]*(?:\d{4}|[<\[{]|copyright))" + _REST + r"|all rights reserved\b[.;]?)")
+#: A notice "(c) name", which only counts before any "(b)": behind that it is an item of a list.
+MARKED_NOTICE = _START + r"\(c\)" + _REST
 
 
 def canonical_text(text: Column) -> Column:
-    """Lower-case words in common spelling, joined by single spaces, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), NOTICE_LINE, " ")
+    """Lower-case words in common spelling, joined by single spaces, without copyright notices."""
+    plain = F.regexp_replace(F.lower(text), NOTICE, " ")
     head = F.substring_index(plain, "(b)", 1)
     rest = F.substring(plain, F.length(head) + 1, F.length(plain))
-    plain = F.when(F.contains(head, F.lit("(c)")), F.concat(F.regexp_replace(head, MARKED_LINE, " "), rest)).otherwise(plain)
+    plain = F.when(F.contains(head, F.lit("(c)")), F.concat(F.regexp_replace(head, MARKED_NOTICE, " "), rest)).otherwise(plain)
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, kept in SAME_SPELLING.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(kept))

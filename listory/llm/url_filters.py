@@ -26,15 +26,22 @@ def url_entries(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, page))
 
 
+def list_entry(entry: Column) -> Column:
+    """An entry as URLs look it up: its host in lower case, a path as it is."""
+    host = F.substring_index(F.trim(entry), "/", 1)
+    return F.concat(F.lower(host), F.substring(F.trim(entry), F.length(host) + 1, F.length(entry)))
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Intervals ``[since, until)`` in which each entry was listed.
 
     ``changes`` has ``entry``, ``changed_at`` and ``listed`` (true: added,
     false: removed).  Of changes at one time an addition wins; an open interval
-    has a null ``until``.  Rows with a null are ignored.
+    has a null ``until``.  Capitals in an entry's host don't matter.  Rows with
+    a null are ignored.
     """
     order = Window.partitionBy("entry").orderBy("changed_at")
-    states = changes.dropna(subset=["entry", "changed_at", "listed"]).groupBy("entry", "changed_at").agg(F.max("listed").alias("listed"))
+    states = changes.dropna(subset=["entry", "changed_at", "listed"]).withColumn("entry", list_entry(F.col("entry"))).groupBy("entry", "changed_at").agg(F.max("listed").alias("listed"))
     turns = states.withColumn("was", F.lag("listed", 1, False).over(order)).filter("listed <> was")
     return (turns.withColumn("until", F.lead("changed_at").over(order)).filter("listed")
             .select("entry", F.col("changed_at").alias("since"), "until"))

@@ -153,7 +153,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, parts:
     ``is_query`` picks the queries among the rows; every row but those of the
     query's own id is a candidate.  The router is fitted on at most
     ``sample_rows`` rows, chosen by a hash of the id, and visits enough
-    partitions for ``recall`` on them.  Returns ``query_id, rank, id, score``,
+    partitions for ``recall`` on them, or all where those hold fewer than ``k``
+    vectors.  Returns ``query_id, rank, id, score``,
     ties to the smaller id.  Rows with a null id, and vectors that are null,
     zero, hold null or non-finite components or have another length than most,
     take no part.  Of the other rows that repeat an id the smallest vector
@@ -176,10 +177,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, parts:
         return empty
     router, visits = fit_router(sample, min(parts, max(1, len(sample) // 16)), k, recall)
 
+    parts = len(router.weights[3])
     routed = rows.select("id", "vector").mapInArrow(_route(router, 1), "id long, vector array<double>, parts array<int>")
     stored = routed.select("id", "vector", F.col("parts")[0].alias("part")).checkpoint()
     asked = (rows.filter("asks").select("id", "vector").mapInArrow(_route(router, visits), "id long, vector array<double>, parts array<int>")
              .select("id", "vector", F.explode("parts").alias("part")).checkpoint())
+    found = _compare(stored, asked, k).checkpoint()
+    full = found.groupBy("query_id").count().filter(F.col("count") >= min(k, stored.count() - 1)).select("query_id")
+    short = rows.filter("asks").select("id", "vector").join(full.toDF("id"), "id", "left_anti").checkpoint()
+    if not short.isEmpty():                     # the partitions visited hold too few vectors: visit all
+        every = short.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        found = found.join(full, "query_id", "left_semi").union(_compare(stored, every, k))
+    return found
+
+
+def _compare(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of each query among the vectors of the partitions that it visits."""
     blocks = (stored.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
               .join(asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("asked_blocks")), "part"))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -19,6 +20,42 @@ def test_captures_follow_the_list_of_their_time(spark):
         (1, True), (1, True), (2, False), (3, True), (4, False), (5, False), (6, False), (7, False)]
 
 
+def test_captures_equal_brute_force(spark):
+    """Made-up hosts, lists and times; every capture against every change, entry by entry."""
+    rng = random.Random(3)
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    hosts = ["a.example", "b.a.example", "example", "c.example", "d.c.example"]
+    changes = [(rng.choice([str.upper, str.lower, str.title])(rng.choice(hosts)) + rng.choice(["", "", "/Page"]), day(rng.randrange(20)), rng.random() < 0.6)
+               for _ in range(60)]
+    pages = [(i, f"https://{rng.choice(hosts)}{rng.choice(['', '/Page', '/page?q', '/Page/x'])}", day(rng.randrange(22))) for i in range(300)]
+
+    def blocked(url, time):
+        host, slash, path = url.removeprefix("https://").partition("/")
+        for entry in {e.partition("/")[0].lower() + "".join(e.partition("/")[1:]) for e, _, _ in changes}:
+            past = [(at, listed) for e, at, listed in changes if at <= time and e.partition("/")[0].lower() + "".join(e.partition("/")[1:]) == entry]
+            covers = ("." + host).endswith("." + entry) if "/" not in entry else entry == host + slash + path.partition("?")[0]
+            if covers and past and max(past)[1]:
+                return True
+        return False
+    got = filter_captures(spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp"),
+                          spark.createDataFrame(changes, "entry string, changed_at timestamp, listed boolean"))
+    assert {r.page_id: r.blocked for r in got.collect()} == {i: blocked(url, time) for i, url, time in pages}
+    assert filter_captures(spark.createDataFrame([], "page_id long, url string, fetched_at timestamp"),
+                           spark.createDataFrame(changes, "entry string, changed_at timestamp, listed boolean")).collect() == []
+
+
+def test_notices_on_the_line_of_their_terms(spark, table):
+    """Licence and holders are made up for the test; lines are short, long and very long."""
+    for more in (1, 12, 400):
+        terms = "Permission is granted to anyone. " + "Keep this sentence in all copies. " * more
+        texts = [notice + terms for notice in ("Copyright (c) 2020 Jo M. Doe, Inc. All rights reserved. ", "Copyright 2019 Jo Doe ", "\u00a9 Jo Doe. ", "",
+                                               "Copyright (c) 2020 Jo Doe\n")]
+        texts.append(texts[0].replace("anyone", "no one"))
+        known = spark.createDataFrame([("L", "Copyright <year> <owner>. " + terms)], "license string, text string")
+        got = {r.doc_id: r.license for r in scan_licenses(table(texts), known).collect()}
+        assert [got[i] for i in range(len(texts))] == ["L"] * 5 + [None]
+
+
 def test_licences_match_in_other_spelling(spark, table):
     known = spark.createDataFrame([("L", "This Licence is granted.\nUse it."), ("none", None)], "license string, text string")
     texts = ["Copyright (c) 2020 Someone\nthis license is GRANTED; use it", "this license is granted", None, "", "!!"]
@@ -66,3 +103,13 @@ def test_recall_holds_beyond_the_sample(spark):
     exact[np.arange(300), np.arange(300) * 20] = -np.inf
     best = {(q * 20, int(i)) for q, scores in enumerate(exact) for i in np.argsort(-scores)[:20]}
     assert len(best & {(r.query_id, r.id) for r in got}) >= 0.9 * len(best)
+
+
+def test_small_partitions_still_give_all_neighbours(spark):
+    """A large cluster and a few far vectors, whose own partitions hold fewer than k."""
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.normal(size=(2000, 8)) * 0.05 + c for c in (np.eye(8)[0] * 9, )] + [rng.normal(size=(6, 8)) * 0.01 - np.eye(8)[i] * 90 for i in range(8)])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0, sample_rows=500)
+    counts = {r.query_id: r["count"] for r in got.groupBy("query_id").count().collect()}
+    assert set(counts.values()) == {20} and len(counts) == -(-len(rows) // 5)
