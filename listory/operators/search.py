@@ -136,11 +136,14 @@ def apply_filters(df: DataFrame, q: SearchQuery) -> DataFrame:
     return apply_categories(apply_flags(apply_ranges(df, q), q), q)
 
 
+def _sort_column(q: SearchQuery) -> str:
+    return q.sort_by if q.sort_by in SORTABLE else DEFAULT_SORT
+
+
 def sort_order(q: SearchQuery) -> list[Column]:
     """Requested column (unknown names fall back to ``valid_from``); NULLs come
     first when descending and last when ascending; ties by external id."""
-    name = q.sort_by if q.sort_by in SORTABLE else DEFAULT_SORT
-    c = F.col(name)
+    c = F.col(_sort_column(q))
     primary = c.asc_nulls_last() if q.sort_dir.lower() == "asc" else c.desc_nulls_first()
     return [primary, F.col("external_listing_id").asc()]
 
@@ -158,6 +161,43 @@ def page_of(df: DataFrame, q: SearchQuery) -> DataFrame:
     return out.limit(q.page_size)
 
 
+@dataclass(frozen=True)
+class Place:
+    """Where a page ended: the sort value and external id of its last row, and
+    how many rows with both have been shown (an advert can have two open versions)."""
+    value: object
+    external_listing_id: str
+    shown: int
+
+    @classmethod
+    def after(cls, rows: list, q: SearchQuery, before: Place | None = None) -> Place | None:
+        """The place behind the collected ``rows`` of a page that began at ``before``."""
+        if not rows:
+            return before
+        key = lambda row: (row[_sort_column(q)], row["external_listing_id"])
+        last = key(rows[-1])
+        shown = sum(key(row) == last for row in rows)
+        return cls(*last, shown + (before.shown if before and (before.value, before.external_listing_id) == last else 0))
+
+
+def page_after(df: DataFrame, q: SearchQuery, place: Place | None) -> DataFrame:
+    """The next ``page_size`` sorted matches behind a place; the first ones for None.
+
+    ``q.page`` is ignored.  Rows before the place are filtered out by value, in
+    the scan where possible, so the ten-thousandth page costs what the first
+    one costs."""
+    if place is not None:
+        c, ascending = F.col(_sort_column(q)), q.sort_dir.lower() == "asc"
+        rest = F.col("external_listing_id") >= F.lit(place.external_listing_id)
+        if place.value is None:
+            df = df.where(c.isNull() & rest if ascending else c.isNotNull() | rest)
+        else:
+            value = F.lit(place.value).cast(df.schema[_sort_column(q)].dataType)
+            df = df.where((c > value) | c.isNull() | ((c == value) & rest) if ascending else (c < value) | ((c == value) & rest))
+    out = df.orderBy(*sort_order(q))
+    return (out.offset(place.shown) if place else out).limit(q.page_size)
+
+
 def total_count(df: DataFrame) -> DataFrame:
     """Number of matches before paging (no sort needed)."""
     return df.agg(F.count(F.lit(1)).alias("total"))
@@ -189,5 +229,5 @@ def advert_detail(base: DataFrame, listing_description: DataFrame, external_list
 
 
 __all__ = ["SearchQuery", "search_base", "apply_ranges", "apply_flags", "apply_categories",
-           "apply_filters", "sorted_results", "page_of", "total_count", "search", "search_with_total",
+           "apply_filters", "sorted_results", "page_of", "Place", "page_after", "total_count", "search", "search_with_total",
            "advert_detail"]

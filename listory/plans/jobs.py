@@ -598,6 +598,15 @@ def search_page(spark, root):
     return S.page_of(_base(spark, root), q)
 
 
+def search_next_page(spark, root):
+    """The same page, reached from the last row of the page before it."""
+    q = S.SearchQuery(page_size=25, sort_by="price", sort_dir="asc").validate()
+    base, place = _base(spark, root), None
+    for _ in range(2):
+        place = S.Place.after(S.page_after(base, q, place).collect(), q, place)
+    return S.page_after(base, q, place)
+
+
 def search_total(spark, root):
     """Number of adverts matching the example request."""
     return S.total_count(S.apply_filters(_base(spark, root), EXAMPLE_SEARCH))

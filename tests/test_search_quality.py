@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from listory.operators import quality as Q
 from listory.operators import search as S
+from listory.plans import jobs
 from listory.schemas import SEARCH_COLUMNS, WAREHOUSE_SCHEMAS
 from listory.sources.warehouse import read_warehouse
 
@@ -208,3 +209,25 @@ def test_adverts_stand_once_in_the_snapshot(spark, sf0001):
     snapshot = spark.createDataFrame([(1,), (1,), (2,)], "id long")
     found = {r.constraint_name: r.violations for r in Q.key_constraints(tables, snapshot).collect()}
     assert found["current_snapshot_id_key"] == 1
+
+
+@pytest.mark.parametrize("direction", ["asc", "desc"])
+@pytest.mark.parametrize("size", [1, 4])
+def test_pages_behind_the_last_row_equal_pages_by_number(spark, direction, size):
+    """Equal prices, NULL prices, and adverts that stand twice with the same price."""
+    rows = [(f"a{i}", str(i), price, "X", None) for i, price in enumerate(["5", "5", None, "7", None, "1", "5", "9"])]
+    base = _base(spark, rows + [("a1", "90", "5", "X", None)] * 2 + [("a2", "91", None, "X", None)])
+    q = S.SearchQuery(sort_by="price", sort_dir=direction, page_size=size)
+    key = lambda page: [(r.external_listing_id, r.price) for r in page]
+    seen, place = [], None
+    while page := S.page_after(base, q, place).collect():
+        seen.append(key(page))
+        place = S.Place.after(page, q, place)
+    assert seen == [key(S.page_of(base, S.SearchQuery(page=n, sort_by="price", sort_dir=direction, page_size=size)).collect())
+                    for n in range(1, len(seen) + 1)]
+    assert sum(map(len, seen)) == base.count()
+
+
+def test_the_next_page_job_returns_the_numbered_page(spark, sf0001):
+    key = lambda df: [(r.price, r.external_listing_id) for r in df.collect()]
+    assert key(jobs.search_next_page(spark, sf0001)) == key(jobs.search_page(spark, sf0001))
