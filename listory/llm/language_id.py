@@ -106,6 +106,10 @@ def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW), np.repeat(np.arange(len(texts)), counts)
 
 
+#: The sample of a language is drawn in as many parts first, so that no task ranks more than their leaders.
+SAMPLE_PARTS = 64
+
+
 def train_on_sample(docs: DataFrame, per_language: int = 400, snippets: int = 4, id_col: str = "doc_id",
                     text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
     """Fit a network on a bounded sample: ``snippets`` windows from ``per_language`` texts of each language.
@@ -115,12 +119,13 @@ def train_on_sample(docs: DataFrame, per_language: int = 400, snippets: int = 4,
     """
     text = F.col(text_col)
     place = lambda k: F.pmod(F.xxhash64(F.lit(k), F.col(id_col)), F.greatest(F.length(text) - WINDOW, F.lit(1))) + 1
-    order = Window.partitionBy("label").orderBy("pick", "parts")
+    first = lambda *key: F.row_number().over(Window.partitionBy("label", *key).orderBy("pick", "parts")) <= per_language
     rows = (docs.filter(F.col(lang_col).isNotNull() & (F.length(text) > 0))
             .select(F.col(lang_col).alias("label"), F.xxhash64(F.col(id_col)).alias("pick"),
                     F.array(*[F.substring(text, place(k).cast("int"), F.lit(WINDOW)) for k in range(snippets)]).alias("parts"))
-            .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
-            .orderBy("label", "n").collect())
+            .withColumn("part", F.pmod("pick", F.lit(SAMPLE_PARTS)))
+            .withColumn("first", first("part")).filter("first").withColumn("first", first()).filter("first")
+            .orderBy("label", "pick", "parts").collect())
     network = ByteNetwork(sorted({r.label for r in rows}))
     texts = [part.encode()[:WINDOW] for r in rows for part in r.parts]
     labels = np.repeat([network.languages.index(r.label) for r in rows], snippets)
