@@ -1,4 +1,4 @@
-"""Listing master and description upserts.
+"""Advert master and description upserts.
 
 The master keeps one row per advert (external id).  A load overwrites its
 eight slowly-changing attributes (three dimension keys, build year, four

@@ -28,7 +28,7 @@ YEAR_BOUNDS = (1800, 2100)
 
 @dataclass(frozen=True)
 class SearchQuery:
-    """Arguments of a listing search; ``None`` (or an empty code) means no filter."""
+    """Arguments of a search; ``None`` (or an empty code) means no filter."""
     transaction_type: str | None = None
     item_type: str | None = None
     item_subtype: str | None = None

@@ -66,9 +66,9 @@ def load_diagnostics(staged_rows: DataFrame, batch: DataFrame, incoming: DataFra
         .agg(F.coalesce(F.sum("v"), F.lit(0)).alias("value"))
         .select(F.lit("rows_missing_master").alias("metric"), "value"),
         _counts(incoming, [("incoming_rows", None), ("incoming_terrace_area_nonnull", terrace.isNotNull())]),
-        _counts(classified, [("delta_rows", cls != "same"), ("new_listings", cls == "new"),
-                             ("changed_listings", cls == "changed"), ("late_changes", cls == "late"),
-                             ("unchanged_listings", cls == "same")]),
+        _counts(classified, [("delta_rows", cls != "same"), ("new_adverts", cls == "new"),
+                             ("changed_adverts", cls == "changed"), ("late_changes", cls == "late"),
+                             ("unchanged_adverts", cls == "same")]),
         _counts(listing_version, [("version_rows", None),
                                   ("version_terrace_area_nonnull", terrace.isNotNull()),
                                   ("version_terrace_area_null", terrace.isNull())]),

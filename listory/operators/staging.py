@@ -96,9 +96,9 @@ def validate_batch(typed: DataFrame) -> dict:
     nonblank = rows - (row["blank_keys"] or 0)
     problems = []
     if row["blank_keys"]:
-        problems.append(f"{row['blank_keys']} rows without a listing id")
+        problems.append(f"{row['blank_keys']} rows without an advert id")
     if nonblank != row["distinct_keys"]:
-        problems.append(f"{nonblank - row['distinct_keys']} repeated listing ids")
+        problems.append(f"{nonblank - row['distinct_keys']} repeated advert ids")
     if row["bad_timestamps"]:
         problems.append(f"{row['bad_timestamps']} rows with an unreadable timestamp")
     if row["overflows"]:

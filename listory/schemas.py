@@ -1,4 +1,4 @@
-"""Schemas and column roles of the listing warehouse.
+"""Schemas and column roles of the advert warehouse.
 
 Column names and types follow the warehouse DDL: small integer ids for the
 lookup dimensions, 64-bit ids elsewhere, money and surfaces stored as decimals
@@ -140,7 +140,7 @@ FOREIGN_KEYS = [
     ("listing_description", "listing_id", "listing", "id"),
 ]
 
-# Columns of the current snapshot (one row per listing and open version).
+# Columns of the current snapshot (one row per advert and open version).
 SNAPSHOT_COLUMNS = (
     ["id", "external_listing_id", "transaction_type_id", "item_type_id", "item_subtype_id",
      "location_id", "build_year"] + FLAGS + TRACKED + ["valid_from"])
