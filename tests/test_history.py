@@ -172,7 +172,7 @@ def test_one_open_version_per_advert_after_loads(spark):
 def test_feed_with_blank_keys_is_rejected_before_anything_is_produced(spark, odd):
     from listory.plans.loading import clean_and_load
     from listory.sources.warehouse import read_feed, read_warehouse
-    with pytest.raises(LoadError, match="without a listing id"):
+    with pytest.raises(LoadError, match="without an advert id"):
         clean_and_load(read_warehouse(spark, odd), read_feed(spark, odd), LOAD_TS)
 
 
