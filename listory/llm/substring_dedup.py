@@ -6,6 +6,9 @@ anchors, chosen so that any two positions have a common shift at which both are
 anchors.  Two equal windows therefore share an equal, shorter anchor run at
 the same shift.  Only anchors that occur twice are extended to whole windows,
 and those windows are compared across the corpus.  No pairs are formed.
+
+Equal anchors only propose windows, so 64 bits do for them.  What is removed
+rests on 128 bits, for windows and for the rows that hold them.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listory.llm.words import runs, slices, words
+from listory.llm.words import runs, second_hashes, slices, words
 from listory.session import checkpoint_dir, free_shuffles
 
 #: Perfect difference sets: period and anchor positions.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 
-_PLACES = "hash long, row_key long, place int"
+_ANCHORS = "hash long, row_key long, place int"
+_WINDOWS = "hash long, hash2 long, row_key long, row_key2 long, place int"
 
 
 def cover_for(window: int) -> tuple[int, np.ndarray, int]:
@@ -32,10 +36,10 @@ def cover_for(window: int) -> tuple[int, np.ndarray, int]:
     return period, np.isin(np.arange(period), COVERS[period]), window - period + 1
 
 
-def _places(hashes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(keys), pa.array(places.astype(np.int32))],
-        ["hash", "row_key", "place"])
+def _places(hashes: dict[str, np.ndarray], batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Hashes found at a place of a row of ``batch``, under as many row keys as there are hashes."""
+    keys = {name: batch.column(name).to_numpy()[row] for name in ("row_key", "row_key2")[:len(hashes)]}
+    return pa.RecordBatch.from_pydict({name: h.view(np.int64) for name, h in hashes.items()} | keys | {"place": place.astype(np.int32)})
 
 
 def _anchors(window: int):
@@ -46,7 +50,7 @@ def _anchors(window: int):
             hashes, offsets = words(batch.column("text"))
             found, row, place = runs(hashes, offsets, length)
             use = mask[place % period] & (np.diff(offsets)[row] >= window)
-            yield _places(found[use], batch.column("row_key").to_numpy()[row[use]], place[use])
+            yield _places({"hash": found[use]}, batch, row[use], place[use])
     return find
 
 
@@ -63,20 +67,23 @@ def _windows(window: int):
         for batch in slices(batches, "text"):
             hashes, offsets = words(batch.column("text"))
             row, place = _lists(batch.column("places"))
+            own = place < np.diff(offsets)[row]               # another row's places, should their keys be equal
+            row, place = row[own], place[own]
             anchored = np.zeros(len(hashes) + 1, np.int64)
             anchored[offsets[row] + place + 1] = 1
             anchored = np.cumsum(anchored)
             found, row, place = runs(hashes, offsets, window)
             start = offsets[row] + place
             use = anchored[start + period] > anchored[start]
-            yield _places(found[use], batch.column("row_key").to_numpy()[row[use]], place[use])
+            yield _places({"hash": found[use], "hash2": second_hashes(hashes, start[use], window)}, batch, row[use], place[use])
     return extend
 
 
 def _repeated(places: DataFrame) -> DataFrame:
-    """Per text, the places whose hash occurs more than once in ``places``."""
-    often = places.groupBy("hash").count().filter("count > 1").select("hash")
-    return places.join(often, "hash").groupBy("row_key").agg(F.collect_list("place").alias("places"))
+    """Per text, the places whose hash, or pair of hashes, occurs more than once in ``places``."""
+    hashes, keys = ([c for c in places.columns if c.startswith(kind)] for kind in ("hash", "row_key"))
+    often = places.groupBy(*hashes).count().filter("count > 1").select(*hashes)
+    return places.join(often, hashes).groupBy(*keys).agg(F.collect_list("place").alias("places"))
 
 
 def _cut(window: int):
@@ -111,14 +118,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     Repeated rows count as repeats of each other.  Ids may repeat or be null.
     Other columns are ignored.
     """
-    rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
+    row = [F.col(id_col), F.col(text_col)]
+    rows = docs.select(F.xxhash64(*row).alias("row_key"), F.xxhash64(F.lit("second"), *row).alias("row_key2"),
                        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     checkpoint_dir(docs.sparkSession)
-    anchored = _repeated(rows.mapInArrow(_anchors(window), _PLACES)).checkpoint()
+    anchored = _repeated(rows.mapInArrow(_anchors(window), _ANCHORS)).checkpoint()
     free_shuffles(docs.sparkSession)
-    repeated = _repeated(rows.join(anchored, "row_key").mapInArrow(_windows(window), _PLACES)).checkpoint()
+    repeated = _repeated(rows.join(anchored, "row_key").mapInArrow(_windows(window), _WINDOWS)).checkpoint()
     free_shuffles(docs.sparkSession)
-    return (rows.join(repeated, "row_key", "left")
+    return (rows.join(repeated, ["row_key", "row_key2"], "left")
             .mapInArrow(_cut(window), f"id {id_type}, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))

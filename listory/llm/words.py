@@ -42,6 +42,7 @@ def _powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 _BYTE_POWERS = _powers(_BYTE_BASE, _BLOCK)
 _WORD_POWERS = _powers(_WORD_BASE, _BLOCK)
+_SECOND_POWERS = _powers(np.uint64(0xA0761D6478BD642F), _BLOCK)
 
 
 def slices(batches: Iterator[pa.RecordBatch], *text_columns: str) -> Iterator[pa.RecordBatch]:
@@ -121,3 +122,8 @@ def runs(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = offsets[row] + place
     return _range_hashes(hashes, starts, starts + length, _WORD_POWERS), row, place
+
+
+def second_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of runs of ``length`` words, independent of those that :func:`runs` gives; ``starts`` ascend."""
+    return _range_hashes(mix(hashes + _BYTE_BASE), starts, starts + length, _SECOND_POWERS)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from listory.llm.substring_dedup import COVERS, remove_repeated_passages
+from listory.llm.substring_dedup import COVERS, _repeated, remove_repeated_passages
 
 
 def brute_force(texts, window):
@@ -43,3 +43,9 @@ def test_repeated_rows_and_ids(table):
     got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(rows).collect())
     assert got == [(0, 0, 0), (0, 41, 40), (1, 2, 0), (1, 40, 40), (1, 40, 40)]
     assert remove_repeated_passages(rows.limit(0)).collect() == []
+
+
+def test_windows_of_one_hash_differ_by_the_second(spark):
+    places = spark.createDataFrame([(7, 1, 10, 1, 0), (7, 2, 10, 1, 5), (7, 2, 10, 2, 6), (7, 3, 11, 1, 7)],
+                                   "hash long, hash2 long, row_key long, row_key2 long, place int")
+    assert sorted(map(tuple, _repeated(places).collect())) == [(10, 1, [5]), (10, 2, [6])]
