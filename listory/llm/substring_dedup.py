@@ -8,7 +8,7 @@ the same shift.  Only anchors that occur twice are extended to whole windows,
 and those windows are compared across the corpus.  No pairs are formed.
 
 Equal anchors only propose windows, so 64 bits do for them.  What is removed
-rests on 128 bits, for windows and for the rows that hold them.
+rests on 96 bits, for windows and for the rows that hold them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from listory.session import checkpoint_dir, free_shuffles
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 
 _ANCHORS = "hash long, row_key long, place int"
-_WINDOWS = "hash long, hash2 long, row_key long, row_key2 long, place int"
+_WINDOWS = "hash long, hash2 int, row_key long, row_key2 int, place int"
 
 
 def cover_for(window: int) -> tuple[int, np.ndarray, int]:
@@ -39,7 +39,7 @@ def cover_for(window: int) -> tuple[int, np.ndarray, int]:
 def _places(hashes: dict[str, np.ndarray], batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     """Hashes found at a place of a row of ``batch``, under as many row keys as there are hashes."""
     keys = {name: batch.column(name).to_numpy()[row] for name in ("row_key", "row_key2")[:len(hashes)]}
-    return pa.RecordBatch.from_pydict({name: h.view(np.int64) for name, h in hashes.items()} | keys | {"place": place.astype(np.int32)})
+    return pa.RecordBatch.from_pydict(hashes | keys | {"place": place.astype(np.int32)})
 
 
 def _anchors(window: int):
@@ -50,7 +50,7 @@ def _anchors(window: int):
             hashes, offsets = words(batch.column("text"))
             found, row, place = runs(hashes, offsets, length)
             use = mask[place % period] & (np.diff(offsets)[row] >= window)
-            yield _places({"hash": found[use]}, batch, row[use], place[use])
+            yield _places({"hash": found[use].view(np.int64)}, batch, row[use], place[use])
     return find
 
 
@@ -75,7 +75,7 @@ def _windows(window: int):
             found, row, place = runs(hashes, offsets, window)
             start = offsets[row] + place
             use = anchored[start + period] > anchored[start]
-            yield _places({"hash": found[use], "hash2": second_hashes(hashes, start[use], window)}, batch, row[use], place[use])
+            yield _places({"hash": found[use].view(np.int64), "hash2": second_hashes(hashes, start[use], window)}, batch, row[use], place[use])
     return extend
 
 
@@ -119,7 +119,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     Other columns are ignored.
     """
     row = [F.col(id_col), F.col(text_col)]
-    rows = docs.select(F.xxhash64(*row).alias("row_key"), F.xxhash64(F.lit("second"), *row).alias("row_key2"),
+    rows = docs.select(F.xxhash64(*row).alias("row_key"), F.hash(*row).alias("row_key2"),
                        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     checkpoint_dir(docs.sparkSession)

@@ -125,5 +125,6 @@ def runs(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
 
 
 def second_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of runs of ``length`` words, independent of those that :func:`runs` gives; ``starts`` ascend."""
-    return _range_hashes(mix(hashes + _BYTE_BASE), starts, starts + length, _SECOND_POWERS)
+    """32-bit hashes of runs of ``length`` words, independent of those of :func:`runs`; ``starts`` ascend."""
+    found = _range_hashes(mix(hashes + _BYTE_BASE), starts, starts + length, _SECOND_POWERS)
+    return (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
