@@ -322,8 +322,10 @@ def clean_year_range(spark, root):
 
 
 def _sane(spark, root):
+    """The typed feed without impossible values; checkpointed, since statistics steps read it several times."""
     typed, _, _ = typed_feed(_feed(spark, root))
-    return typed.withColumns(C.sanity_exprs(typed))
+    checkpoint_dir(spark)
+    return typed.withColumns(C.sanity_exprs(typed)).checkpoint()
 
 
 def clean_sparse_columns(spark, root):
@@ -354,7 +356,8 @@ def impute_string_mode(spark, root):
 
 
 def clean_final_types(spark, root):
-    return clean_feed(_feed(spark, root)).cleaned
+    """The last cleaning step alone: the typed feed, nothing dropped or filled, with final types."""
+    return C.clean_final_types(_sane(spark, root))
 
 
 def clean_pipeline(spark, root):

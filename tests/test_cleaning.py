@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listory.operators import clean as C
+from listory.plans import jobs
 from listory.plans.cleaning import clean_feed
 from listory.policy import DEFAULT_RULES
 from listory.sources.warehouse import read_feed
@@ -175,3 +176,10 @@ def test_first_failing_step_is_named(spark):
     df = spark.createDataFrame([("1",)], "listing_id string")
     with pytest.raises(StepError, match="broken"):
         run_steps(df, [("trim", C.clean_column_names), ("broken", lambda d: d.select("missing"))])
+
+
+def test_final_types_neither_drop_nor_fill(spark, sf0001):
+    last = jobs.clean_final_types(spark, sf0001)
+    types, before = dict(last.dtypes), jobs.clean_latest_per_key(spark, sf0001)
+    assert last.columns == before.columns and last.count() == before.count()
+    assert (types["is_furnished"], types["room_count"], types["price"]) == ("boolean", "bigint", dict(C.parse_values(before).dtypes)["price"])
