@@ -11,6 +11,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,13 +92,17 @@ def upsert_metrics(dq_daily_metrics: DataFrame, new_rows: DataFrame) -> DataFram
 # ---------------------------------------------------------------------------------------
 
 
-def _check_row(df: DataFrame, name: str, observed: Column, threshold, fail: Column,
-               skip: Column | None = None) -> DataFrame:
+def _check(name: str, observed: Column, threshold, fail: Column, skip: Column | None = None) -> list[Column]:
+    """The columns of one check's row."""
     status = F.when(fail, "fail").otherwise("pass")
     if skip is not None:
         status = F.when(skip, "skip").otherwise(status)
-    return df.select(F.lit(name).alias("check"), observed.cast("double").alias("observed"),
-                     _double(threshold).alias("threshold"), status.alias("status"))
+    return [F.lit(name).alias("check"), observed.cast("double").alias("observed"),
+            _double(threshold).alias("threshold"), status.alias("status")]
+
+
+def _check_row(df: DataFrame, *check) -> DataFrame:
+    return df.select(*_check(*check))
 
 
 def check_not_empty(snapshot: DataFrame) -> DataFrame:
@@ -172,17 +179,27 @@ def check_volume_drift(dq_daily_metrics: DataFrame, report_date) -> DataFrame:
 def quality_report(snapshot: DataFrame, location: DataFrame, zipcode: DataFrame,
                    listing_description: DataFrame, dq_daily_metrics: DataFrame,
                    report_date) -> DataFrame:
-    """All run-time checks plus an ``overall`` verdict row (fail if any check fails)."""
-    checks = (check_not_empty(snapshot)
-              .unionByName(check_zip_coverage(snapshot, location, zipcode))
-              .unionByName(check_column_present(snapshot, "terrace_area"))
-              .unionByName(check_description_present(snapshot, listing_description))
-              .unionByName(check_volume_drift(dq_daily_metrics, report_date)))
-    verdict = checks.agg(F.sum(F.when(F.col("status") == "fail", 1).otherwise(0)).alias("fails"))
-    overall = verdict.select(F.lit("overall").alias("check"), F.col("fails").cast("double").alias("observed"),
-                             F.lit(0.0).alias("threshold"),
-                             F.when(F.col("fails") > 0, "fail").otherwise("pass").alias("status"))
-    return checks.unionByName(overall)
+    """All run-time checks plus an ``overall`` verdict row (fail if any check fails).
+
+    The snapshot is joined to its zip codes and descriptions once, and one
+    aggregate gives the figures of all its checks."""
+    codes = location.join(zipcode, "zipcode_id").select("location_id", "code", F.lit(1.0).alias("placed"))
+    described = (listing_description.where(F.col("body") != "").groupBy(F.col("listing_id").alias("id"))
+                 .agg(F.count("*").alias("descriptions")))
+    five_digits = F.when(F.col("code").rlike(ZIP5), 1.0).otherwise(0.0)
+    figures = (snapshot.select("id", "location_id", "terrace_area").join(codes, "location_id", "left").join(described, "id", "left")
+               .agg(F.count("*").alias("adverts"), F.avg(F.when(F.col("placed").isNotNull(), five_digits)).alias("coverage"),
+                    F.count("terrace_area").alias("terraces"), F.coalesce(F.sum("descriptions"), F.lit(0)).alias("described")))
+    checks = [_check("not_empty", F.col("adverts"), 1, F.col("adverts") < 1),
+              _check("zip_coverage", F.col("coverage"), ZIP_COVERAGE_MIN, F.col("coverage") < ZIP_COVERAGE_MIN, F.col("coverage").isNull()),
+              _check("terrace_area_present", F.col("terraces"), 1, F.col("terraces") == 0),
+              _check("description_present", F.col("described"), 1, F.col("described") == 0)]
+    rows = (figures.select(F.inline(F.array(*[F.struct(*check) for check in checks])))
+            .unionByName(check_volume_drift(dq_daily_metrics, report_date)))
+    fails = F.count_if(F.col("status") == "fail")
+    overall = F.struct(*_check("overall", fails, 0, fails > 0))
+    return (rows.agg(F.collect_list(F.struct("check", "observed", "threshold", "status")).alias("checks"), overall.alias("overall"))
+            .select(F.inline(F.concat("checks", F.array("overall")))))
 
 
 # ---------------------------------------------------------------------------------------
@@ -243,45 +260,40 @@ def offending_rows(df: DataFrame, table: str) -> DataFrame:
     return df.where(cond)
 
 
-def _duplicates(df: DataFrame, cols: list[str], table: str, name: str, kind: str,
-                nulls_distinct: bool) -> DataFrame:
-    """Surplus rows sharing a key value (NULL keys ignored for unique keys)."""
-    src = df.select(*cols)
-    if nulls_distinct:
-        cond = F.lit(True)
-        for c in cols:
-            cond = cond & F.col(c).isNotNull()
-        src = src.where(cond)
-    surplus = (src.groupBy(*cols).count().where(F.col("count") > 1)
-               .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("violations")))
-    return surplus.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                          F.lit(kind).alias("kind"), "violations")
+def _key_violations(df: DataFrame, table: str, primary: list[str], unique: list[list[str]], required: list[str]) -> DataFrame:
+    """Surplus rows of each key and NULLs of each required column, from one scan of the table.
+
+    NULLs are values of a primary key; unique keys ignore rows that hold one."""
+    keys = ([primary] if primary else []) + unique
+    columns = list(dict.fromkeys(c for key in keys for c in key))
+    # grouping_id has a bit for each column, the first one highest, which is set where the column is not grouped by
+    sets = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in key) for key in keys]
+    groups = df.groupingSets([[F.col(c) for c in key] for key in keys], *columns).agg(
+        F.grouping_id().alias("_set"), F.count("*").alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_no_{c}") for c in required])
+    found = []
+    for key, own in zip(keys, sets, strict=True):
+        counts = F.col("_set") == own
+        if key is not primary:
+            counts = reduce(and_, [F.col(c).isNotNull() for c in key], counts)
+        name, kind = ("pkey", "primary_key") if key is primary else (f"{'_'.join(key)}_key", "unique")
+        found.append((name, kind, F.sum(F.when(counts, F.col("_rows") - 1))))
+    found += [(f"{c}_not_null", "not_null", F.sum(F.when(F.col("_set") == sets[0], F.col(f"_no_{c}")))) for c in required]
+    rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(f"{table}_{name}").alias("constraint_name"), F.lit(kind).alias("kind"),
+                              F.coalesce(count, F.lit(0)).cast("long").alias("violations")) for name, kind, count in found])
+    return groups.agg(rows.alias("found")).select(F.inline("found"))
 
 
 def key_constraints(tables: dict[str, DataFrame], snapshot: DataFrame | None = None) -> DataFrame:
     """Primary keys unique and present, unique keys unique, required columns present.
 
-    In the current ``snapshot``, if given, each advert may stand once."""
-    parts = []
+    In the current ``snapshot``, if given, each advert may stand once.  Each
+    table is scanned once, whatever the number of its keys."""
+    parts = [_key_violations(tables[table], table, primary, UNIQUE_KEYS.get(table, []),
+                             [f.name for f in WAREHOUSE_SCHEMAS[table].fields if not f.nullable])
+             for table, primary in PRIMARY_KEYS.items()]
     if snapshot is not None:
-        parts.append(_duplicates(snapshot, ["id"], "current_snapshot", "current_snapshot_id_key", "unique", True))
-    for table, cols in PRIMARY_KEYS.items():
-        parts.append(_duplicates(tables[table], cols, table, f"{table}_pkey", "primary_key", False))
-    for table, keys in UNIQUE_KEYS.items():
-        for cols in keys:
-            parts.append(_duplicates(tables[table], cols, table, f"{table}_{'_'.join(cols)}_key",
-                                     "unique", True))
-    for table, schema in WAREHOUSE_SCHEMAS.items():
-        required = [f.name for f in schema.fields if not f.nullable]
-        if not required:
-            continue
-        df = tables[table]
-        row = df.agg(*[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(c) for c in required])
-        stacked = F.explode(F.array(*[F.struct(F.lit(f"{table}_{c}_not_null").alias("constraint_name"),
-                                               F.coalesce(F.col(c), F.lit(0)).cast("long").alias("violations"))
-                                      for c in required])).alias("v")
-        parts.append(row.select(stacked).select(F.lit(table).alias("table_name"), "v.constraint_name",
-                                                F.lit("not_null").alias("kind"), "v.violations"))
+        parts.append(_key_violations(snapshot, "current_snapshot", [], [["id"]], []))
     return _union(parts)
 
 

@@ -231,3 +231,15 @@ def test_pages_behind_the_last_row_equal_pages_by_number(spark, direction, size)
 def test_the_next_page_job_returns_the_numbered_page(spark, sf0001):
     key = lambda df: [(r.price, r.external_listing_id) for r in df.collect()]
     assert key(jobs.search_next_page(spark, sf0001)) == key(jobs.search_page(spark, sf0001))
+
+
+def test_one_scan_of_a_table_checks_all_its_keys(spark, sf0001):
+    tables = read_warehouse(spark, sf0001).tables()
+    plan = Q.key_constraints(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == len(tables)
+
+
+def test_null_is_a_value_of_a_primary_key_only(spark):
+    rows = spark.createDataFrame([(None, None), (None, None), (1, 5), (1, 5), (2, 5)], "id int, code int")
+    found = {r.constraint_name: r.violations for r in Q._key_violations(rows, "t", ["id"], [["code"], ["code", "id"]], ["id", "code"]).collect()}
+    assert found == {"t_pkey": 2, "t_code_key": 2, "t_code_id_key": 1, "t_id_not_null": 2, "t_code_not_null": 2}
