@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from listory.functions import cleaning_rules as R
 from listory.functions.text import strip_all_ws
 from listory.operators.clean import clean_column_names, null_missing_tokens
-from listory.operators.quantiles import exact_quantiles
+from listory.operators.quantiles import histogram_quantiles, value_histogram
 from listory.operators.types import value_types
 from listory.policy import DEFAULT_RULES, FeedRules
 
@@ -283,21 +283,30 @@ def _dlit(v) -> Column:
     return F.lit(v).cast("double")
 
 
+def _measure_histogram(view: DataFrame) -> tuple[list[str], DataFrame]:
+    """The numeric columns of the feed and the histogram of their values."""
+    view = measure_view(view)
+    cols = _numeric(view)
+    return cols, value_histogram(view, cols, lambda c: _received(view, c).isNotNull())
+
+
+def _rows_of(pos: int, rule: Column) -> Column:
+    """Rows of a histogram's column that meet a rule."""
+    return F.sum(F.when((F.col("pos") == pos) & rule, F.col("n")))
+
+
 def profile_numeric(view: DataFrame) -> DataFrame:
     """Per numeric column: NULLs, unreadable values, zeros, negatives, min, quartiles (interpolated), max.
 
-    Quartiles are exact and computed without gathering a column in one task;
-    everything else is one aggregate."""
-    view = measure_view(view)
-    cols = _numeric(view)
-    quart = exact_quantiles(view, cols, QUARTILES)
-    row = view.agg(*[a for i, c in enumerate(cols) for a in (
-        F.sum(F.when(_received(view, c).isNull(), 1).otherwise(0)).alias(f"nul{i}"),
-        F.sum(F.when(_received(view, c).isNotNull() & F.col(c).isNull(), 1).otherwise(0)).alias(f"bad{i}"),
-        F.sum(F.when(F.col(c) == 0, 1).otherwise(0)).alias(f"z{i}"),
-        F.sum(F.when(F.col(c) < 0, 1).otherwise(0)).alias(f"neg{i}"),
-        F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-        F.max(F.col(c).cast("double")).alias(f"hi{i}"))])
+    All figures come from one histogram of the values, so the feed is parsed
+    once and no column is gathered in one task."""
+    cols, counts = _measure_histogram(view)
+    quart = histogram_quantiles(counts, cols, QUARTILES)
+    v, received = F.col("v"), F.col("received")
+    row = counts.agg(*[a for i in range(len(cols)) for a in (
+        _rows_of(i, ~received).alias(f"nul{i}"), _rows_of(i, received & v.isNull()).alias(f"bad{i}"),
+        _rows_of(i, v == 0).alias(f"z{i}"), _rows_of(i, v < 0).alias(f"neg{i}"),
+        F.min(F.when(F.col("pos") == i, v)).alias(f"lo{i}"), F.max(F.when(F.col("pos") == i, v)).alias(f"hi{i}"))])
     stacked = F.explode(F.array(*[F.struct(
         F.lit(i).alias("pos"), F.lit(c).alias("column"),
         F.coalesce(F.col(f"nul{i}"), F.lit(0)).cast("long").alias("nulls"),
@@ -313,10 +322,9 @@ def profile_iqr_outliers(view: DataFrame) -> DataFrame:
     """Values strictly outside ``[q1 - 1.5 IQR, q3 + 1.5 IQR]`` per numeric column.
 
     0 when the IQR is 0 or the column is empty; most outliers first.  The
-    fences come from exact quartiles and are applied as literals."""
-    view = measure_view(view)
-    cols = _numeric(view)
-    quart = exact_quantiles(view, cols, QUARTILES)
+    fences come from exact quartiles and are applied to the same histogram."""
+    cols, counts = _measure_histogram(view)
+    quart = histogram_quantiles(counts, cols, QUARTILES)
     aggs = []
     for i, c in enumerate(cols):
         q = quart[c]
@@ -325,9 +333,9 @@ def profile_iqr_outliers(view: DataFrame) -> DataFrame:
             continue
         iqr = q[2] - q[0]
         lo, hi = q[0] - 1.5 * iqr, q[2] + 1.5 * iqr
-        x = F.col(c).cast("double")
-        aggs.append(F.sum(F.when((x < lo) | (x > hi), 1).otherwise(0)).cast("long").alias(f"o{i}"))
-    row = view.agg(*aggs)
+        outside = (F.col("v") < lo) | (F.col("v") > hi)
+        aggs.append(F.coalesce(_rows_of(i, outside), F.lit(0)).cast("long").alias(f"o{i}"))
+    row = counts.agg(*aggs)
     stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column"),
                                            F.coalesce(F.col(f"o{i}"), F.lit(0)).alias("outlier_count"))
                                   for i, c in enumerate(cols)]))

@@ -18,9 +18,10 @@ Quantiles interpolate linearly between the two closest ranks, like
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listory.session import checkpoint_dir
@@ -53,51 +54,63 @@ def _interpolate(columns, probs, totals, plan, value_at):
     return out
 
 
+def value_histogram(df: DataFrame, columns: list[str], received: Callable[[str], Column] | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """``(pos, v, received, n, part)``: how often each value occurs in each column, in order.
+
+    ``pos`` is the column's position in ``columns`` and ``part`` the partition
+    of sorted values.  NULLs are left out, unless ``received`` says of a column
+    whether the source held a value; then they are counted, too.  The input is
+    read once, and the histogram is checkpointed."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    records = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"`{c}`").cast("double").alias("v"),
+                                 (received(c) if received else F.lit(True)).alias("received")) for i, c in enumerate(columns)])
+    values = df.select(F.inline(records))
+    counts = ((values if received else values.where(F.col("v").isNotNull())).groupBy("pos", "v", "received")
+              .agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK))       # range partitioning looks twice
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        ordered = counts.repartitionByRange(parts, "pos", "v").sortWithinPartitions("pos", "v").checkpoint(eager=True)
+    finally:
+        counts.unpersist()
+    return ordered.withColumn("part", F.spark_partition_id())
+
+
+def histogram_quantiles(histogram: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """``{column: [quantile for each prob]}`` from the columns' :func:`value_histogram`."""
+    values = histogram.where(F.col("v").isNotNull())
+    blocks = {(r.part, r.pos): r.n for r in values.groupBy("part", "pos").agg(F.sum("n").alias("n")).collect()}
+    totals: dict[int, int] = {}
+    for (_, pos), n in blocks.items():
+        totals[pos] = totals.get(pos, 0) + n
+    plan, wanted = _rank_plan(totals, probs)
+    if not wanted:
+        return {c: [None] * len(probs) for c in columns}
+    return _interpolate(columns, probs, totals, plan, _values_at(values, blocks, wanted))
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     num_partitions: int | None = None) -> dict[str, list[float | None]]:
     """``{column: [quantile for each prob]}``; NULLs are ignored, an empty column gives None."""
     if not columns:
         return {}
-    spark = df.sparkSession
-    records = F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"`{c}`").cast("double").alias("v"))
-                                  for i, c in enumerate(columns)])).alias("kv")
-    hist = (df.select(records).select("kv.pos", "kv.v").where(F.col("v").isNotNull())
-            .groupBy("pos", "v").agg(F.count(F.lit(1)).alias("n"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        totals = {r["pos"]: r["total"] for r in hist.groupBy("pos").agg(F.sum("n").alias("total")).collect()}
-        plan, wanted = _rank_plan(totals, probs)
-        if not wanted:
-            return {c: [None] * len(probs) for c in columns}
-        value_at = _ranks_by_range(spark, hist, wanted, num_partitions)
-        return _interpolate(columns, probs, totals, plan, value_at)
-    finally:
-        hist.unpersist()
+    return histogram_quantiles(value_histogram(df, columns, num_partitions=num_partitions), columns, probs)
 
 
-def _ranks_by_range(spark, hist: DataFrame, wanted, num_partitions: int | None) -> dict:
-    """Values at the wanted ranks without gathering a column in one task."""
-    checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (hist.repartitionByRange(parts, "pos", "v").sortWithinPartitions("pos", "v")
-               .checkpoint(eager=True)
-               .withColumn("_pid", F.spark_partition_id()))
-    blocks = {(r["_pid"], r["pos"]): r["n"] for r in
-              ordered.groupBy("_pid", "pos").agg(F.sum("n").alias("n")).collect()}
+def _values_at(values: DataFrame, blocks: dict[tuple[int, int], int], wanted) -> dict:
+    """Values at the wanted ranks, each found inside its own partition."""
     located = []
     for pos in {p for p, _ in wanted}:
         start = 0
-        for pid in sorted(pid for pid, p in blocks if p == pos):
-            size = blocks[(pid, pos)]
-            for p2, rank in wanted:
-                if p2 == pos and start <= rank < start + size:
-                    located.append((pid, pos, rank - start, rank))
+        for part in sorted(part for part, p in blocks if p == pos):
+            size = blocks[(part, pos)]
+            located += [(part, pos, rank - start, rank) for p, rank in wanted if p == pos and start <= rank < start + size]
             start += size
-    targets = spark.createDataFrame(located, "_pid int, pos int, local long, rank long")
-    within = Window.partitionBy("_pid", "pos").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    upto = ordered.withColumn("_upto", F.sum("n").over(within))
-    hits = (upto.join(F.broadcast(targets), ["_pid", "pos"])
-            .where((F.col("local") < F.col("_upto")) & (F.col("local") >= F.col("_upto") - F.col("n")))
+    targets = values.sparkSession.createDataFrame(located, "part int, pos int, local long, rank long")
+    within = Window.partitionBy("part", "pos").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    hits = (values.withColumn("upto", F.sum("n").over(within)).join(F.broadcast(targets), ["part", "pos"])
+            .where((F.col("local") < F.col("upto")) & (F.col("local") >= F.col("upto") - F.col("n")))
             .select("pos", "rank", "v").collect())
     return {(r["pos"], r["rank"]): r["v"] for r in hits}
 
