@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listory.llm.words import runs, second_hashes, slices, words
-from listory.session import checkpoint_dir, free_shuffles
+from listory.session import checkpoint_freeing_shuffles
 
 #: Perfect difference sets: period and anchor positions.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -80,10 +80,12 @@ def _windows(window: int):
 
 
 def _repeated(places: DataFrame) -> DataFrame:
-    """Per text, the places whose hash, or pair of hashes, occurs more than once in ``places``."""
+    """Per text, the places whose hash, or pair of hashes, occurs more than once in ``places``.
+
+    Places are counted where they meet, so they are found and shuffled once."""
     hashes, keys = ([c for c in places.columns if c.startswith(kind)] for kind in ("hash", "row_key"))
-    often = places.groupBy(*hashes).count().filter("count > 1").select(*hashes)
-    return places.join(often, hashes).groupBy(*keys).agg(F.collect_list("place").alias("places"))
+    return (places.withColumn("times", F.count("*").over(Window.partitionBy(*hashes))).filter("times > 1")
+            .groupBy(*keys).agg(F.collect_list("place").alias("places")))
 
 
 def _cut(window: int):
@@ -122,11 +124,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     rows = docs.select(F.xxhash64(*row).alias("row_key"), F.hash(*row).alias("row_key2"),
                        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    checkpoint_dir(docs.sparkSession)
-    anchored = _repeated(rows.mapInArrow(_anchors(window), _ANCHORS)).checkpoint()
-    free_shuffles(docs.sparkSession)
-    repeated = _repeated(rows.join(anchored, "row_key").mapInArrow(_windows(window), _WINDOWS)).checkpoint()
-    free_shuffles(docs.sparkSession)
+    anchored = checkpoint_freeing_shuffles(_repeated(rows.mapInArrow(_anchors(window), _ANCHORS)))
+    windows = rows.join(anchored, "row_key").mapInArrow(_windows(window), _WINDOWS)
+    repeated = checkpoint_freeing_shuffles(_repeated(windows))
     return (rows.join(repeated, ["row_key", "row_key2"], "left")
             .mapInArrow(_cut(window), f"id {id_type}, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))

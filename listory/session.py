@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +25,9 @@ SESSION_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Spark's setting for the removal of a query's shuffle files at its end.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "listory",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -70,6 +73,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpoint_freeing_shuffles(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and delete the shuffle files behind it as soon as it is written.
+
+    Otherwise those files stay until the driver happens to collect the plans
+    that refer to them, and the next step's files come on top."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()        # a plan takes the setting up when it is made
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete shuffle files of finished steps, for example behind a checkpoint.
 

@@ -1,9 +1,12 @@
 import random
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from listory.llm.substring_dedup import COVERS, _repeated, remove_repeated_passages
+from listory.session import checkpoint_freeing_shuffles
 
 
 def brute_force(texts, window):
@@ -49,3 +52,24 @@ def test_windows_of_one_hash_differ_by_the_second(spark):
     places = spark.createDataFrame([(7, 1, 10, 1, 0), (7, 2, 10, 1, 5), (7, 2, 10, 2, 6), (7, 3, 11, 1, 7)],
                                    "hash long, hash2 long, row_key long, row_key2 long, place int")
     assert sorted(map(tuple, _repeated(places).collect())) == [(10, 1, [5]), (10, 2, [6])]
+
+
+def test_places_are_shuffled_by_hash_once(spark):
+    places = spark.createDataFrame([(7, 1, 0), (7, 2, 5), (8, 2, 6)], "hash long, row_key long, place int").repartition(3)
+    repeated = _repeated(places)
+    assert repeated._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(hash#") == 1
+    assert sorted(map(tuple, repeated.collect())) == [(1, [0]), (2, [5])]
+
+
+def test_a_step_leaves_no_shuffle_files(spark):
+    def files():
+        held = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in held.split("\n") if "/shuffle_" in name}
+    before = files()
+    counts = checkpoint_freeing_shuffles(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count())
+    for _ in range(50):
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert counts.count() == 7
