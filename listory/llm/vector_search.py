@@ -30,7 +30,7 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for at in range(0, len(vectors), 512):
         scores = vectors[at:at + 512] @ vectors.T
         scores[np.arange(len(scores)), at + np.arange(len(scores))] = -np.inf
-        out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())   # a view would keep the whole block
     return np.concatenate(out)
 
 

@@ -1,12 +1,13 @@
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from listory.llm.license_scans import scan_licenses
 from listory.llm.url_filters import filter_captures
-from listory.llm.vector_search import nearest_neighbours
+from listory.llm.vector_search import nearest_neighbours, neighbour_graph
 
 
 def test_captures_follow_the_list_of_their_time(spark):
@@ -113,3 +114,13 @@ def test_small_partitions_still_give_all_neighbours(spark):
     got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0, sample_rows=500)
     counts = {r.query_id: r["count"] for r in got.groupBy("query_id").count().collect()}
     assert set(counts.values()) == {20} and len(counts) == -(-len(rows) // 5)
+
+
+def test_neighbour_graph_keeps_no_scores():
+    vectors = np.random.default_rng(5).normal(size=(4096, 8))
+    tracemalloc.start()
+    graph = neighbour_graph(vectors, 5)
+    held, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert graph.shape == (4096, 5)
+    assert held < 1e6 and most < 80e6               # all scores take 134 MB
