@@ -9,6 +9,10 @@ Most groups are one token on each side with the same bytes.  A map from each id
 to the id of the same bytes, made once, recognises such pairs, and they are
 counted in vectors as long as the vocabulary.  Only pairs of other groups are
 shuffled.
+
+No token of either side goes on from a word into the space behind it.  So texts
+are cut there into stretches that are aligned on their own, and a task aligns
+each frequent stretch once.
 """
 
 from __future__ import annotations
@@ -16,8 +20,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +39,10 @@ from listory.session import checkpoint_dir
 
 #: Links of one group that are listed one by one; larger groups are listed by distinct ids.
 LISTED = 4096
+#: Bytes, roughly, that a task spends on remembered stretches before it starts afresh.
+REMEMBERED = 100_000_000
+#: Stretches that are encoded in one go.
+TOGETHER = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -95,23 +105,42 @@ class TokenizerPair:
         return [b"%d%s" % (i, mark) for n, marks in ((len(self.left_bytes), (b",", b"|")), (len(self.right_bytes), (b",", b";")))
                 for mark in marks for i in range(n)]
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both sides for all texts in a row, and the bytes of each text, a space in front included.
+    @cached_property
+    def stretches(self) -> re.Pattern:
+        """Matches one after the other the stretches of a text with a space in front; each begins with a space.
+
+        The split pattern ends a token where a space follows a word.  If a
+        piece of the other side goes on there, a text is one stretch.
+        """
+        crossed = any(re.search("[^▁]▁", self._right.id_to_piece(i)) for i in range(self._right.get_piece_size()))
+        return re.compile(r"(?s).+" if crossed else r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
+
+    def encode(self, stretches: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """The stretches in a new order, the ids of both sides for all of them in a row, and the bytes of each.
 
-        Texts that are null or empty, or that either side does not give back
-        byte for byte, have no ids and no bytes.
+        Stretches that either side does not give back byte for byte have no ids
+        and no bytes.
         """
-        left, right, size = [], [], np.zeros(len(texts), np.int64)
-        there = [i for i, text in enumerate(texts) if text]
-        for i, b in zip(there, self._right.encode([texts[i] for i in there], num_threads=1), strict=True):
-            whole = " " + texts[i]
-            a, plain = self._left.encode_ordinary(whole), whole.encode()
-            if b"".join(map(self.left_bytes.__getitem__, a)) == plain == b"".join(map(self.right_bytes.__getitem__, b)):
-                left.append(np.array(a, np.int64))
-                right.append(np.array(b, np.int64))
-                size[i] = len(plain)
+        # white space at the end is cut differently when a word follows, and a lone space needs a word before it
+        inner = [x for x in stretches if not x[-1].isspace()]
+        alone = [[" .", x] for x in stretches if x[-1].isspace()]
+        names, left, right, size = [], [], [], []
+        for todo in ([inner[i:i + TOGETHER] for i in range(0, len(inner), TOGETHER)], alone):
+            texts = ["".join(row) for row in todo]
+            for row, whole, b in zip(todo, texts, self._right.encode([text[1:] for text in texts], num_threads=1), strict=True):
+                a, plain = self._left.encode_ordinary(whole), whole.encode()
+                if b"".join(map(self.left_bytes.__getitem__, a)) == plain == b"".join(map(self.right_bytes.__getitem__, b)):
+                    names += row
+                    left.append(np.array(a, np.int64))
+                    right.append(np.array(b, np.int64))
+                    size += [len(x.encode()) for x in row]
+                elif todo is alone:
+                    names.append(row[1])
+                    size.append(0)
+                else:
+                    alone += [[" .", x] for x in row]
         join = lambda ids: np.concatenate(ids) if ids else np.zeros(0, np.int64)
-        return join(left), join(right), size
+        return names, join(left), join(right), np.array(size, np.int64)
 
 
 def _cross(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,53 +151,106 @@ def _cross(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> tuple[
     return a[(np.cumsum(p) - p)[group] + place // q[group]], b[(np.cumsum(q) - q)[group] + place % q[group]], group
 
 
-def align(pair: TokenizerPair, texts: list[str | None]) -> dict[str, np.ndarray | list]:
+class Stretches:
+    """The alignment of every stretch seen so far, found by its place."""
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        self.clear()
+
+    def clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.written: list[bytes] = []
+        self.figures = np.zeros((4, 0), np.int64)           # tokens of both sides, groups and links; none if a side changes the text
+        self.ends = np.zeros(1, np.int64)                   # of each stretch's distinct pairs
+        self.codes = self.times = np.zeros(0, np.int64)
+        self.held = 0
+
+    def look_up(self, texts: list[list[str]]) -> None:
+        """Make the stretches of these texts known."""
+        if self.held > REMEMBERED:
+            self.clear()
+        if new := set(chain.from_iterable(texts)).difference(self.place):
+            self.learn(list(new))
+
+    def learn(self, stretches: list[str]) -> None:
+        pair = self.pair
+        left_size, right_size = map(len, (pair.left_bytes, pair.right_bytes))
+        names, a, b, size = pair.encode(stretches)
+        n = len(names)
+        borders = np.append(0, np.cumsum(size))
+        ends = [np.cumsum(length[ids]) for length, ids in zip(pair.lengths, (a, b), strict=True)]
+        here = np.zeros((2, borders[-1] + 1), bool)
+        here[0, ends[0]] = here[1, ends[1]] = True
+        both = here[0] & here[1]
+        last_a, last_b = both[ends[0]], both[ends[1]]                       # tokens that end a group
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        n_groups = int(last_a.sum())
+        p, q = np.bincount(group_a, minlength=n_groups), np.bincount(group_b, minlength=n_groups)
+        cuts = [np.searchsorted(x, borders, side="right") for x in (*ends, np.flatnonzero(both))]
+
+        # the groups written out: all left ids of a group, then its right ones
+        order = np.zeros(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + (np.cumsum(q) - q)[group_a]] = a + last_a * left_size
+        order[np.arange(len(b)) + np.cumsum(p)[group_b]] = 2 * left_size + b + last_b * right_size
+        tokens, marks = list(map(pair.written.__getitem__, order.tolist())), (cuts[0] + cuts[1]).tolist()
+        written = [b"".join(tokens[x:y]) for x, y in zip(marks, marks[1:])]
+
+        owner = np.repeat(np.arange(n), np.diff(cuts[2]))                   # stretch of each group
+        single = (p == 1) & (q == 1)
+        of, code, times = [owner[single]], [a[single[group_a]] * right_size + b[single[group_b]]], [np.ones(single.sum(), np.int64)]
+        listed = ~single & (p * q <= LISTED)
+        x, y, group = _cross(a[listed[group_a]], b[listed[group_b]], p[listed], q[listed])
+        of.append(owner[listed][group])
+        code.append(x * right_size + y)
+        times.append(np.ones(len(x), np.int64))
+        for g in np.flatnonzero(~single & ~listed):
+            (x, n_x), (y, n_y) = (np.unique(ids[slice(*np.searchsorted(groups, [g, g + 1]))], return_counts=True)
+                                  for ids, groups in ((a, group_a), (b, group_b)))
+            code.append((x[:, None] * right_size + y).ravel())
+            times.append((n_x[:, None] * n_y).ravel())
+            of.append(np.full(len(code[-1]), owner[g]))
+        of, code, times = _summed(*map(np.concatenate, (of, code, times)), left_size * right_size)
+
+        self.place.update(zip(names, range(len(self.written), len(self.written) + n), strict=True))
+        self.written += written
+        links = np.bincount(owner, p * q, n).astype(np.int64)
+        self.figures = np.concatenate([self.figures, np.stack([*map(np.diff, cuts), links])], axis=1)
+        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(of, np.arange(1, n + 1)))
+        self.codes, self.times = np.append(self.codes, code), np.append(self.times, times)
+        self.held += 300 * n + 16 * len(code) + int(size.sum()) + sum(map(len, written))
+
+
+def _summed(owner: np.ndarray, code: np.ndarray, times: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of each owner in ascending order, with their number of links."""
+    keys, place = np.unique(owner * span + code, return_inverse=True)
+    return keys // span, keys % span, np.bincount(place, times, len(keys)).astype(np.int64)
+
+
+def align(pair: TokenizerPair, texts: list[str | None], known: Stretches | None = None) -> dict[str, np.ndarray | list]:
     """Figures of each text, and its distinct linked pairs with their number of links.
 
     ``doc``, ``code`` and ``times`` list the pairs; a code is the left id times
-    the size of the right vocabulary, plus the right id.
+    the size of the right vocabulary, plus the right id.  Texts that are null or
+    empty, or that either side does not give back byte for byte, have none.
+    ``known`` remembers stretches from one call to the next.
     """
-    (left_size, right_size), n = map(len, (pair.left_bytes, pair.right_bytes)), len(texts)
-    a, b, size = pair.encode(texts)
-    borders = np.append(0, np.cumsum(size))
-    ends = [np.cumsum(length[ids]) for length, ids in zip(pair.lengths, (a, b), strict=True)]
-    here = np.zeros((2, borders[-1] + 1), bool)
-    here[0, ends[0]] = here[1, ends[1]] = True
-    both = here[0] & here[1]
-    last_a, last_b = both[ends[0]], both[ends[1]]                       # tokens that end a group
-    group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-    n_groups = int(last_a.sum())
-    p, q = np.bincount(group_a, minlength=n_groups), np.bincount(group_b, minlength=n_groups)
-    cuts = [np.searchsorted(x, borders, side="right") for x in (*ends, np.flatnonzero(both))]
-
-    # the groups written out: all left ids of a group, then its right ones
-    order = np.zeros(len(a) + len(b), np.int64)
-    order[np.arange(len(a)) + (np.cumsum(q) - q)[group_a]] = a + last_a * left_size
-    order[np.arange(len(b)) + np.cumsum(p)[group_b]] = 2 * left_size + b + last_b * right_size
-    marks = (cuts[0] + cuts[1]).tolist()
-    written = [hashlib.sha256(b"".join(map(pair.written.__getitem__, order[x:y].tolist()))[:-1]).hexdigest() if y > x else ""
-               for x, y in zip(marks, marks[1:])]
-
-    doc_of = np.repeat(np.arange(n), np.diff(cuts[2]))                  # document of each group
-    single = (p == 1) & (q == 1)
-    doc, code, times = [doc_of[single]], [a[single[group_a]] * right_size + b[single[group_b]]], [np.ones(single.sum(), np.int64)]
-    listed = ~single & (p * q <= LISTED)
-    x, y, group = _cross(a[listed[group_a]], b[listed[group_b]], p[listed], q[listed])
-    doc.append(doc_of[listed][group])
-    code.append(x * right_size + y)
-    times.append(np.ones(len(x), np.int64))
-    for g in np.flatnonzero(~single & ~listed):
-        (x, n_x), (y, n_y) = (np.unique(ids[slice(*np.searchsorted(groups, [g, g + 1]))], return_counts=True)
-                              for ids, groups in ((a, group_a), (b, group_b)))
-        code.append((x[:, None] * right_size + y).ravel())
-        times.append((n_x[:, None] * n_y).ravel())
-        doc.append(np.full(len(code[-1]), doc_of[g]))
-    doc, code, times = map(np.concatenate, (doc, code, times))
-    keys, place = np.unique(doc * (left_size * right_size) + code, return_inverse=True)
-    return {"n_a": np.diff(cuts[0]), "n_b": np.diff(cuts[1]), "n_groups": np.diff(cuts[2]),
-            "n_links": np.bincount(doc_of, p * q, n).astype(np.int64), "groups_sha256": written,
-            "doc": keys // (left_size * right_size), "code": keys % (left_size * right_size),
-            "times": np.bincount(place, times, len(keys)).astype(np.int64)}
+    known, n = known or Stretches(pair), len(texts)
+    cut = [pair.stretches.findall(" " + text) if text else [] for text in texts]
+    known.look_up(cut)
+    counts = np.fromiter(map(len, cut), np.int64, n)
+    place, doc = np.fromiter(map(known.place.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum()), np.repeat(np.arange(n), counts)
+    whole = np.bincount(doc, known.figures[0, place] == 0, n) == 0
+    place, doc = place[whole[doc]], doc[whole[doc]]
+    ends = np.searchsorted(doc, np.arange(n + 1))
+    n_a, n_b, n_groups, n_links = (np.diff(np.append(0, np.cumsum(x[place]))[ends]) for x in known.figures)
+    written, marks = list(map(known.written.__getitem__, place.tolist())), ends.tolist()
+    digests = [hashlib.sha256(b"".join(written[x:y])[:-1]).hexdigest() if y > x else "" for x, y in zip(marks, marks[1:])]
+
+    pairs = np.diff(known.ends)[place]
+    listed = np.arange(pairs.sum()) + np.repeat(known.ends[place] - (np.cumsum(pairs) - pairs), pairs)
+    doc, code, times = _summed(np.repeat(doc, pairs), known.codes[listed], known.times[listed], len(pair.left_bytes) * len(pair.right_bytes))
+    return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": digests, "doc": doc, "code": code, "times": times}
 
 
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")
@@ -177,9 +259,10 @@ _FIGURES = ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")
 def _aligned(shared):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = shared.value
+        known = Stretches(pair)
         right_size = len(pair.right_bytes)
         for batch in slices(batches, "text"):
-            out = align(pair, batch.column("text").to_pylist())
+            out = align(pair, batch.column("text").to_pylist(), known)
             left = out["code"] // right_size
             same = pair.same[left] == out["code"] % right_size
 

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from listory.llm import token_alignment
-from listory.llm.token_alignment import align, align_tokenizers, share_tokenizers
+from listory.llm.token_alignment import Stretches, align, align_tokenizers, share_tokenizers
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +102,25 @@ def test_odd_rows(spark, table):
     got = sorted((tuple(r)[:6] for r in align_tokenizers(rows, shared).collect()), key=repr)
     assert [r[:2] for r in got] == [(4, 0), (4, 2), (4, 2), (None, 1)]
     assert align_tokenizers(rows.limit(0), shared).collect() == []
+
+
+def test_known_stretches_are_not_encoded_again(spark, monkeypatch):
+    pair = share_tokenizers(spark).value
+    known, encoded = Stretches(pair), []
+    encode = pair.encode
+    monkeypatch.setattr(pair, "encode", lambda stretches: encoded.extend(stretches) or encode(stretches))
+    first = align(pair, ["the cat and the dog and the cat"] * 50, known)
+    assert sorted(encoded) == [" and", " cat", " dog", " the"]
+    again = align(pair, ["the dog and the cat"], known)
+    assert len(encoded) == 4
+    assert (first["n_a"][0], again["n_a"][0]) == (8, 5)
+
+
+def test_white_space_between_and_after_words(spark, brute_force):
+    """Made-up texts of words, marks and all kinds of white space."""
+    rng, pair = random.Random(7), share_tokenizers(spark).value
+    parts = [" ", " ", "  ", "    ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u3000", "a", "The", "'s", "'", "12", ";", ";\r", "\x00", "é", "日本", "👍"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)] + ["a ▁ b", " ▁", "a b▁"]
+    got = align(pair, texts)
+    assert list(zip(*(got[name] for name in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")), strict=True)) == [
+        (*row[:4], row[6]) for row in brute_force(texts)]
