@@ -39,5 +39,6 @@ def components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("v", "u")).toDF("u", "v")
         large = _star(both).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         small = _star(large)
-        links = (small.select(F.col("v").alias("u"), F.col("low").alias("v"))
-                 .union(small.select("u", "low")).filter("u <> v").distinct().checkpoint())
+        links = (small.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("low").alias("v")),
+                                                F.struct("u", F.col("low").alias("v")))).alias("link"))
+                 .select("link.*").filter("u <> v").distinct().checkpoint())

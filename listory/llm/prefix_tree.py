@@ -70,11 +70,16 @@ class PrefixTree:
         self.longest = np.maximum.reduceat(np.append(self.lengths, 0), np.stack([self.low, self.high], 1).ravel())[::2]
         self.smallest = np.minimum.reduceat(np.append(self.sizes, 0), np.stack([self.low, self.high], 1).ravel())[::2]
 
-    def similar(self, i: int, marks: np.ndarray, percent: int, after: bool) -> np.ndarray:
-        """Sequences similar to sequence ``i``, or of these only the ones after it.
+    def similar(self, i: int, marks: np.ndarray, percent: int, after: bool, label: np.ndarray) -> np.ndarray:
+        """Sequences of another label that are similar to sequence ``i``, or of these only the ones after it.
 
         ``marks`` is an all-zero work array with one place for each element.
+        Subtrees in which all sequences have the label of ``i`` are left out.
         """
+        first, stop = self.low[self.root_of[i]], self.high[self.root_of[i]]
+        others = np.append(0, np.cumsum(label[first:stop] != label[i]))
+        if others[-1] == (others[i + 1 - first] if after else 0):
+            return np.zeros(0, np.int64)
         own = self.values[self.starts[i]:self.starts[i] + self.lengths[i]]
         marks[own] = 1
         nodes, shared, found = np.array([self.root_of[i]]), np.zeros(1, np.int64), []
@@ -88,6 +93,7 @@ class PrefixTree:
             last = np.where(length > 0, self.values[np.maximum(begin + length - 1, 0)], -1)
             remains = np.minimum(self.longest[nodes] - self.end[nodes], len(own) - np.searchsorted(own, last, side="right"))
             near = (100 + percent) * (shared + remains) >= percent * (self.sizes[i] + self.smallest[nodes])
+            near &= others[self.high[nodes] - first] > others[self.low[nodes] - first]
             nodes, shared = nodes[near], shared[near]
             leaf = self.first_child[nodes] == self.last_child[nodes]
             found.append(self.low[nodes[leaf]])
@@ -113,8 +119,7 @@ def _join(percent: int, everyone: bool):
         marks, label, links = np.zeros(len(values), np.int8), np.arange(len(roots)), []
         asks = tile.column("asks").to_numpy()[tree.order]
         for i in np.flatnonzero(asks & ((tree.high - tree.low)[tree.root_of] > 1)).tolist():
-            found = tree.similar(i, marks, percent, everyone)
-            found = found[label[found] != label[i]]
+            found = tree.similar(i, marks, percent, everyone, label)
             classes, one_each = np.unique(label[found], return_index=True)
             if len(classes):
                 links += [(i, j) for j in found[one_each].tolist()]

@@ -6,6 +6,7 @@ import pytest
 
 from listory.llm.components import components
 from listory.llm.near_dedup import near_duplicate_classes, signatures
+from listory.llm.prefix_tree import PrefixTree
 
 
 def shingles(text, size=5):
@@ -80,3 +81,13 @@ def test_components_equal_union_find(spark, seed):
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     linked = {x for a, b in links[:-1] if a != b for x in (a, b)}
     assert {x: got.get(x, x) for x in linked} == {x: label[x] for x in linked}
+
+
+def test_sets_of_one_class_are_not_compared_again():
+    values, offsets = np.array([1, 2, 3, 4, 5] * 3 + [1, 2, 3, 4, 6]), np.arange(0, 21, 5)
+    tree = PrefixTree(np.zeros(4, np.int64), values, offsets, np.full(4, 5))
+    similar = lambda i, after, label: sorted(tree.similar(i, np.zeros(7, np.int8), 60, after, np.array(label)).tolist())
+    assert similar(0, True, [0, 1, 2, 3]) == [1, 2, 3]
+    assert similar(0, True, [0, 0, 0, 3]) == [3]
+    assert similar(1, True, [0, 1, 1, 1]) == []
+    assert similar(1, False, [0, 1, 1, 1]) == [0]
