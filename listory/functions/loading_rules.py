@@ -32,12 +32,30 @@ def numeric_text(c: Column) -> Column:
     return F.regexp_replace(c, r"[^0-9.\-]", "")
 
 
-def _is_numeric(c: Column) -> Column:
-    return numeric_text(c).rlike(_NUMERIC_TEXT)
+def read_number(text: Column) -> Column:
+    """The number that a :func:`numeric_text` holds; NULL for none, or one too wide to read."""
+    return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast(_WIDE))
 
 
-def _wide_number(c: Column) -> Column:
-    return F.when(_is_numeric(c), numeric_text(c).try_cast(_WIDE))
+def read_amount(text: Column) -> Column:
+    """As :func:`read_number`, but a positive number too wide to read gives the largest one,
+    which no stored column holds."""
+    return F.when(text.rlike(_NUMERIC_TEXT), F.coalesce(
+        text.try_cast(_WIDE), F.when(~text.startswith("-"), F.lit("9" * 28 + "." + "9" * 10).cast(_WIDE))))
+
+
+def read_whole_number(text: Column) -> Column:
+    """The number of a :func:`numeric_text`, rounded half away from zero."""
+    return F.round(read_number(text), 0)
+
+
+def fits(n: Column, dtype: T.DataType) -> Column:
+    """A number that is not negative in its stored type; NULL where it is too large."""
+    return F.when(n >= 0, n.try_cast(dtype))
+
+
+def in_floor_range(n: Column, lo: int = FLOOR_RANGE[0], hi: int = FLOOR_RANGE[1]) -> Column:
+    return F.when(n.between(lo, hi), n.cast("short"))
 
 
 def type_zipcode(c: Column) -> Column:
@@ -64,35 +82,27 @@ def type_year(c: Column) -> Column:
 
 def type_nonnegative_decimal(c: Column, dtype: T.DecimalType) -> Column:
     """Numeric text that is not negative, stored with the column's precision."""
-    n = _wide_number(c)
-    return F.when(~is_blank(c) & (n >= 0), n.try_cast(dtype))
+    return fits(read_number(numeric_text(c)), dtype)
 
 
 def nonnegative_decimal_overflow(c: Column, dtype: T.DecimalType) -> Column:
     """True where a valid non-negative number does not fit the stored type."""
-    ok = ~is_blank(c) & _is_numeric(c)
-    n = _wide_number(c)
-    return ok & ((n.isNull() & ~numeric_text(c).startswith("-")) | ((n >= 0) & n.try_cast(dtype).isNull()))
-
-
-def _rounded(c: Column) -> Column:
-    return F.round(_wide_number(c), 0)
+    n = read_amount(numeric_text(c))
+    return F.coalesce((n >= 0) & fits(n, dtype).isNull(), F.lit(False))
 
 
 def type_nonnegative_count(c: Column) -> Column:
     """Numeric text rounded half away from zero, kept when not negative."""
-    r = _rounded(c)
-    return F.when(~is_blank(c) & (r >= 0), r.try_cast("short"))
+    return fits(read_whole_number(numeric_text(c)), T.ShortType())
 
 
 def nonnegative_count_overflow(c: Column) -> Column:
-    r = _rounded(c)
-    return ~is_blank(c) & (r >= 0) & r.try_cast("short").isNull()
+    n = read_whole_number(numeric_text(c))
+    return F.coalesce((n >= 0) & fits(n, T.ShortType()).isNull(), F.lit(False))
 
 
 def type_bounded_floor(c: Column, lo: int = FLOOR_RANGE[0], hi: int = FLOOR_RANGE[1]) -> Column:
-    r = _rounded(c)
-    return F.when(~is_blank(c) & r.between(lo, hi), r.cast("short"))
+    return in_floor_range(read_whole_number(numeric_text(c)), lo, hi)
 
 
 def type_timestamp(c: Column) -> Column:

@@ -81,11 +81,7 @@ def upsert_descriptions(listing_description: DataFrame, listing: DataFrame,
                           "external_listing_id")
              .select("listing_id", F.lit(lang).alias("lang"), "body")
              .withColumn("_in_batch", F.lit(True)))
-    joined = listing_description.alias("d").join(picks.alias("p"), "listing_id", "left")
+    joined = listing_description.alias("d").join(picks.alias("p"), F.col("d.listing_id") == F.col("p.listing_id"), "full")
     hit = F.col("p._in_batch").isNotNull()
-    existing = joined.select(
-        "listing_id",
-        F.when(hit, F.col("p.lang")).otherwise(F.col("d.lang")).alias("lang"),
-        F.when(hit, F.col("p.body")).otherwise(F.col("d.body")).alias("body"))
-    new = picks.join(listing_description.select("listing_id"), "listing_id", "left_anti")
-    return existing.unionByName(new.select("listing_id", "lang", "body"))
+    return joined.select(F.coalesce("d.listing_id", "p.listing_id").alias("listing_id"),
+                         *[F.when(hit, F.col(f"p.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in ("lang", "body")])

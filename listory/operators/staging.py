@@ -61,23 +61,19 @@ def type_batch(staged: DataFrame, load_ts: Column) -> DataFrame:
         typed[flag] = L.type_boolean(col(flag))
     typed["source_change_ts"] = L.type_timestamp(col("change_date"))
     typed["valid_from"] = L.effective_time(col("change_date"), col("start_date"), load_ts)
-    for name, dtype in TRACKED_TYPES.items():
-        if isinstance(dtype, T.DecimalType):
-            typed[name] = L.type_nonnegative_decimal(col(name), dtype)
-        elif name == "floor":
-            typed[name] = L.type_bounded_floor(col(name))
-        else:
-            typed[name] = L.type_nonnegative_count(col(name))
-    typed["body"] = L.type_text_key(col("description_fr"))
+    # Numbers are read in projections of their own, so each is read once for its value and its check.
+    amounts = [name for name, dtype in TRACKED_TYPES.items() if isinstance(dtype, T.DecimalType)]
+    numbers = s.withColumns({name: L.numeric_text(col(name)) for name in TRACKED_TYPES}).withColumns({
+        name: (L.read_amount if name in amounts else L.read_whole_number)(col(name)) for name in TRACKED_TYPES})
     overflow = F.lit(False)
     for name, dtype in TRACKED_TYPES.items():
-        if isinstance(dtype, T.DecimalType):
-            overflow = overflow | L.nonnegative_decimal_overflow(col(name), dtype)
-        elif name != "floor":
-            overflow = overflow | L.nonnegative_count_overflow(col(name))
+        typed[name] = L.in_floor_range(col(name)) if name == "floor" else L.fits(col(name), dtype)
+        if name != "floor":
+            overflow = overflow | ((col(name) >= 0) & typed[name].isNull())
+    typed["body"] = L.type_text_key(col("description_fr"))
     typed["_bad_ts"] = L.timestamp_malformed(col("change_date")) | L.timestamp_malformed(col("start_date"))
     typed["_overflow"] = F.coalesce(overflow, F.lit(False))
-    return s.select([v.alias(k) for k, v in typed.items()])
+    return numbers.select([v.alias(k) for k, v in typed.items()])
 
 
 def validate_batch(typed: DataFrame) -> dict:

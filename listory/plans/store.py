@@ -149,12 +149,16 @@ class WarehouseStore:
             manifest.parts[name] = [*manifest.parts.get(name, []), part]
 
     def _replace(self, table: DataFrame, name: str, buckets_of: DataFrame, manifest: Manifest, buckets: list[int]) -> None:
-        """Write whole buckets anew; ``buckets_of`` maps advert ids to buckets.
+        """Write whole buckets anew.
 
-        Rows without an advert go by their own id."""
+        Rows that do not hold their advert's external id are placed with
+        ``buckets_of``, which maps advert ids to buckets; those without an advert go by their own id."""
         column, part = BUCKETED[name], f"data/{name}/{uuid.uuid4().hex}"
-        placed = (table.join(buckets_of.withColumnRenamed("id", column), column, "left").select(*table.columns, "bucket")
-                  .withColumn("bucket", F.coalesce("bucket", _bucket(F.col(column).cast("string"), manifest.buckets))))
+        if "external_listing_id" in table.columns:
+            placed = table.withColumn("bucket", _bucket(F.col("external_listing_id"), manifest.buckets))
+        else:
+            placed = (table.join(buckets_of.withColumnRenamed("id", column), column, "left").select(*table.columns, "bucket")
+                      .withColumn("bucket", F.coalesce("bucket", _bucket(F.col(column).cast("string"), manifest.buckets))))
         (placed.repartition("bucket").sortWithinPartitions("bucket", *clustering(name))
          .write.partitionBy("bucket").parquet(f"{self.root}/{part}"))
         files, _, system = self._files()

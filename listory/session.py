@@ -3,7 +3,9 @@
 The warehouse semantics depend on a few session settings: timestamps are read
 and written in UTC, ANSI mode is on (bad casts fail loudly unless a ``try_*``
 function is used on purpose), and adaptive query execution re-plans joins and
-shuffle partition counts at run time.
+shuffle partition counts at run time.  One more is for speed: the JVM never
+compiles a method of more than 8,000 bytes, which the rules for a whole feed row
+exceed as one; with the limit set, Spark generates many small methods instead.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,7 +50,7 @@ def build_session(master: str = "local[*]", app_name: str = "listory",
 def apply_session_conf(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs rely on (safe on a running session)."""
     for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled",
-                "spark.sql.adaptive.enabled"):
+                "spark.sql.adaptive.enabled", "spark.sql.codegen.hugeMethodLimit"):
         spark.conf.set(key, SESSION_CONF[key])
 
 

@@ -5,11 +5,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from listory.operators.adverts import longest_descriptions, upsert_descriptions
 from listory.operators.snapshot import current_snapshot
+from listory.operators.staging import type_batch
 from listory.plans import jobs
 from listory.plans.loading import clean_and_load
-from listory.plans.store import CLOSED, OPEN, StoreConflict, WarehouseStore
-from listory.schemas import WAREHOUSE_SCHEMAS
+from listory.plans.store import CLOSED, OPEN, Manifest, StoreConflict, WarehouseStore
+from listory.schemas import LOAD_COLUMNS, TRACKED, WAREHOUSE_SCHEMAS
 from listory.sources.warehouse import read_feed, read_warehouse
 
 LOAD_TS = ["2026-04-01 00:00:00", "2026-04-02 00:00:00"]
@@ -91,3 +93,32 @@ def test_the_job_lists_what_a_load_has_written(spark, sf0001):
     got = {r.table_name: r for r in jobs.store_load(spark, sf0001).collect()}
     assert got["dq_daily_metrics"].new_parts == 0 and got["current_snapshot"].new_parts > 0
     assert got[CLOSED].parts == 2 and got[CLOSED].new_parts == 1
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_descriptions_are_merged_in_one_pass(spark):
+    adverts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, external_listing_id string")
+    old = spark.createDataFrame([(1, "fr", "old a"), (2, "en", "old b"), (9, "fr", "no advert")], "listing_id long, lang string, body string")
+    batch = spark.createDataFrame([("b", "b"), ("b", "new b"), ("c", "new c"), ("a", None), ("x", "unknown")], "ext_id string, body string")
+    merged = upsert_descriptions(old, adverts, longest_descriptions(batch))
+    assert sorted(map(tuple, merged.collect())) == [(1, "fr", "old a"), (2, "fr", "new b"), (3, "fr", "new c"), (9, "fr", "no advert")]
+    assert _plan(merged).count("Aggregate") == 1
+
+
+def test_each_number_of_a_batch_is_read_once(spark):
+    staged = spark.createDataFrame([("9" * 30, ""), ("12.5", "7")], "price string, area string")
+    staged = staged.select(*[F.col(c) if c in staged.columns else F.lit(None).cast("string").alias(c) for c in LOAD_COLUMNS])
+    typed = type_batch(staged, F.lit(LOAD_TS[0]).cast("timestamp"))
+    assert [(r.price, r._overflow) for r in typed.collect()] == [(None, True), (12.5, False)]
+    assert all(_plan(typed).count(f"regexp_replace({c}#") <= 1 for c in TRACKED)
+
+
+def test_rows_with_an_external_id_are_placed_without_a_join(spark, tmp_path):
+    store, manifest = WarehouseStore(spark, str(tmp_path)), Manifest(0, 4)
+    adverts = spark.createDataFrame([(n, f"advert {n}") for n in range(20)], "id long, external_listing_id string")
+    store._replace(adverts, "listing", None, manifest, list(range(4)))
+    stored = spark.read.parquet(*(f"{store.root}/{part}" for part in manifest.bucket_parts["listing"].values()))
+    _same(stored, adverts)
